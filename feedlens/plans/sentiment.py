@@ -331,3 +331,30 @@ def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id BIGINT, created_at TIMESTAMP, user_id BIGINT, sentences INT, sentiment INT, "
         "label STRING, day DATE").parquet(path)
     return back.select("post_id", "day", "created_at", "user_id", "sentences", "sentiment", "label")
+
+
+def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 20,
+                      max_items_tracked: int = 10000) -> DataFrame:
+    """The heaviest word tokens of the archive from one mergeable frequent-items sketch.
+
+    Each task keeps a sketch of at most ``max_items_tracked`` counters and the
+    sketches merge in the final aggregation, so memory stays bounded however many
+    distinct tokens the archive holds.
+    """
+    toks = tokenize(sentence_split(latest_posts(spark, data_dir).select("post_id", "text")))
+    top = toks.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(max_items_tracked)})").alias("t"))
+    return top.select(F.explode("t").alias("e")).select(
+        F.col("e.item").alias("token"), F.col("e.count").cast("long").alias("count_est"))
+
+
+def sentiment_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sentiment classifier on labelled samples and predict the held-out fifth."""
+    from feedlens.operators import sentiment_model as M
+    samples = (read_table(spark, data_dir, "labelled_posts").distinct()
+               .filter(F.col("sentiment").isNotNull())
+               .select("sample_id", "text", "sentiment"))
+    is_test = F.pmod(F.col("sample_id"), F.lit(5)) == 0
+    path = f"{new_work_dir(spark, 'sentiment_classifier')}/model"
+    M.fit_classifier(samples.filter(~is_test), path)
+    test = samples.filter(is_test).select("sample_id", "text")
+    return M.predict(test, path).select("sample_id", "predicted", "label")
