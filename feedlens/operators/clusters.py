@@ -13,6 +13,8 @@ cross join. The nearest centroid is a min over (distance, cluster), lowest id on
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,43 +125,97 @@ def _dense(spark: SparkSession, long_centers: DataFrame, k: int, num_features: i
     return spark.createDataFrame([(i, dense[i]) for i in range(k)], "cluster int, center array<double>")
 
 
+def _lloyd_step(centers: np.ndarray):
+    """Per-partition Lloyd step: nearest center of each vector, then per-cluster partial sums.
+
+    Returns a mapInPandas function; each partition yields k rows (cluster, n, sums,
+    sig), so only k * num_features numbers per partition leave the task.
+    """
+    k, nf = centers.shape
+    cc = (centers * centers).sum(axis=1)
+
+    def step(batches):
+        sums = np.zeros((k, nf))
+        n = np.zeros(k, dtype=np.int64)
+        sig = np.int64(0)
+        for pdf in batches:
+            m = len(pdf)
+            if m == 0:
+                continue
+            lens = pdf["idx"].map(len).to_numpy()
+            rows = np.repeat(np.arange(m), lens)
+            cols = (np.concatenate(pdf["idx"].to_numpy()) if lens.sum() else
+                    np.zeros(0, dtype=np.int64)).astype(np.int64)
+            vals = (np.concatenate(pdf["val"].to_numpy()) if lens.sum() else
+                    np.zeros(0)).astype(np.float64)
+            dot = np.zeros((m, k))
+            np.add.at(dot, rows, vals[:, None] * centers[:, cols].T)
+            xx = np.bincount(rows, weights=vals * vals, minlength=m)
+            dist = np.round(np.maximum(xx[:, None] - 2.0 * dot + cc[None, :], 0.0), 6)
+            best = dist.argmin(axis=1)
+            n += np.bincount(best, minlength=k)
+            np.add.at(sums, (best[rows], cols), vals)
+            ids = pdf["post_id"].to_numpy().astype(np.int64)
+            sig ^= np.bitwise_xor.reduce(ids * np.int64(1_000_003) + best.astype(np.int64))
+        yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "n": n,
+                            "sums": list(sums), "sig": [int(sig)] + [0] * (k - 1)})
+
+    return step
+
+
 def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool = False,
-               num_features: int = 1000, max_iter: int = 100,
+               num_features: int = 1000, max_iter: int = 300,
                id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """Lloyd's k-means on sparse bigram vectors until no assignment changes.
 
-    Vectors stay sparse rows (post_id, bucket, x) and are cached once; each
-    iteration is one broadcast join to the k centers and two keyed aggregations.
-    Only the centers, k * num_features doubles, come back to the driver between
-    iterations, which also cuts the lineage. Output (cluster, center, size, cost):
-    a fixed point where each center is the mean of the vectors nearest to it.
+    Vectors are cached once as one row per post (bucket and value arrays). Each
+    iteration is a single pass: every task finds the nearest center of its vectors
+    with NumPy and emits k partial sums, which Spark adds per (cluster, bucket).
+    Only the centers, k * num_features doubles, go back to the driver between
+    iterations. Output (cluster, center, size, cost) is a fixed point: each center
+    is the mean of the vectors nearest to it (lowest id on ties).
     """
     spark = posts.sparkSession
     vectors = post_vectors(posts.filter(F.col(text_col).isNotNull()), num_features, normalize,
-                           id_col, text_col).cache()
-    real = vectors.filter(F.col("bucket") != SENTINEL_BUCKET)
-    centers = _dense(spark, _initial_centers(vectors, k, seed, num_features), k, num_features)
+                           id_col, text_col)
+    arrays = (vectors.groupBy("post_id")
+              .agg(F.array_sort(F.collect_list(F.when(F.col("bucket") != SENTINEL_BUCKET,
+                                                      F.struct("bucket", "x")))).alias("e"))
+              .select("post_id", F.col("e.bucket").alias("idx"), F.col("e.x").alias("val"))
+              .cache())
+    init = _dense(spark, _initial_centers(vectors, k, seed, num_features), k, num_features)
+    centers = np.array([r["center"] for r in init.orderBy("cluster").collect()], dtype=np.float64)
     previous = None
+    schema = "cluster int, n long, sums array<double>, sig long"
     for _ in range(max_iter):
-        assigned = nearest(distances(vectors, centers)).cache()
-        signature = assigned.select(F.bit_xor(F.xxhash64("post_id", "cluster"))).first()[0]
-        sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-        sums = (real.join(assigned.select("post_id", "cluster"), "post_id")
-                .groupBy("cluster", "bucket").agg(F.sum("x").alias("s")))
-        means = sums.join(sizes, "cluster").select("cluster", "bucket",
-                                                   (F.col("s") / F.col("size")).alias("c"))
-        # Clusters that lost every post keep their previous center.
-        kept = (centers.join(sizes, "cluster", "left_anti")
-                .select("cluster", F.posexplode("center").alias("bucket", "c")))
-        centers = _dense(spark, means.unionByName(kept), k, num_features)
-        assigned.unpersist()
-        if signature == previous:
+        partial = arrays.mapInPandas(_lloyd_step(centers), schema)
+        totals = (partial.select("cluster", "n", "sig", F.posexplode("sums").alias("bucket", "s"))
+                  .groupBy("cluster", "bucket")
+                  .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.bit_xor("sig").alias("sig"))
+                  .collect())
+        sums = np.zeros_like(centers)
+        sizes = np.zeros(len(centers), dtype=np.int64)
+        sig = 0
+        for r in totals:
+            sums[r["cluster"], r["bucket"]] = r["s"]
+            sizes[r["cluster"]] = r["n"]
+            if r["bucket"] == 0:
+                sig ^= int(r["sig"])
+        filled = sizes > 0
+        new_centers = centers.copy()
+        new_centers[filled] = sums[filled] / sizes[filled][:, None]
+        state = (sig, tuple(sizes))
+        centers = new_centers
+        if state == previous:
             break
-        previous = signature
-    final = nearest(distances(vectors, centers))
+        previous = state
+    model = spark.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(len(centers))],
+                                  "cluster int, center array<double>")
+    final = nearest(distances(vectors, model))
     stats = final.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                          F.sum("distance").alias("cost"))
-    result = (centers.join(stats, "cluster", "left")
+    result = (model.join(stats, "cluster", "left")
               .select("cluster", "center", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                       F.coalesce("cost", F.lit(0.0)).alias("cost")))
+    arrays.unpersist()
     return result

@@ -37,13 +37,9 @@ def posts_per_hour_table(posts: DataFrame) -> DataFrame:
 
 def _merge_counts(previous: DataFrame, delta: DataFrame, keys: list[str],
                   measures: list[str]) -> DataFrame:
-    """previous + delta per key, NULL keys matched as equal."""
-    cond = [previous[k].eqNullSafe(delta[k]) for k in keys]
-    joined = previous.alias("p").join(delta.alias("d"), cond, "full_outer")
-    out = [F.coalesce(F.col(f"p.{k}"), F.col(f"d.{k}")).alias(k) for k in keys]
-    out += [(F.coalesce(F.col(f"p.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0)))
-            .alias(m) for m in measures]
-    return joined.select(*out)
+    """previous + delta per key; NULL keys form their own group."""
+    both = previous.select(*keys, *measures).unionByName(delta.select(*keys, *measures))
+    return both.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
 
 def posts_per_hour(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -61,11 +57,12 @@ def posts_per_hour(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
                                      rows["post_id"] == seen["post_id"]], "left_anti"))
             store.write_epoch(new_keys, keys_root, epoch)
             fresh = store.read_epochs(spark, keys_root, PPH_KEYS_SCHEMA, only=[epoch])
-            delta = (rows.groupBy("hour", "lang_hint").agg(F.count(F.lit(1)).alias("deliveries"))
-                     .join(fresh.groupBy("hour", "lang_hint").agg(F.count(F.lit(1)).alias("posts")),
-                           ["hour", "lang_hint"], "left")
-                     .select("hour", "lang_hint", F.coalesce("posts", F.lit(0)).alias("posts"),
-                             "deliveries"))
+            delta = _merge_counts(
+                rows.groupBy("hour", "lang_hint").agg(F.lit(0).alias("posts"),
+                                                      F.count(F.lit(1)).alias("deliveries")),
+                fresh.groupBy("hour", "lang_hint").agg(F.count(F.lit(1)).alias("posts"),
+                                                       F.lit(0).alias("deliveries")),
+                ["hour", "lang_hint"], ["posts", "deliveries"])
             before = store.latest_before(spark, result_root, epoch)
             previous = (store.read_epochs(spark, result_root, PPH_SCHEMA, only=[before])
                         if before is not None else spark.createDataFrame([], PPH_SCHEMA))
