@@ -82,19 +82,41 @@ def gram_weights(profiles: DataFrame) -> DataFrame:
             .select("gram", "lang", w.alias("w")))
 
 
+# Word-score tables up to this many rows are broadcast to the post side.
+MAX_BROADCAST_WORD_SCORES = 5_000_000
+
+
+def word_scores(words: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(word, lang, ws): the summed gram weights of each distinct word, per language."""
+    weights = bounded_broadcast(gram_weights(profiles))
+    return (words.select("word", F.explode(T.padded_word_grams(F.col("word"))).alias("gram"))
+            .join(weights, "gram")
+            .groupBy("word", "lang").agg(F.sum("w").alias("ws")))
+
+
 def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
                     id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(id, lang, score) for every input row id; NULL when no gram matches.
 
     ``lower`` lower-cases the text first, as profiles fitted here require; imported
-    profiles keep case. The weight table is a bounded model and is broadcast after
-    a size check; every aggregation below is keyed by the post first, so on input
-    partitioned by post id the whole detection runs without a shuffle.
+    profiles keep case. A post's score is the sum over its words of the word's
+    score, so grams are cut once per distinct word of the whole input rather than
+    once per occurrence: words are counted per post, the vocabulary is scored
+    against the broadcast gram weights, and the word scores are joined back --
+    broadcast when the table is within a checked bound (keeping the post-side
+    partitioning, so the per-post sums need no shuffle), a shuffle join beyond it.
     """
-    weights = bounded_broadcast(gram_weights(profiles))
-    grams = text_grams(posts, [id_col], text_col, lower=lower)
-    scores = (grams.join(weights, "gram")
-              .groupBy(id_col, "lang").agg(F.sum(F.col("cnt") * F.col("w")).alias("score")))
+    text = F.lower(F.col(text_col)) if lower else F.col(text_col)
+    post_words = (posts.select(id_col, F.explode(T.letter_runs(text)).alias("word"))
+                  .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("wcnt")))
+    # The vocabulary is small next to the posts, so spreading it evenly over the
+    # shuffle partitions costs little and keeps the gram expansion parallel.
+    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary = post_words.select("word").distinct().repartition(parts)
+    scored_words = word_scores(vocabulary, profiles)
+    scored_words = bounded_broadcast(scored_words, MAX_BROADCAST_WORD_SCORES)
+    scores = (post_words.join(scored_words, "word")
+              .groupBy(id_col, "lang").agg(F.sum(F.col("wcnt") * F.col("ws")).alias("score")))
     best = (scores.groupBy(id_col)
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), "lang")).alias("_b"))
             .select(id_col, F.col("_b.lang").alias("lang"),

@@ -26,9 +26,20 @@ SENTIMENT_OUT_SCHEMA = "batch_id BIGINT, post_id BIGINT, text STRING, sentiment
 PREVIEW_SCHEMA = "batch_id BIGINT, post_id BIGINT, text STRING"
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Hash-partition a micro-batch by post id over the shuffle partitions.
+
+    A micro-batch arrives split like its files, which says nothing about the text
+    work ahead; spreading it first keeps every core busy and gives the per-post
+    aggregations below a partitioning they can reuse.
+    """
+    parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return batch.repartition(parts, "post_id")
+
+
 def with_row_ids(batch: DataFrame) -> DataFrame:
-    """The micro-batch, cached, with a row id so repeated rows are scored separately."""
-    return batch.withColumn(ROW_ID, F.monotonically_increasing_id()).persist()
+    """The micro-batch, spread and cached, with a row id so repeated rows are scored apart."""
+    return spread(batch).withColumn(ROW_ID, F.monotonically_increasing_id()).persist()
 
 
 def batch_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> DataFrame:
@@ -72,14 +83,22 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, centroids: DataFrame,
 
 
 def rate_rows(rows: DataFrame, profiles: DataFrame, lex: DataFrame, phrases: DataFrame | None,
-              lang: str = "en") -> DataFrame:
-    """Keyword filter, then language filter, then weighted sentiment, row by row."""
+              lang: str = "en", cached: list | None = None) -> DataFrame:
+    """Keyword filter, then language filter, then weighted sentiment, row by row.
+
+    The rows left after each filter are persisted (and listed in ``cached`` for the
+    caller to release after writing), so the later steps and their size checks
+    do not redo the matching and detection upstream.
+    """
+    cached = cached if cached is not None else []
     current = rows
     if phrases is not None and K.usable_phrase_tokens(phrases).limit(1).count() > 0:
         hits = K.phrase_matches(rows.select(ROW_ID, "text"), phrases, id_col=ROW_ID)
-        current = current.join(hits.select(ROW_ID).distinct(), ROW_ID, "left_semi")
+        current = current.join(hits.select(ROW_ID).distinct(), ROW_ID, "left_semi").persist()
+        cached.append(current)
     detected = L.detect_language(current.select(ROW_ID, "text"), profiles, id_col=ROW_ID)
-    english = L.language_filter(current, detected, lang, id_col=ROW_ID)
+    english = L.language_filter(current, detected, lang, id_col=ROW_ID).persist()
+    cached.append(english)
     sents = sentence_split(english.select(ROW_ID, "text"), id_col=ROW_ID)
     rated = S.weighted_sentiment(S.sentence_sentiment(sents, lex),
                                  english.select(F.col(ROW_ID).alias("post_id")))
@@ -99,12 +118,14 @@ def sentiment_stream(spark: SparkSession, stream: DataFrame, profiles: DataFrame
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = with_row_ids(batch)
+        cached = [rows]
         try:
-            store.write_epoch(rate_rows(rows, prof, lex, phr, lang), out, epoch)
+            store.write_epoch(rate_rows(rows, prof, lex, phr, lang, cached), out, epoch)
             if show:
                 show_preview(store.read_epochs(spark, out, SENTIMENT_OUT_SCHEMA, only=[epoch]))
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     run_stream(stream, handle, f"{root}/_checkpoint")
     return store.read_epochs(spark, out, SENTIMENT_OUT_SCHEMA)

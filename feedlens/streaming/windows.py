@@ -20,6 +20,7 @@ from feedlens.operators.keywords import phrase_matches
 from feedlens.operators.language import detect_language
 from feedlens.sources import store
 from feedlens.streaming.runner import run_stream
+from feedlens.streaming.scoring import spread
 
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 600
@@ -104,7 +105,7 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
 
 def keyword_keyer(phrases: DataFrame):
     def keyer(rows: DataFrame) -> DataFrame:
-        ids = rows.withColumn("_row", F.monotonically_increasing_id()).persist()
+        ids = spread(rows).withColumn("_row", F.monotonically_increasing_id()).persist()
         hits = phrase_matches(ids.select("_row", "text"), phrases, id_col="_row")
         return (ids.join(hits, "_row")
                 .select("batch_id", "created_at", "post_id",
@@ -114,7 +115,7 @@ def keyword_keyer(phrases: DataFrame):
 
 def language_keyer(profiles: DataFrame):
     def keyer(rows: DataFrame) -> DataFrame:
-        ids = rows.withColumn("_row", F.monotonically_increasing_id()).persist()
+        ids = spread(rows).withColumn("_row", F.monotonically_increasing_id()).persist()
         det = detect_language(ids.select("_row", "text"), profiles, id_col="_row")
         return ids.join(det, "_row").select("batch_id", "created_at", "post_id",
                                             F.col("lang").alias("key"))
