@@ -18,10 +18,16 @@ from feedlens.sources.tables import read_table
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
                 "ignoreNullFields": "true"}
 
-# The latest version of each post: greatest batch_id, then latest arrived_at.
+# The latest version of each post: greatest batch_id, then latest arrived_at; rows
+# equal in both resolve by the remaining columns in table order, NULL lowest.
 LATEST_POSTS_SQL = """
 SELECT * FROM posts
-QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY batch_id DESC, arrived_at DESC) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY post_id
+  ORDER BY batch_id DESC, arrived_at DESC, created_at DESC NULLS LAST, user_id DESC NULLS LAST,
+           text DESC NULLS LAST, lang_hint DESC NULLS LAST, source DESC NULLS LAST,
+           reply_to_post_id DESC NULLS LAST, repost_of_post_id DESC NULLS LAST,
+           hashtags DESC NULLS LAST, like_count DESC NULLS LAST, geo DESC NULLS LAST) = 1
 """
 
 

@@ -35,6 +35,11 @@ def sf_dir() -> str:
     return f"{_data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return f"{_data_root()}/odd"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{_data_root()}/sf0.001"
