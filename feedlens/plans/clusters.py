@@ -9,6 +9,7 @@ from feedlens.operators import clusters as C
 from feedlens.operators.language import detect_language, normalize_label, profile_scan
 from feedlens.operators.text import char_ngrams, hashed_tf
 from feedlens.plans.archive import LATEST_POSTS_SQL, latest_posts
+from feedlens.plans.language import LANGUAGE_DETECT_SQL
 from feedlens.session import new_work_dir
 from feedlens.sources.models import load_centroids, save_centroids
 from feedlens.sources.tables import read_table
@@ -70,7 +71,7 @@ FROM pc LEFT JOIN tf ON tf.post_id = pc.post_id
 GROUP BY pc.post_id, pc.cluster, pc.cc
 """
 
-_NEAREST_SQL = f"""
+NEAREST_SQL = f"""
 SELECT post_id, CAST(arg_min(cluster, (round(distance, 6), cluster)) AS INTEGER) AS cluster,
        min(round(distance, 6)) AS distance
 FROM ({_DISTANCES_SQL}) GROUP BY post_id
@@ -78,7 +79,7 @@ FROM ({_DISTANCES_SQL}) GROUP BY post_id
 
 CLUSTER_ASSIGN_SQL = f"""
 SELECT v.post_id, n.cluster, n.distance
-FROM ({LATEST_POSTS_SQL}) v LEFT JOIN ({_NEAREST_SQL}) n USING (post_id)
+FROM ({LATEST_POSTS_SQL}) v LEFT JOIN ({NEAREST_SQL}) n USING (post_id)
 """
 
 
@@ -94,7 +95,7 @@ def cluster_filter_job(spark: SparkSession, data_dir: str, cluster: int = 8) ->
 
 
 CLUSTER_FILTER_SQL = f"""
-SELECT v.post_id, v.text FROM ({LATEST_POSTS_SQL}) v JOIN ({_NEAREST_SQL}) n USING (post_id)
+SELECT v.post_id, v.text FROM ({LATEST_POSTS_SQL}) v JOIN ({NEAREST_SQL}) n USING (post_id)
 WHERE n.cluster = 8
 """
 
@@ -105,7 +106,7 @@ def kmeans_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KMEANS_COST_SQL = f"""
-WITH n AS ({_NEAREST_SQL}),
+WITH n AS ({NEAREST_SQL}),
 per AS (SELECT cluster, count(*) AS size, sum(distance) AS cost FROM n GROUP BY cluster)
 SELECT c.cluster, coalesce(per.size, 0) AS size, coalesce(per.cost, 0.0) AS cost,
        per.cost / per.size AS mean_distance
@@ -137,7 +138,7 @@ SELECT * FROM (
   SELECT n.cluster,
          CAST(row_number() OVER (PARTITION BY n.cluster ORDER BY n.distance, n.post_id) AS INTEGER) AS rank,
          n.post_id, n.distance, v.text
-  FROM ({_NEAREST_SQL}) n JOIN ({LATEST_POSTS_SQL}) v USING (post_id))
+  FROM ({NEAREST_SQL}) n JOIN ({LATEST_POSTS_SQL}) v USING (post_id))
 WHERE rank <= 10
 """
 
@@ -160,7 +161,7 @@ def cluster_daily_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_DAILY_SHARE_SQL = f"""
 SELECT CAST(v.created_at AS DATE) AS day, n.cluster, count(*) AS posts,
        count(*) / sum(count(*)) OVER (PARTITION BY CAST(v.created_at AS DATE)) AS share
-FROM ({_NEAREST_SQL}) n JOIN ({LATEST_POSTS_SQL}) v USING (post_id)
+FROM ({NEAREST_SQL}) n JOIN ({LATEST_POSTS_SQL}) v USING (post_id)
 GROUP BY 1, 2
 """
 
@@ -181,6 +182,14 @@ def cluster_language_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_language_map(versions, assigned, detected)
 
 
+CLUSTER_LANGUAGE_MAP_SQL = f"""
+WITH n AS ({NEAREST_SQL}), d AS ({LANGUAGE_DETECT_SQL})
+SELECT n.cluster, d.lang, count(*) AS posts,
+       count(*) / sum(count(*)) OVER (PARTITION BY n.cluster) AS share
+FROM n JOIN d USING (post_id) GROUP BY n.cluster, d.lang
+"""
+
+
 def cluster_language_purity(labelled: DataFrame, centroids: DataFrame) -> DataFrame:
     """(cluster, samples, top_lang, top_count, purity) for labelled samples."""
     samples = (labelled.distinct()

@@ -178,3 +178,20 @@ def approx_distinct_authors_by_language(versions: DataFrame, detected: DataFrame
 def approx_distinct_authors_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     versions, detected = detected_posts(spark, data_dir)
     return approx_distinct_authors_by_language(versions, detected)
+
+
+def per_text(statement: str) -> str:
+    """A per-post statement rewritten to run once per distinct text.
+
+    Each distinct text (NULL included) stands in as a post whose id is its rank;
+    stream jobs score every arriving row by its own text, so joining rows to
+    these results by text states their output.
+    """
+    return statement.replace(LATEST_POSTS_SQL, DISTINCT_TEXTS_SQL)
+
+
+# Every distinct text with a stand-in id.
+DISTINCT_TEXTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY text NULLS FIRST) AS BIGINT) AS post_id, text
+FROM (SELECT DISTINCT text FROM posts)
+"""

@@ -135,7 +135,7 @@ SELECT phrase_id, topic, active, regexp_extract_all(lower(nfc_normalize(phrase))
 FROM tracked_phrases
 """
 
-_MATCHES_SQL = f"""
+MATCHES_SQL = f"""
 WITH v AS ({LATEST_POSTS_SQL}),
 pt AS (SELECT post_id, text, list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{N}}_]+')) AS toks FROM v),
 ph AS (SELECT * FROM ({_PHRASE_TOKENS_SQL}) WHERE active AND len(tokens) > 0)
@@ -145,7 +145,7 @@ FROM pt, ph WHERE list_has_all(pt.toks, ph.tokens)
 
 KEYWORD_TRACK_SQL = f"""
 SELECT post_id, any_value(text) AS text, list_sort(list(DISTINCT phrase_id)) AS phrase_ids
-FROM ({_MATCHES_SQL}) GROUP BY post_id
+FROM ({MATCHES_SQL}) GROUP BY post_id
 """
 
 
@@ -165,7 +165,7 @@ def keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYWORD_COUNTS_SQL = f"""
 SELECT m.phrase_id, m.topic, date_trunc('hour', v.created_at) AS hour, count(DISTINCT m.post_id) AS posts
-FROM ({_MATCHES_SQL}) m JOIN ({LATEST_POSTS_SQL}) v USING (post_id)
+FROM ({MATCHES_SQL}) m JOIN ({LATEST_POSTS_SQL}) v USING (post_id)
 GROUP BY 1, 2, 3
 """
 
@@ -187,7 +187,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYWORD_SENTIMENT_SQL = f"""
-WITH m AS ({_MATCHES_SQL}), w AS ({POST_SENTIMENT_SQL})
+WITH m AS ({MATCHES_SQL}), w AS ({POST_SENTIMENT_SQL})
 SELECT phrase_id, count(*) AS posts, count(sentiment) AS rated, avg(sentiment) AS mean_sentiment,
        count(*) FILTER (WHERE sentiment <= 1) AS negative,
        count(*) FILTER (WHERE sentiment = 2) AS neutral,
@@ -358,3 +358,23 @@ def sentiment_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     M.fit_classifier(samples.filter(~is_test), path)
     test = samples.filter(is_test).select("sample_id", "text")
     return M.predict(test, path).select("sample_id", "predicted", "label")
+
+
+PHRASE_LOAD_SQL = f"""
+WITH t AS ({_PHRASE_TOKENS_SQL}),
+u AS (SELECT phrase_id, tokens, coalesce(active, false) AND len(tokens) > 0 AS usable,
+             list_sort(list_distinct(tokens)) AS token_set FROM t)
+SELECT a.phrase_id, a.tokens, a.usable,
+       CAST(CASE WHEN a.usable THEN (SELECT min(b.phrase_id) FROM u b
+                                     WHERE b.usable AND b.token_set = a.token_set
+                                       AND b.phrase_id < a.phrase_id) END AS INTEGER) AS duplicate_of
+FROM u a
+"""
+
+SENTIMENT_BACKFILL_SQL = f"""
+WITH w AS ({POST_SENTIMENT_SQL}), v AS ({LATEST_POSTS_SQL}),
+s AS (SELECT post_id, count(*) AS c FROM ({SENTENCE_SPLIT_SQL}) GROUP BY post_id)
+SELECT w.post_id, CAST(v.created_at AS DATE) AS day, v.created_at, v.user_id,
+       CAST(coalesce(s.c, 0) AS INTEGER) AS sentences, w.sentiment, w.label
+FROM w JOIN v USING (post_id) LEFT JOIN s USING (post_id)
+"""

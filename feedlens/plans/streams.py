@@ -16,6 +16,9 @@ from feedlens.operators.language import profile_scan
 from feedlens.operators.merge import archive_from_versions
 from feedlens.operators.sentiment import lexicon_load
 from feedlens.plans.archive import latest_posts, with_payload
+from feedlens.plans.clusters import NEAREST_SQL
+from feedlens.plans.language import DISTINCT_TEXTS_SQL, LANGUAGE_DETECT_SQL, per_text
+from feedlens.plans.sentiment import MATCHES_SQL, PHRASE_LOAD_SQL, WEIGHTED_SENTIMENT_SQL
 from feedlens.schemas import POST_SCHEMA, RAW_FEED_SCHEMA
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import post_source, read_table
@@ -28,6 +31,67 @@ from feedlens.streaming import windows as W
 
 WINDOW_DELAY_SECONDS = 30 * 60
 
+# Final results of the live jobs, stated over the whole posts table. Stream jobs
+# score each row by its own text, so per-text results are joined back by text.
+POST_SOURCE_SQL = "SELECT * FROM posts"
+
+POSTS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, lower(lang_hint) AS lang_hint,
+       count(DISTINCT post_id) AS posts, count(*) AS deliveries
+FROM posts GROUP BY 1, 2
+"""
+
+CLUSTER_STREAM_SQL = f"""
+WITH t AS ({DISTINCT_TEXTS_SQL}), n AS ({per_text(NEAREST_SQL)})
+SELECT p.batch_id, p.post_id, p.text
+FROM posts p JOIN t ON p.text = t.text JOIN n ON n.post_id = t.post_id
+WHERE n.cluster = 8
+"""
+
+# Texts (by stand-in id) that match a usable phrase, with the phrase.
+_TEXT_MATCHES_SQL = per_text(MATCHES_SQL)
+
+SENTIMENT_STREAM_SQL = f"""
+WITH t AS ({DISTINCT_TEXTS_SQL}),
+m AS (SELECT DISTINCT post_id FROM ({_TEXT_MATCHES_SQL})),
+ph AS (SELECT count(*) AS usable FROM ({PHRASE_LOAD_SQL}) WHERE usable),
+d AS ({per_text(LANGUAGE_DETECT_SQL)}),
+w AS ({per_text(WEIGHTED_SENTIMENT_SQL)})
+SELECT p.batch_id, p.post_id, p.text, w.sentiment, w.label
+FROM posts p JOIN t ON p.text = t.text
+JOIN d ON d.post_id = t.post_id JOIN w ON w.post_id = t.post_id
+WHERE lower(trim(d.lang)) = 'en'
+  AND ((SELECT usable FROM ph) = 0 OR t.post_id IN (SELECT post_id FROM m))
+"""
+
+# The per-batch watermark: the greatest created_at of earlier batches minus the delay.
+_ON_TIME_SQL = """
+b AS (SELECT batch_id, max(created_at) AS mx FROM posts GROUP BY batch_id),
+wm AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                      AND 1 PRECEDING) - INTERVAL 30 MINUTE AS wm FROM b)
+"""
+
+LANGUAGE_TREND_STREAM_SQL = f"""
+WITH t AS ({DISTINCT_TEXTS_SQL}), d AS ({per_text(LANGUAGE_DETECT_SQL)}), {_ON_TIME_SQL},
+r AS (SELECT time_bucket(INTERVAL 10 MINUTE, p.created_at) AS window_start, d.lang, wm.wm
+      FROM posts p JOIN wm USING (batch_id)
+      LEFT JOIN t ON p.text = t.text LEFT JOIN d ON d.post_id = t.post_id)
+SELECT window_start, lang, count(*) AS deliveries FROM r
+WHERE wm IS NULL OR window_start + INTERVAL 10 MINUTE > wm
+GROUP BY 1, 2
+"""
+
+KEYWORD_WINDOW_STREAM_SQL = f"""
+WITH t AS ({DISTINCT_TEXTS_SQL}), m AS ({_TEXT_MATCHES_SQL}), {_ON_TIME_SQL},
+r AS (SELECT time_bucket(INTERVAL 10 MINUTE, p.created_at) AS window_start, m.phrase_id,
+             p.post_id, wm.wm
+      FROM posts p JOIN wm USING (batch_id) JOIN t ON p.text = t.text
+      JOIN m ON m.post_id = t.post_id)
+SELECT window_start, phrase_id, count(*) AS deliveries, count(DISTINCT post_id) AS posts FROM r
+WHERE wm IS NULL OR window_start + INTERVAL 10 MINUTE > wm
+GROUP BY 1, 2
+"""
+
 
 def landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed posts as a stream, files read once each."""

@@ -34,26 +34,32 @@ def window_start(ts) -> F.Column:
     return F.window(ts, WINDOW).start
 
 
-def on_time_rows(rows: DataFrame, delay_seconds: int, prior_max=None) -> DataFrame:
-    """Rows that the per-batch watermark keeps; ``prior_max`` is the max before these rows.
+def batch_marks(rows: DataFrame, delay_seconds: int, prior_max=None) -> DataFrame:
+    """(batch_id, _wm): the watermark before each landing batch, from all of its rows.
 
-    The batch table has one row per landing batch, so its ordered window is small.
+    ``prior_max`` is the greatest created_at seen before these rows. The table has
+    one row per landing batch, so its ordered window is small.
     """
     per_batch = rows.groupBy("batch_id").agg(F.max("created_at").alias("_mx"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_mx").over(earlier)
     if prior_max is not None:
-        running = F.greatest(running, F.lit(prior_max).cast("timestamp"))
-    marks = per_batch.select("batch_id", (running - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-                             .alias("_wm"))
-    with_wm = rows.join(F.broadcast(marks), "batch_id")
+        running = F.coalesce(F.greatest(running, F.lit(prior_max).cast("timestamp")),
+                             F.lit(prior_max).cast("timestamp"))
+    return per_batch.select("batch_id", (running - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+                            .alias("_wm"))
+
+
+def on_time_rows(keyed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Keyed rows whose window ends after the watermark of their landing batch."""
+    with_wm = keyed.join(F.broadcast(marks), "batch_id")
     end = window_start(F.col("created_at")) + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
     return with_wm.filter(F.col("_wm").isNull() | (end > F.col("_wm"))).drop("_wm")
 
 
-def window_counts_table(keyed: DataFrame, delay_seconds: int) -> DataFrame:
-    """The table form over rows (batch_id, created_at, post_id, key)."""
-    kept = on_time_rows(keyed, delay_seconds)
+def window_counts_table(rows: DataFrame, keyed: DataFrame, delay_seconds: int) -> DataFrame:
+    """The table form: ``rows`` are all landed rows, ``keyed`` their (batch_id, created_at, post_id, key)."""
+    kept = on_time_rows(keyed, batch_marks(rows, delay_seconds))
     return (kept.groupBy(window_start(F.col("created_at")).alias("window_start"), "key")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.countDistinct("post_id").alias("posts")))
 
@@ -71,7 +77,7 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
             batch_max = rows.agg(F.max("created_at")).first()[0]
             if batch_max is None:
                 return
-            kept = on_time_rows(keyer(rows), delay_seconds, prior)
+            kept = on_time_rows(keyer(rows), batch_marks(rows, delay_seconds, prior))
             fresh = (kept.groupBy(window_start(F.col("created_at")).alias("window_start"), "key",
                                   "post_id").agg(F.count(F.lit(1)).alias("deliveries")))
             before = store.latest_before(spark, open_root, epoch)

@@ -28,7 +28,7 @@ def _plain(v):
     if isinstance(v, (list, tuple)):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+        return tuple(_plain(x) for x in v.values())
     return v
 
 

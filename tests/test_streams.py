@@ -167,7 +167,8 @@ def test_window_stream_matches_the_watermark_rule(spark, work_dir):
     exp = brute_force_windows(keyed, 1800)
     got_rows = sorted((r.window_start, str(r.key), r.deliveries, r.posts) for r in got.collect())
     assert got_rows == exp
-    table = W.window_counts_table(keyer(spark.createDataFrame(rows, POST_SCHEMA)), 1800)
+    table_rows = spark.createDataFrame(rows, POST_SCHEMA)
+    table = W.window_counts_table(table_rows, keyer(table_rows), 1800)
     assert sorted((r.window_start, str(r.key), r.deliveries, r.posts) for r in table.collect()) == exp
 
 
@@ -256,3 +257,19 @@ def test_feed_archive_stream_equals_one_merge_and_replay_changes_nothing(spark,
     as_set = lambda df: sorted(map(tuple, df.select("post_id", "text", "origin").collect()))
     assert as_set(got) == as_set(once) == as_set(twice)
     assert {r.post_id for r in got.collect()} == {2, 3, 10}
+
+
+def test_window_watermark_counts_rows_without_a_key(spark, work_dir):
+    """Only some rows carry a key, but every row of a batch moves the watermark."""
+    rows = random_posts(5)
+    landing, root = f"{work_dir}/landing", f"{work_dir}/win"
+    land(spark, landing, [rows[:50], rows[50:]])
+
+    def keyer(df):
+        return (df.filter(F.col("text").contains("fox"))
+                .select("batch_id", "created_at", "post_id", F.lit("fox").alias("key")))
+
+    all_keyed = [(r[3], r[1], r[0], "fox" if r[5] and "fox" in r[5] else None) for r in rows]
+    exp = [e for e in brute_force_windows(all_keyed, 1800) if e[1] == "fox"]
+    got = W.window_counts_stream(spark, stream_of(spark, landing), root, keyer, 1800)
+    assert sorted((r.window_start, r.key, r.deliveries, r.posts) for r in got.collect()) == exp
