@@ -77,28 +77,31 @@ def code_points(text: Column) -> Column:
         text.isNotNull(), F.array().cast("array<string>"))
 
 
-def bigram_windows(chars: Column) -> Column:
-    """Overlapping two-character windows; one-character text gives itself alone."""
+def bigram_pairs(chars: Column) -> Column:
+    """Array of (a, b) structs for the overlapping two-character windows of ``chars``.
+
+    One-character text gives (a, NULL); empty text gives no pair. Built with
+    ``arrays_zip`` rather than lambdas, so the explode and the expressions on the
+    pairs stay inside whole-stage code generation.
+    """
     n = F.size(chars)
-    pairs = F.zip_with(F.slice(chars, 1, F.greatest(n - 1, F.lit(1))),
-                       F.slice(chars, 2, F.greatest(n - 1, F.lit(1))),
-                       lambda a, b: F.concat(a, b))
-    return (F.when(n >= 2, pairs)
-            .when(n == 1, chars)
-            .otherwise(F.array().cast("array<string>")))
+    span = F.greatest(n - 1, F.lit(1))
+    pairs = F.arrays_zip(F.slice(chars, 1, span).alias("a"), F.slice(chars, 2, span).alias("b"))
+    single = F.arrays_zip(chars.alias("a"),
+                          F.array(F.lit(None).cast("string")).alias("b"))
+    return F.when(n >= 2, pairs).when(n == 1, single)
 
 
-def bigram_buckets(chars: Column, num_features: int) -> Column:
-    """Hash bucket of each window: (31*a + b) mod width, or a mod width for one character."""
-    n = F.size(chars)
-    codes = F.transform(chars, lambda c: F.ascii(c))
+def pair_gram(pair: Column) -> Column:
+    """The text of a window: both characters, or the lone one."""
+    return F.concat(pair["a"], F.coalesce(pair["b"], F.lit("")))
+
+
+def pair_bucket(pair: Column, num_features: int) -> Column:
+    """Hash bucket of a window: (31*a + b) mod width, or a mod width for one character."""
     width = F.lit(num_features)
-    pairs = F.zip_with(F.slice(codes, 1, F.greatest(n - 1, F.lit(1))),
-                       F.slice(codes, 2, F.greatest(n - 1, F.lit(1))),
-                       lambda a, b: F.pmod(a * 31 + b, width))
-    return (F.when(n >= 2, pairs)
-            .when(n == 1, F.transform(codes, lambda a: F.pmod(a, width)))
-            .otherwise(F.array().cast("array<int>")))
+    a, b = F.ascii(pair["a"]), F.ascii(pair["b"])
+    return F.when(pair["b"].isNull(), F.pmod(a, width)).otherwise(F.pmod(a * 31 + b, width))
 
 
 def padded_word_grams(word: Column, max_n: int = 3) -> Column:

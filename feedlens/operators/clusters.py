@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.common import bounded_broadcast
-from feedlens.operators.text import hashed_tf
+from feedlens.functions import text as T
 
 SENTINEL_BUCKET = -1
 
@@ -41,16 +41,29 @@ def post_vectors(posts: DataFrame, num_features: int = 1000, normalize: bool = F
                  id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(post_id, bucket, x): bucket counts (optionally unit-scaled) plus the sentinel row.
 
-    Posts with NULL text get no rows; empty text gets only the sentinel.
+    The sentinel is appended to each text's windows before the explode, so counts
+    and sentinel come from one pass over the posts. NULL text gets no rows; empty
+    text gets only the sentinel.
     """
-    tf = hashed_tf(posts, num_features, id_col, text_col).withColumn("x", F.col("tf").cast("double"))
+    pair_type = "array<struct<a:string,b:string>>"
+    windows = F.coalesce(T.bigram_pairs(T.code_points(F.col(text_col))), F.array().cast(pair_type))
+    marked = F.concat(windows, F.array(F.struct(F.lit(None).cast("string").alias("a"),
+                                                F.lit(None).cast("string").alias("b"))))
+    pairs = (posts.filter(F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("post_id"), F.explode(marked).alias("pair")))
+    bucket = F.when(F.col("pair.a").isNull(), F.lit(SENTINEL_BUCKET)).otherwise(
+        T.pair_bucket(F.col("pair"), num_features))
+    tf = (pairs.select("post_id", bucket.alias("bucket"))
+          .groupBy("post_id", "bucket").agg(F.count(F.lit(1)).alias("tf")))
+    x = F.when(F.col("bucket") == SENTINEL_BUCKET, F.lit(0.0)).otherwise(F.col("tf").cast("double"))
+    vec = tf.select("post_id", "bucket", x.alias("x"))
     if normalize:
-        norms = tf.groupBy("post_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_norm"))
-        tf = tf.join(norms, "post_id").withColumn("x", F.col("x") / F.col("_norm"))
-    sentinel = (posts.filter(F.col(text_col).isNotNull())
-                .select(F.col(id_col).alias("post_id"), F.lit(SENTINEL_BUCKET).alias("bucket"),
-                        F.lit(0.0).alias("x")))
-    return tf.select("post_id", "bucket", "x").unionByName(sentinel)
+        norms = vec.groupBy("post_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_norm"))
+        vec = (vec.join(norms, "post_id")
+               .withColumn("x", F.when(F.col("_norm") > 0, F.col("x") / F.col("_norm"))
+                           .otherwise(F.col("x")))
+               .drop("_norm"))
+    return vec
 
 
 def distances(vectors: DataFrame, centroids: DataFrame) -> DataFrame:

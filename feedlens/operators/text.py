@@ -15,9 +15,10 @@ def text_projection(posts: DataFrame, id_col: str = "post_id", text_col: str = "
 
 def char_ngrams(posts: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(post_id, pos, gram): overlapping two-code-point windows of the raw text."""
-    return posts.select(
-        F.col(id_col).alias("post_id"),
-        F.posexplode(T.bigram_windows(T.code_points(F.col(text_col)))).alias("pos", "gram"))
+    pairs = posts.select(F.col(id_col).alias("post_id"),
+                         F.posexplode(T.bigram_pairs(T.code_points(F.col(text_col))))
+                         .alias("pos", "pair"))
+    return pairs.select("post_id", "pos", T.pair_gram(F.col("pair")).alias("gram"))
 
 
 def hashed_tf(posts: DataFrame, num_features: int = 1000, id_col: str = "post_id",
@@ -28,10 +29,10 @@ def hashed_tf(posts: DataFrame, num_features: int = 1000, id_col: str = "post_id
     count is a partial-then-final aggregate on (post_id, bucket); when the input is
     already partitioned by post_id no shuffle is added.
     """
-    grams = posts.select(
-        F.col(id_col).alias("post_id"),
-        F.explode(T.bigram_buckets(T.code_points(F.col(text_col)), num_features)).alias("bucket"))
-    return grams.groupBy("post_id", "bucket").agg(F.count(F.lit(1)).alias("tf"))
+    pairs = posts.select(F.col(id_col).alias("post_id"),
+                         F.explode(T.bigram_pairs(T.code_points(F.col(text_col)))).alias("pair"))
+    return (pairs.select("post_id", T.pair_bucket(F.col("pair"), num_features).alias("bucket"))
+            .groupBy("post_id", "bucket").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def sentence_split(posts: DataFrame, id_col: str = "post_id", text_col: str = "text",

@@ -26,20 +26,17 @@ SENTIMENT_OUT_SCHEMA = "batch_id BIGINT, post_id BIGINT, text STRING, sentiment
 PREVIEW_SCHEMA = "batch_id BIGINT, post_id BIGINT, text STRING"
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """Hash-partition a micro-batch by post id over the shuffle partitions.
+def with_row_ids(batch: DataFrame) -> DataFrame:
+    """The micro-batch with a row id, hash-partitioned by that id and cached.
 
-    A micro-batch arrives split like its files, which says nothing about the text
-    work ahead; spreading it first keeps every core busy and gives the per-post
-    aggregations below a partitioning they can reuse.
+    Repeated rows are scored apart, so the row id is the key of every per-row
+    aggregation downstream; partitioning by it lets all of them run without a
+    further shuffle. A micro-batch arrives split like its files, so the
+    repartition also spreads the text work over every core.
     """
     parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return batch.repartition(parts, "post_id")
-
-
-def with_row_ids(batch: DataFrame) -> DataFrame:
-    """The micro-batch, spread and cached, with a row id so repeated rows are scored apart."""
-    return spread(batch).withColumn(ROW_ID, F.monotonically_increasing_id()).persist()
+    return (batch.withColumn(ROW_ID, F.monotonically_increasing_id())
+            .repartition(parts, ROW_ID).persist())
 
 
 def batch_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> DataFrame:

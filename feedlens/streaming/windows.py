@@ -20,7 +20,7 @@ from feedlens.operators.keywords import phrase_matches
 from feedlens.operators.language import detect_language
 from feedlens.sources import store
 from feedlens.streaming.runner import run_stream
-from feedlens.streaming.scoring import spread
+from feedlens.streaming.scoring import ROW_ID, with_row_ids
 
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 600
@@ -111,9 +111,9 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
 
 def keyword_keyer(phrases: DataFrame):
     def keyer(rows: DataFrame) -> DataFrame:
-        ids = spread(rows).withColumn("_row", F.monotonically_increasing_id()).persist()
-        hits = phrase_matches(ids.select("_row", "text"), phrases, id_col="_row")
-        return (ids.join(hits, "_row")
+        ids = with_row_ids(rows)
+        hits = phrase_matches(ids.select(ROW_ID, "text"), phrases, id_col=ROW_ID)
+        return (ids.join(hits, ROW_ID)
                 .select("batch_id", "created_at", "post_id",
                         F.col("phrase_id").cast("string").alias("key")))
     return keyer
@@ -121,9 +121,9 @@ def keyword_keyer(phrases: DataFrame):
 
 def language_keyer(profiles: DataFrame):
     def keyer(rows: DataFrame) -> DataFrame:
-        ids = spread(rows).withColumn("_row", F.monotonically_increasing_id()).persist()
-        det = detect_language(ids.select("_row", "text"), profiles, id_col="_row")
-        return ids.join(det, "_row").select("batch_id", "created_at", "post_id",
+        ids = with_row_ids(rows)
+        det = detect_language(ids.select(ROW_ID, "text"), profiles, id_col=ROW_ID)
+        return ids.join(det, ROW_ID).select("batch_id", "created_at", "post_id",
                                             F.col("lang").alias("key"))
     return keyer
 
