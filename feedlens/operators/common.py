@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      keep: list | None = None) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The count runs on the (small) model table only, never on the posts.
+    The count runs on the (small) side only, never on the posts. When ``keep`` is
+    given, ``df`` is derived data: it is persisted before the count so the join
+    reuses it instead of recomputing it, and appended to ``keep`` for the caller
+    to release.
     """
+    if keep is not None:
+        df = df.persist()
+        keep.append(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

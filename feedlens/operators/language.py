@@ -95,7 +95,8 @@ def word_scores(words: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
-                    id_col: str = "post_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "post_id", text_col: str = "text",
+                    keep: list | None = None) -> DataFrame:
     """(id, lang, score) for every input row id; NULL when no gram matches.
 
     ``lower`` lower-cases the text first, as profiles fitted here require; imported
@@ -105,7 +106,10 @@ def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
     against the broadcast gram weights, and the word scores are joined back --
     broadcast when the table is within a checked bound (keeping the post-side
     partitioning, so the per-post sums need no shuffle), a shuffle join beyond it.
+    The word scores are persisted for that size check and listed in ``keep`` (a new
+    list when none is given) so a long-running caller can release them.
     """
+    keep = keep if keep is not None else []
     text = F.lower(F.col(text_col)) if lower else F.col(text_col)
     post_words = (posts.select(id_col, F.explode(T.letter_runs(text)).alias("word"))
                   .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("wcnt")))
@@ -114,7 +118,7 @@ def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
     parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = post_words.select("word").distinct().repartition(parts)
     scored_words = word_scores(vocabulary, profiles)
-    scored_words = bounded_broadcast(scored_words, MAX_BROADCAST_WORD_SCORES)
+    scored_words = bounded_broadcast(scored_words, MAX_BROADCAST_WORD_SCORES, keep)
     scores = (post_words.join(scored_words, "word")
               .groupBy(id_col, "lang").agg(F.sum(F.col("wcnt") * F.col("ws")).alias("score")))
     best = (scores.groupBy(id_col)

@@ -83,9 +83,9 @@ _TREND_MEASURES = ["posts", "rated", "c0", "c1", "c2", "c3", "c4", "sentiment_su
 
 
 def rated_versions(versions: DataFrame, profiles: DataFrame, lex: DataFrame,
-                   lang: str = "en") -> DataFrame:
+                   lang: str = "en", keep: list | None = None) -> DataFrame:
     """(post_id, batch_id, arrived_at, text, hour, english, sentiment) for post versions."""
-    detected = detect_language(versions.select("post_id", "text"), profiles)
+    detected = detect_language(versions.select("post_id", "text"), profiles, keep=keep)
     eng = detected.select("post_id", (F.lower(F.trim("lang")) == lang).alias("english"))
     marked = versions.join(eng, "post_id")
     english = marked.filter(F.coalesce("english", F.lit(False)))
@@ -127,6 +127,7 @@ def sentiment_trend(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         cand = latest_versions(batch).persist()
+        cached = [cand]
         try:
             older = store.read_epochs(spark, state_root, TREND_STATE_SCHEMA, below=epoch)
             current = (older.join(cand.select("post_id"), "post_id", "left_semi")
@@ -141,7 +142,7 @@ def sentiment_trend(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
                                           | (F.struct("batch_id", "arrived_at", "text")
                                              > F.col("_old")))
                        .drop("_old"))
-            new_state = rated_versions(winners, prof, lex)
+            new_state = rated_versions(winners, prof, lex, keep=cached)
             store.write_epoch(new_state, state_root, epoch)
             written = store.read_epochs(spark, state_root, TREND_STATE_SCHEMA, only=[epoch])
             replaced = current.join(written.select("post_id"), "post_id", "left_semi")
@@ -153,7 +154,8 @@ def sentiment_trend(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
             store.write_epoch(_merge_counts(previous, delta, ["hour"], _TREND_MEASURES),
                               result_root, epoch)
         finally:
-            cand.unpersist()
+            for df in cached:
+                df.unpersist()
 
     run_stream(stream, handle, f"{root}/_checkpoint")
     return trend_view(store.read_latest(spark, result_root, TREND_SCHEMA))

@@ -93,7 +93,8 @@ def rate_rows(rows: DataFrame, profiles: DataFrame, lex: DataFrame, phrases: Dat
         hits = K.phrase_matches(rows.select(ROW_ID, "text"), phrases, id_col=ROW_ID)
         current = current.join(hits.select(ROW_ID).distinct(), ROW_ID, "left_semi").persist()
         cached.append(current)
-    detected = L.detect_language(current.select(ROW_ID, "text"), profiles, id_col=ROW_ID)
+    detected = L.detect_language(current.select(ROW_ID, "text"), profiles, id_col=ROW_ID,
+                                 keep=cached)
     english = L.language_filter(current, detected, lang, id_col=ROW_ID).persist()
     cached.append(english)
     sents = sentence_split(english.select(ROW_ID, "text"), id_col=ROW_ID)

@@ -66,18 +66,23 @@ def window_counts_table(rows: DataFrame, keyed: DataFrame, delay_seconds: int) -
 
 def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
                          keyer, delay_seconds: int) -> DataFrame:
-    """Run the windowed count; ``keyer`` maps a micro-batch to (batch_id, created_at, post_id, key)."""
+    """Run the windowed count over everything landed.
+
+    ``keyer(rows, cached)`` maps a micro-batch to (batch_id, created_at, post_id, key)
+    and lists in ``cached`` what it persisted, released after the batch is written.
+    """
     open_root, out_root, max_root = f"{root}/open", f"{root}/emitted", f"{root}/max_created"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.persist()
+        cached = [rows]
         try:
             prior = store.read_epochs(spark, max_root, MAX_SCHEMA, below=epoch) \
                 .agg(F.max("max_created")).first()[0]
             batch_max = rows.agg(F.max("created_at")).first()[0]
             if batch_max is None:
                 return
-            kept = on_time_rows(keyer(rows), batch_marks(rows, delay_seconds, prior))
+            kept = on_time_rows(keyer(rows, cached), batch_marks(rows, delay_seconds, prior))
             fresh = (kept.groupBy(window_start(F.col("created_at")).alias("window_start"), "key",
                                   "post_id").agg(F.count(F.lit(1)).alias("deliveries")))
             before = store.latest_before(spark, open_root, epoch)
@@ -90,6 +95,7 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
             mark = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
             end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
             merged = merged.persist()
+            cached.append(merged)
             closed = merged.filter(end <= mark)
             store.write_epoch(
                 closed.groupBy("window_start", "key")
@@ -97,9 +103,9 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
                 out_root, epoch)
             store.write_epoch(merged.filter(end > mark), open_root, epoch)
             store.write_epoch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), max_root, epoch)
-            merged.unpersist()
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     run_stream(stream, handle, f"{root}/_checkpoint")
     emitted = store.read_epochs(spark, out_root, OUT_SCHEMA)
@@ -110,8 +116,9 @@ def window_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
 
 
 def keyword_keyer(phrases: DataFrame):
-    def keyer(rows: DataFrame) -> DataFrame:
+    def keyer(rows: DataFrame, cached: list) -> DataFrame:
         ids = with_row_ids(rows)
+        cached.append(ids)
         hits = phrase_matches(ids.select(ROW_ID, "text"), phrases, id_col=ROW_ID)
         return (ids.join(hits, ROW_ID)
                 .select("batch_id", "created_at", "post_id",
@@ -120,9 +127,10 @@ def keyword_keyer(phrases: DataFrame):
 
 
 def language_keyer(profiles: DataFrame):
-    def keyer(rows: DataFrame) -> DataFrame:
+    def keyer(rows: DataFrame, cached: list) -> DataFrame:
         ids = with_row_ids(rows)
-        det = detect_language(ids.select(ROW_ID, "text"), profiles, id_col=ROW_ID)
+        cached.append(ids)
+        det = detect_language(ids.select(ROW_ID, "text"), profiles, id_col=ROW_ID, keep=cached)
         return ids.join(det, ROW_ID).select("batch_id", "created_at", "post_id",
                                             F.col("lang").alias("key"))
     return keyer

@@ -160,7 +160,7 @@ def test_window_stream_matches_the_watermark_rule(spark, work_dir):
     landing, root = f"{work_dir}/landing", f"{work_dir}/win"
     land(spark, landing, [rows[:30], rows[30:70], rows[70:]])
 
-    def keyer(df):
+    def keyer(df, cached=None):
         return df.select("batch_id", "created_at", "post_id", F.col("lang_hint").alias("key"))
 
     got = W.window_counts_stream(spark, stream_of(spark, landing), root, keyer, 1800)
@@ -265,7 +265,7 @@ def test_window_watermark_counts_rows_without_a_key(spark, work_dir):
     landing, root = f"{work_dir}/landing", f"{work_dir}/win"
     land(spark, landing, [rows[:50], rows[50:]])
 
-    def keyer(df):
+    def keyer(df, cached=None):
         return (df.filter(F.col("text").contains("fox"))
                 .select("batch_id", "created_at", "post_id", F.lit("fox").alias("key")))
 
