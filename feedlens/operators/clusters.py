@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.common import bounded_broadcast
@@ -88,12 +88,43 @@ def nearest(dist: DataFrame) -> DataFrame:
                     F.col("_m.d").alias("distance")))
 
 
+def nearest_wide(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+    """(post_id, cluster, distance) of the nearest centroid, one join row per post bucket.
+
+    The centroids are pivoted to one row per bucket with one column per cluster, so
+    the broadcast join emits a row per (post, bucket) instead of per (post, bucket,
+    cluster), and one aggregation yields the post's dot product with every center
+    and its squared norm. Distances are ||x||^2 - 2 x.c + ||c||^2, rounded to 1e-6;
+    the least (distance, cluster) wins, so ties go to the lowest id.
+    """
+    norms = centroids.select(
+        "cluster", F.aggregate("center", F.lit(0.0), lambda acc, x: acc + x * x).alias("cc"))
+    model = sorted((int(r["cluster"]), float(r["cc"])) for r in norms.collect())
+    ids = [cid for cid, _ in model]
+    entries = (centroids.select("cluster", F.posexplode("center").alias("bucket", "c"))
+               .unionByName(centroids.select("cluster", F.lit(SENTINEL_BUCKET).alias("bucket"),
+                                             F.lit(0.0).alias("c"))))
+    wide = (entries.groupBy("bucket").pivot("cluster", ids).agg(F.first("c"))
+            .select("bucket", *[F.coalesce(F.col(str(cid)), F.lit(0.0)).alias(f"c{i}")
+                                for i, cid in enumerate(ids)]))
+    joined = vectors.join(bounded_broadcast(wide), "bucket")
+    x = F.col("x")
+    sums = joined.groupBy("post_id").agg(
+        F.sum(x * x).alias("_xx"),
+        *[F.sum(x * F.col(f"c{i}")).alias(f"_d{i}") for i in range(len(ids))])
+    dist = [F.struct(F.round(F.greatest(F.col("_xx") - 2 * F.col(f"_d{i}") + F.lit(cc), F.lit(0.0)),
+                             6).alias("d"), F.lit(cid).cast("int").alias("cluster"))
+            for i, (cid, cc) in enumerate(model)]
+    best = F.array_min(F.array(*dist))
+    return sums.select("post_id", best["cluster"].alias("cluster"), best["d"].alias("distance"))
+
+
 def cluster_assign(posts: DataFrame, centroids: DataFrame, num_features: int = 1000,
                    normalize: bool = False, id_col: str = "post_id",
                    text_col: str = "text") -> DataFrame:
     """(post_id, cluster, distance) for every post; NULL for NULL text."""
     vec = post_vectors(posts, num_features, normalize, id_col, text_col)
-    best = nearest(distances(vec, centroids))
+    best = nearest_wide(vec, centroids)
     return posts.select(F.col(id_col).alias("post_id")).join(best, "post_id", "left")
 
 
@@ -116,26 +147,33 @@ def kmeans_cost(assigned: DataFrame, centroids: DataFrame) -> DataFrame:
                     F.when(F.col("size") > 0, F.col("cost") / F.col("size")).alias("mean_distance")))
 
 
-def _initial_centers(vectors: DataFrame, k: int, seed: int, num_features: int) -> DataFrame:
-    """k distinct non-empty vectors chosen by a seeded hash, as (cluster, bucket, c)."""
-    sig = (vectors.filter(F.col("bucket") != SENTINEL_BUCKET)
-           .groupBy("post_id")
-           .agg(F.array_sort(F.collect_list(F.struct("bucket", "x"))).alias("v")))
-    picks = (sig.groupBy("v").agg(F.min("post_id").alias("post_id"))
-             .withColumn("_h", F.xxhash64("post_id", F.lit(seed)))
-             .orderBy("_h", "post_id").limit(k)
-             .withColumn("cluster", F.row_number().over(Window.orderBy("_h", "post_id")) - 1))
-    return picks.select(F.col("cluster").cast("int"), F.explode("v").alias("e")).select(
-        "cluster", F.col("e.bucket").alias("bucket"), F.col("e.x").alias("c"))
-
+def _initial_centers(arrays: DataFrame, k: int, seed: int, num_features: int) -> np.ndarray:
+    """k distinct non-empty vectors, taken in order of a seeded hash of the post id.
 
-def _dense(spark: SparkSession, long_centers: DataFrame, k: int, num_features: int) -> DataFrame:
-    rows = long_centers.collect()
-    dense = [[0.0] * num_features for _ in range(k)]
-    for r in rows:
-        if 0 <= r["bucket"] < num_features:
-            dense[r["cluster"]][r["bucket"]] = float(r["c"])
-    return spark.createDataFrame([(i, dense[i]) for i in range(k)], "cluster int, center array<double>")
+    Only the posts with the smallest hashes are fetched (a per-task top-n before a
+    single merge), widening the fetch until k distinct vectors are found, so the
+    seeding never shuffles or gathers the whole input.
+    """
+    ranked = (arrays.filter(F.size("idx") > 0)
+              .withColumn("_h", F.xxhash64("post_id", F.lit(seed))))
+    fetch = 4 * k
+    while True:
+        rows = ranked.orderBy("_h", "post_id").limit(fetch).collect()
+        picked, seen = [], set()
+        for r in rows:
+            key = (tuple(r["idx"]), tuple(r["val"]))
+            if key not in seen:
+                seen.add(key)
+                picked.append(r)
+            if len(picked) == k:
+                break
+        if len(picked) == k or len(rows) < fetch:
+            break
+        fetch *= 4
+    centers = np.zeros((k, num_features))
+    for cluster, r in enumerate(picked):
+        centers[cluster, np.array(r["idx"], dtype=np.int64)] = np.array(r["val"], dtype=np.float64)
+    return centers
 
 
 def _lloyd_step(centers: np.ndarray):
@@ -196,8 +234,7 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
                                                       F.struct("bucket", "x")))).alias("e"))
               .select("post_id", F.col("e.bucket").alias("idx"), F.col("e.x").alias("val"))
               .cache())
-    init = _dense(spark, _initial_centers(vectors, k, seed, num_features), k, num_features)
-    centers = np.array([r["center"] for r in init.orderBy("cluster").collect()], dtype=np.float64)
+    centers = _initial_centers(arrays, k, seed, num_features)
     previous = None
     schema = "cluster int, n long, sums array<double>, sig long"
     for _ in range(max_iter):
@@ -224,7 +261,7 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
         previous = state
     model = spark.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(len(centers))],
                                   "cluster int, center array<double>")
-    final = nearest(distances(vectors, model))
+    final = nearest_wide(vectors, model)
     stats = final.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                          F.sum("distance").alias("cost"))
     result = (model.join(stats, "cluster", "left")
