@@ -315,7 +315,9 @@ def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate all English posts and write them as a table partitioned by day of creation.
 
     Dynamic partition overwrite replaces only the days being written, so a rerun
-    replaces those days instead of appending to them.
+    replaces those days instead of appending to them. Each task writes its own rows,
+    sorted by day so it holds one open file at a time; a day is never funnelled
+    through a single task.
     """
     english = english_posts(spark, data_dir).select("post_id", "created_at", "user_id", "text")
     sents = sentence_split(english)
@@ -325,7 +327,7 @@ def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("post_id", F.to_date("created_at").alias("day"), "created_at", "user_id",
                    F.coalesce("sentences", F.lit(0)).alias("sentences"), "sentiment", "label"))
     path = f"{new_work_dir(spark, 'sentiment_backfill')}/rated_posts"
-    (out.repartition("day").write.mode("overwrite")
+    (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     back = spark.read.schema(
         "post_id BIGINT, created_at TIMESTAMP, user_id BIGINT, sentences INT, sentiment INT, "
