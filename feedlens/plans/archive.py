@@ -272,3 +272,33 @@ SELECT v.post_id, v.created_at, v.text, v.user_id, a.handle, a.display_name, a.f
        a.verified, lower(trim(a.lang)) AS account_lang
 FROM v LEFT JOIN accounts a USING (user_id)
 """
+
+
+def hashtag_trends(versions: DataFrame) -> DataFrame:
+    """(hour, hashtag, posts, authors): posts per hour of creation and lower-cased hashtag.
+
+    Uses the feed's own hashtag arrays, each tag counted once per post, with the
+    distinct authors using it; set beside keyword_counts it shows which topics the
+    feed tags without anyone tracking them. Both counts aggregate partially per
+    (hour, hashtag) before the shuffle, so a tag a spam account repeats costs one
+    row per task.
+    """
+    tags = versions.select(
+        "post_id", "user_id", F.date_trunc("hour", "created_at").alias("hour"),
+        F.explode(F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))).alias("hashtag"))
+    return (tags.filter(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
+            .groupBy("hour", "hashtag")
+            .agg(F.count(F.lit(1)).alias("posts"), F.countDistinct("user_id").alias("authors")))
+
+
+def hashtag_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtag_trends(latest_posts(spark, data_dir))
+
+
+HASHTAG_TRENDS_SQL = f"""
+WITH v AS ({LATEST_POSTS_SQL}),
+t AS (SELECT post_id, user_id, date_trunc('hour', created_at) AS hour,
+             unnest(list_distinct(list_transform(hashtags, lambda x: lower(x)))) AS hashtag FROM v)
+SELECT hour, hashtag, count(*) AS posts, count(DISTINCT user_id) AS authors
+FROM t WHERE hashtag IS NOT NULL AND hashtag <> '' GROUP BY hour, hashtag
+"""
