@@ -20,6 +20,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def list_epochs(spark: SparkSession, root: str) -> list[int]:
     """Epoch numbers of the finished folders under ``root`` (those holding _SUCCESS)."""
     fs, hpath = _fs_and_path(spark, root)

@@ -24,7 +24,7 @@ from feedlens.operators.text import sentence_split
 from feedlens.sources import store
 from feedlens.streaming.runner import run_stream
 
-PPH_KEYS_SCHEMA = "hour TIMESTAMP, lang_hint STRING, post_id BIGINT"
+PPH_KEYS_SCHEMA = "lang_hint STRING, post_id BIGINT, hour_key BIGINT, epoch BIGINT"
 PPH_SCHEMA = "hour TIMESTAMP, lang_hint STRING, posts BIGINT, deliveries BIGINT"
 
 
@@ -42,26 +42,55 @@ def _merge_counts(previous: DataFrame, delta: DataFrame, keys: list[str],
     return both.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
 
+def _hour_key(ts) -> F.Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("long")
+
+
+def _seen_keys(spark: SparkSession, root: str, hour_keys: list[int], epoch: int) -> DataFrame:
+    """Keys counted by earlier micro-batches, read only from the hours this batch touches."""
+    fs_paths = [f"{root}/hour_key={h}" for h in hour_keys]
+    existing = [p for p in fs_paths if store.path_exists(spark, p)]
+    if not existing:
+        return spark.createDataFrame([], PPH_KEYS_SCHEMA)
+    return (spark.read.schema(PPH_KEYS_SCHEMA).option("basePath", root).parquet(*existing)
+            .filter(F.col("epoch") < epoch))
+
+
 def posts_per_hour(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run the hourly count over everything landed; return the newest result version."""
+    """Run the hourly count over everything landed; return the newest result version.
+
+    The counted keys are stored partitioned by hour and micro-batch, so each batch
+    anti-joins only against the hours it touches (a batch spans a few hours of
+    creation time, late rows included), not against the whole history.
+    """
     keys_root, result_root = f"{root}/seen_keys", f"{root}/result"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(F.date_trunc("hour", "created_at").alias("hour"),
                             F.lower("lang_hint").alias("lang_hint"), "post_id").persist()
+        cached = [rows]
         try:
-            seen = store.read_epochs(spark, keys_root, PPH_KEYS_SCHEMA, below=epoch)
-            new_keys = (rows.dropDuplicates(["hour", "lang_hint", "post_id"])
-                        .join(seen, [rows["hour"].eqNullSafe(seen["hour"]),
-                                     rows["lang_hint"].eqNullSafe(seen["lang_hint"]),
-                                     rows["post_id"] == seen["post_id"]], "left_anti"))
-            store.write_epoch(new_keys, keys_root, epoch)
-            fresh = store.read_epochs(spark, keys_root, PPH_KEYS_SCHEMA, only=[epoch])
+            hours = [r[0] for r in rows.select(_hour_key(F.col("hour"))).distinct().collect()]
+            if not hours:
+                return
+            seen = _seen_keys(spark, keys_root, hours, epoch).select(
+                F.col("hour_key").alias("_hk"), F.col("lang_hint").alias("_lh"),
+                F.col("post_id").alias("_pid"))
+            fresh = (rows.dropDuplicates(["hour", "lang_hint", "post_id"])
+                     .withColumn("hour_key", _hour_key(F.col("hour"))))
+            new_keys = (fresh.join(seen, [F.col("hour_key") == F.col("_hk"),
+                                          F.col("lang_hint").eqNullSafe(F.col("_lh")),
+                                          F.col("post_id") == F.col("_pid")], "left_anti")
+                        .persist())
+            cached.append(new_keys)
+            (new_keys.select("lang_hint", "post_id", "hour_key", F.lit(epoch).alias("epoch"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour_key", "epoch").parquet(keys_root))
             delta = _merge_counts(
                 rows.groupBy("hour", "lang_hint").agg(F.lit(0).alias("posts"),
                                                       F.count(F.lit(1)).alias("deliveries")),
-                fresh.groupBy("hour", "lang_hint").agg(F.count(F.lit(1)).alias("posts"),
-                                                       F.lit(0).alias("deliveries")),
+                new_keys.groupBy("hour", "lang_hint").agg(F.count(F.lit(1)).alias("posts"),
+                                                          F.lit(0).alias("deliveries")),
                 ["hour", "lang_hint"], ["posts", "deliveries"])
             before = store.latest_before(spark, result_root, epoch)
             previous = (store.read_epochs(spark, result_root, PPH_SCHEMA, only=[before])
@@ -69,7 +98,8 @@ def posts_per_hour(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
             store.write_epoch(_merge_counts(previous, delta, ["hour", "lang_hint"],
                                             ["posts", "deliveries"]), result_root, epoch)
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     run_stream(stream, handle, f"{root}/_checkpoint")
     return store.read_latest(spark, result_root, PPH_SCHEMA)
