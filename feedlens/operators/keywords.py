@@ -33,7 +33,7 @@ def phrase_load(phrases: DataFrame) -> DataFrame:
 
 
 def phrase_findings(loaded: DataFrame) -> DataFrame:
-    """Validation findings: active phrases without tokens, and repeated phrases."""
+    """Validation findings: phrases without tokens (they match nothing), and repeats."""
     return loaded.select(
         "phrase_id",
         F.when(F.size("tokens") == 0, F.lit("no_tokens"))

@@ -107,7 +107,13 @@ WEIGHTED_SENTIMENT_SQL = _WEIGHTED_SQL
 
 
 def lexicon_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lexicon(spark, data_dir)
+    """The normalized lexicon; conflicting weights and empty tokens go to a findings table."""
+    raw = read_table(spark, data_dir, "lexicon")
+    loaded = S.lexicon_load(raw)
+    root = new_work_dir(spark, "lexicon_load")
+    S.lexicon_findings(loaded, raw).write.mode("overwrite").parquet(f"{root}/findings")
+    loaded.write.mode("overwrite").parquet(f"{root}/lexicon")
+    return spark.read.parquet(f"{root}/lexicon")
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +132,11 @@ def phrase_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.keyword_track(latest_posts(spark, data_dir).select("post_id", "text"),
-                           phrases(spark, data_dir))
+    """Posts matching a tracked phrase; phrases that cannot match go to a findings table."""
+    tracked = phrases(spark, data_dir)
+    root = new_work_dir(spark, "keyword_track")
+    K.phrase_findings(K.phrase_load(tracked)).write.mode("overwrite").parquet(f"{root}/findings")
+    return K.keyword_track(latest_posts(spark, data_dir).select("post_id", "text"), tracked)
 
 
 _PHRASE_TOKENS_SQL = """

@@ -189,3 +189,15 @@ def test_competition_rank_skips_after_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 2), (4, 1)], "user_id INT, posts INT")
     got = {r.user_id: r.rank for r in competition_rank(df, "posts").collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_validation_findings(spark):
+    lex = spark.createDataFrame([("Love", 2), (" love", 1), ("  ", 1), ("ok", 1)],
+                                "token STRING, weight INT")
+    found = {(r.finding, r.token): r.rows for r in
+             S.lexicon_findings(S.lexicon_load(lex), lex).collect()}
+    assert found == {("conflict", "love"): 2, ("empty_token", ""): 1}
+    phrases = _phrases(spark, [(1, "owl", True), (2, "OWL", True), (3, "!!!", True)])
+    got = {r.phrase_id: (r.finding, r.duplicate_of)
+           for r in K.phrase_findings(K.phrase_load(phrases)).collect()}
+    assert got == {2: ("duplicate", 1), 3: ("no_tokens", None)}
