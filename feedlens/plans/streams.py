@@ -113,23 +113,44 @@ def batch_preview_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def file_export(posts: DataFrame, path: str, partitions: int = 1) -> None:
     """Write each landing batch's JSON payloads into exactly ``partitions`` files of its folder.
 
-    Rows are spread over (batch_id, slot) with slot < partitions, so every folder is
-    written by at most ``partitions`` tasks; dynamic overwrite replaces the folders
-    of the batches written and leaves the others alone.
+    Rows are hash-spread over (batch_id, slot) with slot < partitions, so every
+    folder is written by at most ``partitions`` tasks while all tasks write folders
+    in parallel; dynamic overwrite replaces the folders of the batches written and
+    leaves the others alone.
     """
     payloads = with_payload(posts).select("batch_id", F.col("payload").alias("value"))
     slot = F.pmod(F.xxhash64("value"), F.lit(partitions)) if partitions > 1 else F.lit(0)
+    # An explicit task count: the payloads are small next to the folders they fill,
+    # and a size-based coalesce would leave one task creating every folder.
+    writers = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (payloads.withColumn("_slot", slot)
-     .repartition("batch_id", "_slot").drop("_slot")
+     .repartition(writers, "batch_id", "_slot").drop("_slot")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").text(path))
 
 
+def read_exported(spark: SparkSession, path: str, listing_tasks: int = 64) -> DataFrame:
+    """(batch_id, line) read back from every batch folder.
+
+    A feed has a folder per ten seconds, so the listing runs as one Spark job with
+    at most ``listing_tasks`` tasks, each listing many folders, instead of one task
+    per folder.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(listing_tasks))
+    try:
+        back = spark.read.schema("value STRING, batch_id BIGINT").text(path)
+        back.inputFiles()
+    finally:
+        spark.conf.set(key, before)
+    return back.select("batch_id", F.col("value").alias("line"))
+
+
 def file_export_job(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
     path = f"{new_work_dir(spark, 'file_export')}/batches"
     file_export(read_table(spark, data_dir, "posts"), path, partitions)
-    back = spark.read.schema("value STRING, batch_id BIGINT").text(path)
-    return back.select("batch_id", F.col("value").alias("line"))
+    return read_exported(spark, path)
 
 
 def bounded_ingest_run(spark: SparkSession, data_dir: str, limit: int = 10000) -> str:
