@@ -83,7 +83,9 @@ def posts_per_hour(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
                                           F.col("post_id") == F.col("_pid")], "left_anti")
                         .persist())
             cached.append(new_keys)
+            writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
             (new_keys.select("lang_hint", "post_id", "hour_key", F.lit(epoch).alias("epoch"))
+             .repartition(writers, "hour_key")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("hour_key", "epoch").parquet(keys_root))
             delta = _merge_counts(
