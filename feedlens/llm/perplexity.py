@@ -9,7 +9,7 @@ every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,14 @@ def trigram_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return codes
 
 
-def count_trigrams(docs: DataFrame, column: str = "text") -> DataFrame:
-    """(code, n): how often each trigram code occurs in all texts."""
+def count_trigrams(docs: DataFrame, column: str = "text",
+                   read: Callable[[pa.RecordBatch, str], tuple[np.ndarray, np.ndarray]] = text_column) -> DataFrame:
+    """(code, n): how often each trigram code occurs in all texts, or in what ``read`` takes from them."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << (ORDER * BITS), np.int64)
         for rows in slices(batches, column):
-            total += np.bincount(trigram_codes(*text_column(rows, column)), minlength=len(total))
+            total += np.bincount(trigram_codes(*read(rows, column)), minlength=len(total))
         codes = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(total[codes])], ["code", "n"])
 
@@ -67,6 +68,13 @@ def _hashes(codes: np.ndarray, order: int) -> np.ndarray:
     return mixed(codes.astype(np.uint64) | np.uint64(order << 40))
 
 
+def sorted_table(codes: np.ndarray, order: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of n-grams or contexts, and their values in that order."""
+    keys = _hashes(codes, order)
+    at = np.argsort(keys)
+    return keys[at], values[at]
+
+
 class TrigramModel:
     """Interpolated modified Kneser-Ney probabilities of trigram codes."""
 
@@ -84,9 +92,7 @@ class TrigramModel:
             weights = np.bincount(at, discount, len(contexts)) / np.maximum(totals, 1)
             lower = self.probabilities(own & ((1 << ((order - 1) * BITS)) - 1), order - 1)
             p = (n - discount) / totals[at] + weights[at] * lower
-            keys, context_keys = _hashes(own, order), _hashes(contexts, order)
-            a, b = np.argsort(keys), np.argsort(context_keys)
-            self.levels[order] = keys[a], p[a], context_keys[b], weights[b]
+            self.levels[order] = *sorted_table(own, order, p), *sorted_table(contexts, order, weights)
 
     def probabilities(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The probability of each code's last symbol after the symbols before it."""

@@ -42,12 +42,25 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def polynomial_hashes(values: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """A hash of the values from each start to the next, wherever in the array they stand."""
-    if not len(start):
-        return np.empty(0, np.uint64)
-    powers, inverse = _powers(1 << max((len(values) - 1).bit_length(), BLOCK_BYTES.bit_length()))
-    return mixed(np.add.reduceat(values * powers[: len(values)], start) * inverse[start])
+def polynomial_hashes(values: np.ndarray, data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to the next, wherever in the data they stand.
+
+    ``values``: one odd number a byte, or 0 for bytes that do not count."""
+    out, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):  # a block of bytes at a time, or one longer piece
+        stop = max(int(np.searchsorted(start, start[first] + BLOCK_BYTES)), first + 1)
+        own = start[first:stop] - start[first]
+        part = values[data[start[first] : start[stop] if stop < len(start) else len(data)]]
+        powers, inverse = _powers(1 << max(len(part).bit_length(), BLOCK_BYTES.bit_length()))
+        out[first:stop] = np.add.reduceat(part * powers[: len(part)], own) * inverse[own]
+        first = stop
+    return mixed(out)
+
+
+def ranges(start: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after another."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - counts), counts)
 
 
 def text_column(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +117,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """One 64-bit hash a word, equal for equal bytes in every task and run."""
-        return polynomial_hashes(_BYTE_VALUE[self.data], self.start)
+        return polynomial_hashes(_BYTE_VALUE, self.data, self.start)
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``size`` consecutive words of one row, and the index of each run's first word."""
