@@ -1,4 +1,5 @@
-"""Prepare a document table for training: drop low quality, keep one of each near-duplicate.
+"""Prepare a document table for training: drop low quality, near-duplicates and leaked
+benchmarks, replace personal data, and encode the rest.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame; its result is
 written as Parquet and read again as the next stage's documents.
@@ -8,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import quality_rules, simhash
+from feedlens.llm import decontamination, personal_data, quality_rules, sentencepiece, simhash
 from feedlens.session import new_work_dir
 
 
@@ -22,9 +23,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return simhash.keep_one_of_each(docs)
 
 
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return decontamination.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by its kind."""
+    return personal_data.redact(docs, personal_data.fit_field())
+
+
+def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with their token ids."""
+    return sentencepiece.with_ids(docs, sentencepiece.default_model())
+
+
 STAGES = [
     ("quality rules", quality),
     ("near-duplicates", near_duplicates),
+    ("benchmark decontamination", without_benchmarks),
+    ("personal data", without_personal_data),
+    ("tokens", tokens),
 ]
 
 
