@@ -173,10 +173,10 @@ def _first_documents(table: pa.Table) -> pa.Table:
     first = np.empty(len(begin), documents.dtype)
     for a in range(0, len(begin), 100_000):
         low, high = index.search(symbols[begin[a : a + 100_000, None] + np.arange(WINDOW)])
-        ranges, at = np.unique(low, return_index=True)  # ranges of different windows are disjoint
-        pairs = np.stack([ranges, high[at]], 1).ravel()
+        distinct, at = np.unique(low, return_index=True)  # ranges of different windows are disjoint
+        pairs = np.stack([distinct, high[at]], 1).ravel()
         least = np.minimum.reduceat(np.append(in_order, in_order[-1:]), pairs)[::2]
-        first[a : a + 100_000] = least[np.searchsorted(ranges, low)]
+        first[a : a + 100_000] = least[np.searchsorted(distinct, low)]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(windows)]), pa.int32()), pa.array(first))
     return pa.table([table.column("words_key"), table.column("words_check"), lists],
                     ["words_key", "words_check", "first"])
