@@ -24,9 +24,12 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 # A letter run, the unit that language n-grams are cut from.
 LETTER_RUN_PATTERN = r"\p{L}+"
 
-# Every code point below U+0300 is stable under NFC and cannot compose with a
-# neighbour below U+0300, so only text holding a higher code point can change.
-NFC_CANDIDATE_PATTERN = r"[^\x{0000}-\x{02FF}]"
+# Code points that NFC can change or join with the one before: marks (but for variation
+# selectors), Hangul letters, and the blocks that hold decomposing characters.
+NFC_CANDIDATE_PATTERN = (
+    r"[\p{M}\x{0374}\x{037E}\x{0387}\x{0900}-\x{0FFF}\x{1100}-\x{11FF}\x{1F00}-\x{1FFF}"
+    r"\x{2000}\x{2001}\x{2126}\x{212A}\x{212B}\x{2329}\x{232A}\x{2ADC}\x{F900}-\x{FAFF}"
+    r"\x{FB1D}-\x{FB4E}\x{1D15E}-\x{1D1C0}\x{2F800}-\x{2FA1F}&&[^\x{FE00}-\x{FE0F}]]")
 
 # The five sentiment classes, numbered 0 to 4.
 SENTIMENT_LABELS = ["STRONG_NEGATIVE", "WEAK_NEGATIVE", "NEUTRAL", "WEAK_POSITIVE",
@@ -41,14 +44,12 @@ def _nfc(texts: pd.Series) -> pd.Series:
 def with_nfc(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target`` = NFC form of ``source``.
 
-    Rows whose text cannot change keep it as is, on the JVM; the rest go through
-    Python. The two branches share the input's exchange, so the input is computed once.
+    Only texts that can change cross to Python; the others cross as NULL and keep
+    their value, so the input is read once and stays in one branch.
     """
     src = F.col(source)
-    candidate = src.rlike(NFC_CANDIDATE_PATTERN)
-    plain = df.filter(src.isNull() | ~candidate).withColumn(target, src)
-    marked = df.filter(candidate).withColumn(target, _nfc(src))
-    return plain.unionByName(marked)
+    changed = _nfc(F.when(src.rlike(NFC_CANDIDATE_PATTERN), src))
+    return df.withColumn(target, F.coalesce(changed, src))
 
 
 def sentiment_label(rating: Column) -> Column:

@@ -150,26 +150,12 @@ def kmeans_cost(assigned: DataFrame, centroids: DataFrame) -> DataFrame:
 def _initial_centers(arrays: DataFrame, k: int, seed: int, num_features: int) -> np.ndarray:
     """k distinct non-empty vectors, taken in order of a seeded hash of the post id.
 
-    Only the posts with the smallest hashes are fetched (a per-task top-n before a
-    single merge), widening the fetch until k distinct vectors are found, so the
-    seeding never shuffles or gathers the whole input.
+    Equal vectors are one candidate, known by their smallest hash, so exactly k rows
+    come back to the driver, or fewer if the posts hold fewer distinct vectors.
     """
-    ranked = (arrays.filter(F.size("idx") > 0)
-              .withColumn("_h", F.xxhash64("post_id", F.lit(seed))))
-    fetch = 4 * k
-    while True:
-        rows = ranked.orderBy("_h", "post_id").limit(fetch).collect()
-        picked, seen = [], set()
-        for r in rows:
-            key = (tuple(r["idx"]), tuple(r["val"]))
-            if key not in seen:
-                seen.add(key)
-                picked.append(r)
-            if len(picked) == k:
-                break
-        if len(picked) == k or len(rows) < fetch:
-            break
-        fetch *= 4
+    ranked = arrays.filter(F.size("idx") > 0).groupBy("idx", "val").agg(
+        F.min(F.struct(F.xxhash64("post_id", F.lit(seed)), "post_id")).alias("_h"))
+    picked = ranked.orderBy("_h").limit(k).collect()
     centers = np.zeros((k, num_features))
     for cluster, r in enumerate(picked):
         centers[cluster, np.array(r["idx"], dtype=np.int64)] = np.array(r["val"], dtype=np.float64)
@@ -179,8 +165,7 @@ def _initial_centers(arrays: DataFrame, k: int, seed: int, num_features: int) ->
 def _lloyd_step(centers: np.ndarray):
     """Per-partition Lloyd step: nearest center of each vector, then per-cluster partial sums.
 
-    Returns a mapInPandas function; each partition yields k rows (cluster, n, sums,
-    sig), so only k * num_features numbers per partition leave the task.
+    Returns a mapInPandas function; each partition yields k rows (cluster, n, sums), so only k * num_features numbers per partition leave the task.
     """
     k, nf = centers.shape
     cc = (centers * centers).sum(axis=1)
@@ -188,7 +173,6 @@ def _lloyd_step(centers: np.ndarray):
     def step(batches):
         sums = np.zeros((k, nf))
         n = np.zeros(k, dtype=np.int64)
-        sig = np.int64(0)
         for pdf in batches:
             m = len(pdf)
             if m == 0:
@@ -206,18 +190,16 @@ def _lloyd_step(centers: np.ndarray):
             best = dist.argmin(axis=1)
             n += np.bincount(best, minlength=k)
             np.add.at(sums, (best[rows], cols), vals)
-            ids = pdf["post_id"].to_numpy().astype(np.int64)
-            sig ^= np.bitwise_xor.reduce(ids * np.int64(1_000_003) + best.astype(np.int64))
         yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "n": n,
-                            "sums": list(sums), "sig": [int(sig)] + [0] * (k - 1)})
+                            "sums": list(sums)})
 
     return step
 
 
 def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool = False,
-               num_features: int = 1000, max_iter: int = 300,
+               num_features: int = 1000,
                id_col: str = "post_id", text_col: str = "text") -> DataFrame:
-    """Lloyd's k-means on sparse bigram vectors until no assignment changes.
+    """Lloyd's k-means on sparse bigram vectors until no center moves.
 
     Vectors are cached once as one row per post (bucket and value arrays). Each
     iteration is a single pass: every task finds the nearest center of its vectors
@@ -235,30 +217,25 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
               .select("post_id", F.col("e.bucket").alias("idx"), F.col("e.x").alias("val"))
               .cache())
     centers = _initial_centers(arrays, k, seed, num_features)
-    previous = None
-    schema = "cluster int, n long, sums array<double>, sig long"
-    for _ in range(max_iter):
+    schema = "cluster int, n long, sums array<double>"
+    while True:
         partial = arrays.mapInPandas(_lloyd_step(centers), schema)
-        totals = (partial.select("cluster", "n", "sig", F.posexplode("sums").alias("bucket", "s"))
+        totals = (partial.select("cluster", "n", F.posexplode("sums").alias("bucket", "s"))
                   .groupBy("cluster", "bucket")
-                  .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.bit_xor("sig").alias("sig"))
+                  .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
                   .collect())
         sums = np.zeros_like(centers)
         sizes = np.zeros(len(centers), dtype=np.int64)
-        sig = 0
         for r in totals:
             sums[r["cluster"], r["bucket"]] = r["s"]
             sizes[r["cluster"]] = r["n"]
-            if r["bucket"] == 0:
-                sig ^= int(r["sig"])
         filled = sizes > 0
         new_centers = centers.copy()
         new_centers[filled] = sums[filled] / sizes[filled][:, None]
-        state = (sig, tuple(sizes))
+        moved = np.abs(new_centers - centers).max(initial=0.0) > 1e-9
         centers = new_centers
-        if state == previous:
+        if not moved:
             break
-        previous = state
     model = spark.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(len(centers))],
                                   "cluster int, center array<double>")
     final = nearest_wide(vectors, model)

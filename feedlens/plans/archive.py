@@ -40,6 +40,15 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(posts_table(spark, data_dir))
 
 
+def latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``latest_posts`` with author, time and text only, so only those columns are read.
+
+    These are the first columns that versions are compared by, so the same ones win.
+    """
+    return latest_versions(posts_table(spark, data_dir).select(
+        "post_id", "batch_id", "arrived_at", "created_at", "user_id", "text"))
+
+
 def with_payload(posts: DataFrame) -> DataFrame:
     """Add ``payload``: the whole row as one JSON object, NULL fields left out."""
     return posts.withColumn("payload", F.to_json(F.struct(*[F.col(c) for c in posts.columns]),

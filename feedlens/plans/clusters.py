@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import clusters as C
 from feedlens.operators.language import detect_language, normalize_label, profile_scan
 from feedlens.operators.text import char_ngrams, hashed_tf
-from feedlens.plans.archive import LATEST_POSTS_SQL, latest_posts
+from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts
 from feedlens.plans.language import LANGUAGE_DETECT_SQL
 from feedlens.session import new_work_dir
 from feedlens.sources.models import load_centroids, save_centroids
@@ -22,12 +22,12 @@ def _centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    versions = latest_posts(spark, data_dir).select("post_id", "created_at", "text")
+    versions = latest_texts(spark, data_dir).select("post_id", "created_at", "text")
     return versions, C.cluster_assign(versions, _centroids(spark, data_dir), NUM_FEATURES)
 
 
 def char_ngrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return char_ngrams(latest_posts(spark, data_dir))
+    return char_ngrams(latest_texts(spark, data_dir))
 
 
 # Positions 0..L-2 of each text (position 0 alone for one-character text).
@@ -44,7 +44,7 @@ FROM ({_POSITIONS_SQL})
 
 
 def hashed_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashed_tf(latest_posts(spark, data_dir), NUM_FEATURES)
+    return hashed_tf(latest_texts(spark, data_dir), NUM_FEATURES)
 
 
 HASHED_TF_SQL = f"""
@@ -228,7 +228,7 @@ FROM cluster_centers
 def kmeans_fit_job(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42,
                    normalize: bool = False) -> DataFrame:
     """Train k centers on the archived posts and save them as a model table."""
-    versions = latest_posts(spark, data_dir).select("post_id", "text")
+    versions = latest_texts(spark, data_dir).select("post_id", "text")
     model = C.kmeans_fit(versions, k=k, seed=seed, normalize=normalize,
                          num_features=NUM_FEATURES)
     path = f"{new_work_dir(spark, 'kmeans_fit')}/model"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import language as L
-from feedlens.plans.archive import LATEST_POSTS_SQL, latest_posts
+from feedlens.plans.archive import LATEST_POSTS_SQL, latest_posts, latest_texts
 from feedlens.session import new_work_dir
 from feedlens.sources.models import (load_profiles, read_profile_files, save_profiles,
                                      write_profile_files)
@@ -163,7 +163,7 @@ def post_language_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'post_language_fitted')}/profiles"
     save_profiles(L.profile_fit(labelled(spark, data_dir)), path, lower_cased=True)
     profiles = load_profiles(spark, path)
-    return L.detect_language(latest_posts(spark, data_dir), profiles, lower=True)
+    return L.detect_language(latest_texts(spark, data_dir), profiles, lower=True)
 
 
 def approx_distinct_authors_by_language(versions: DataFrame, detected: DataFrame,

@@ -9,7 +9,7 @@ from feedlens.operators import keywords as K
 from feedlens.operators import sentiment as S
 from feedlens.operators.language import detect_language, language_filter
 from feedlens.operators.text import sentence_split, tokenize
-from feedlens.plans.archive import LATEST_POSTS_SQL, latest_posts
+from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts
 from feedlens.plans.language import LANGUAGE_DETECT_SQL, LANGUAGE_FILTER_SQL, imported_profiles
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
@@ -25,7 +25,7 @@ def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def english_posts(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     """Latest post versions detected as ``lang`` with the imported profiles."""
-    versions = latest_posts(spark, data_dir)
+    versions = latest_texts(spark, data_dir)
     detected = detect_language(versions, imported_profiles(spark, data_dir))
     return language_filter(versions, detected, lang)
 
@@ -37,7 +37,7 @@ def rate_posts(posts: DataFrame, lex: DataFrame) -> DataFrame:
 
 
 def sentence_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentence_split(latest_posts(spark, data_dir))
+    return sentence_split(latest_texts(spark, data_dir))
 
 
 _SENTENCE = "[^.!? \\t\\r\\n](?:[^.!?]*[^.!? \\t\\r\\n])?(?:[ \\t\\r\\n]*[.!?]+)?"
@@ -49,7 +49,7 @@ FROM (SELECT post_id, regexp_extract_all(text, '{_SENTENCE}') AS s FROM ({LATEST
 
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(sentence_split(latest_posts(spark, data_dir)))
+    return tokenize(sentence_split(latest_texts(spark, data_dir)))
 
 
 TOKENIZE_SQL = f"""
@@ -95,12 +95,12 @@ SELECT post_id, sentiment, {_LABEL_SQL.format('sentiment')} AS label FROM c
 
 
 def sentence_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sentence_sentiment(sentence_split(latest_posts(spark, data_dir)),
+    return S.sentence_sentiment(sentence_split(latest_texts(spark, data_dir)),
                                 lexicon(spark, data_dir))
 
 
 def weighted_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rate_posts(latest_posts(spark, data_dir), lexicon(spark, data_dir))
+    return rate_posts(latest_texts(spark, data_dir), lexicon(spark, data_dir))
 
 
 WEIGHTED_SENTIMENT_SQL = _WEIGHTED_SQL
@@ -136,7 +136,7 @@ def keyword_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = phrases(spark, data_dir)
     root = new_work_dir(spark, "keyword_track")
     K.phrase_findings(K.phrase_load(tracked)).write.mode("overwrite").parquet(f"{root}/findings")
-    return K.keyword_track(latest_posts(spark, data_dir).select("post_id", "text"), tracked)
+    return K.keyword_track(latest_texts(spark, data_dir).select("post_id", "text"), tracked)
 
 
 _PHRASE_TOKENS_SQL = """
@@ -169,7 +169,7 @@ def keyword_counts(versions: DataFrame, phrase_table: DataFrame) -> DataFrame:
 
 
 def keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyword_counts(latest_posts(spark, data_dir), phrases(spark, data_dir))
+    return keyword_counts(latest_texts(spark, data_dir), phrases(spark, data_dir))
 
 
 KEYWORD_COUNTS_SQL = f"""
@@ -248,7 +248,7 @@ def top_tokens_by_language(spark: SparkSession, data_dir: str, k: int = 20) -> D
     ``row_number() <= k`` keeps only each language's top rows inside every task
     before the final shuffle.
     """
-    versions = latest_posts(spark, data_dir)
+    versions = latest_texts(spark, data_dir)
     detected = detect_language(versions, imported_profiles(spark, data_dir))
     toks = tokenize(sentence_split(versions.select("post_id", "text")))
     counts = (toks.join(detected.filter(F.col("lang").isNotNull()), "post_id")
@@ -302,7 +302,7 @@ FROM per LEFT JOIN accounts a USING (user_id)
 def sentence_length_quantiles(spark: SparkSession, data_dir: str,
                               qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of sentence length (code points), accuracy 1e-4."""
-    sents = sentence_split(latest_posts(spark, data_dir))
+    sents = sentence_split(latest_texts(spark, data_dir))
     est = sents.agg(F.percentile_approx(F.length("sentence"), list(qs), 10000).alias("_q"))
     return est.select(F.posexplode("_q").alias("_i", "length_est")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
@@ -352,7 +352,7 @@ def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 20,
     sketches merge in the final aggregation, so memory stays bounded however many
     distinct tokens the archive holds.
     """
-    toks = tokenize(sentence_split(latest_posts(spark, data_dir).select("post_id", "text")))
+    toks = tokenize(sentence_split(latest_texts(spark, data_dir).select("post_id", "text")))
     top = toks.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(max_items_tracked)})").alias("t"))
     return top.select(F.explode("t").alias("e")).select(
         F.col("e.item").alias("token"), F.col("e.count").cast("long").alias("count_est"))

@@ -9,19 +9,19 @@ what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.language import profile_scan
 from feedlens.operators.merge import archive_from_versions
 from feedlens.operators.sentiment import lexicon_load
-from feedlens.plans.archive import latest_posts, with_payload
+from feedlens.plans.archive import latest_texts, with_payload
 from feedlens.plans.clusters import NEAREST_SQL
 from feedlens.plans.language import DISTINCT_TEXTS_SQL, LANGUAGE_DETECT_SQL, per_text
 from feedlens.plans.sentiment import MATCHES_SQL, PHRASE_LOAD_SQL, WEIGHTED_SENTIMENT_SQL
 from feedlens.schemas import POST_SCHEMA, RAW_FEED_SCHEMA
 from feedlens.session import new_work_dir
-from feedlens.sources.tables import post_source, read_table
+from feedlens.sources.tables import post_source, read_table, table_path
 from feedlens.streaming import aggregates as A
 from feedlens.streaming import dedup as D
 from feedlens.streaming import feed_archive as FA
@@ -94,9 +94,13 @@ GROUP BY 1, 2
 
 
 def landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed posts as a stream, files read once each."""
-    return post_source(spark, data_dir, streaming=True, path_glob="posts.parquet",
-                       max_files_per_trigger=1)
+    """The landed posts as a stream, files read once each.
+
+    ``posts.parquet`` may be one file or a folder of part files. All files that have landed
+    by a trigger form one micro-batch, so the rules that go by batch_id hold however the
+    rows are dealt over files.
+    """
+    return post_source(spark, table_path(data_dir, "posts") + "*", streaming=True)
 
 
 def post_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +117,20 @@ def batch_preview_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def file_export(posts: DataFrame, path: str, partitions: int = 1) -> None:
     """Write each landing batch's JSON payloads into exactly ``partitions`` files of its folder.
 
-    Rows are hash-spread over (batch_id, slot) with slot < partitions, so every
-    folder is written by at most ``partitions`` tasks while all tasks write folders
-    in parallel; dynamic overwrite replaces the folders of the batches written and
-    leaves the others alone.
+    The rows of a batch take turns over ``partitions`` slots, and the slots of a batch go
+    to different tasks, each of which writes one file; a batch of fewer rows gets a file a
+    row. All tasks write folders in parallel, and dynamic overwrite replaces the folders of
+    the batches written and leaves the others alone.
     """
     payloads = with_payload(posts).select("batch_id", F.col("payload").alias("value"))
-    slot = F.pmod(F.xxhash64("value"), F.lit(partitions)) if partitions > 1 else F.lit(0)
+    turns = Window.partitionBy("batch_id").orderBy("value")
+    slot = F.row_number().over(turns) % partitions if partitions > 1 else F.lit(0)
     # An explicit task count: the payloads are small next to the folders they fill,
     # and a size-based coalesce would leave one task creating every folder.
-    writers = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = max(int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions)
     (payloads.withColumn("_slot", slot)
-     .repartition(writers, "batch_id", "_slot").drop("_slot")
+     .repartitionById(writers, F.pmod(F.xxhash64("batch_id") + F.col("_slot"), F.lit(writers)).cast("int"))
+     .drop("_slot")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").text(path))
 
@@ -228,8 +234,7 @@ def stream_dedup_job(spark: SparkSession, data_dir: str, horizon_seconds: int =
 def feed_stream_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the archive from the posts, then decode and merge the landed raw feed."""
     root = new_work_dir(spark, "feed_stream_archive")
-    FA.seed_archive(archive_from_versions(latest_posts(spark, data_dir)), root)
-    lines = (spark.readStream.schema(RAW_FEED_SCHEMA).option("pathGlobFilter", "raw_feed.parquet")
-             .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    FA.seed_archive(archive_from_versions(latest_texts(spark, data_dir)), root)
+    lines = spark.readStream.schema(RAW_FEED_SCHEMA).parquet(table_path(data_dir, "raw_feed") + "*")
     merged = FA.feed_stream_archive(spark, lines, root)
     return merged.select("post_id", "created_at", "user_id", "text", "updated_at", "origin")

@@ -48,6 +48,6 @@ def write_profile_files(profile_rows: DataFrame, path: str, lower_cased: bool =
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
     """Read profile files back as (name, n_words, freq, lower_cased)."""
-    schema = (StructType(PROFILE_FILE_SCHEMA.fields)
+    schema = (StructType(list(PROFILE_FILE_SCHEMA.fields))
               .add("lower_cased", "boolean").add("language", "string"))
     return spark.read.schema(schema).json(path).select("name", "n_words", "freq", "lower_cased")

@@ -25,7 +25,7 @@ OUT_SCHEMA = "post_id BIGINT, arrived_at TIMESTAMP, batch_id BIGINT, text STRING
 
 
 def emitted_arrivals(rows: DataFrame, horizon_seconds: int,
-                     state: DataFrame | None = None, max_links: int = 10_000) -> DataFrame:
+                     state: DataFrame | None = None) -> DataFrame:
     """(post_id, arrived_at) of the arrivals to emit; ``state`` holds earlier emissions."""
     arrivals = rows.select("post_id", "arrived_at").distinct().persist()
     gap = F.expr(f"INTERVAL {horizon_seconds} SECONDS")
@@ -35,7 +35,7 @@ def emitted_arrivals(rows: DataFrame, horizon_seconds: int,
         last = None
     links = []
     frontier = None
-    for _ in range(max_links):
+    while True:
         if frontier is None:
             cand = arrivals
             if last is not None:
