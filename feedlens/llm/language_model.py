@@ -25,7 +25,7 @@ from feedlens.llm.restaurants import STRENGTH, RestaurantModel
 from feedlens.llm.words import Words, ranges
 from feedlens.session import new_work_dir
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
 
 # Folded bytes share a symbol: the share of one of them, as log10.
 _SHARE = np.zeros(256)

@@ -32,7 +32,7 @@ from feedlens.session import new_work_dir
 
 WINDOW = 13
 ANCHOR_WORDS = 6
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
 SHARD_CONTEXTS = 40_000
 HOT_DOCUMENTS = 5_000  # an anchor of more documents is dealt window by window
 PLACES = WINDOW - ANCHOR_WORDS + 1

@@ -26,8 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from feedlens.llm.words import polynomial_hashes, ranges, slices, text_column
 
 SPACE = "▁"
-TEXT_BLOCK = 8 << 20
-UNIT_BLOCK = 1 << 19  # characters of distinct units that one suffix array covers
+TEXT_BLOCK = 4 << 20
+UNIT_BLOCK = 1 << 17  # characters of distinct units that one suffix array covers
 LONG_UNIT = 512       # longer units are merged one by one
 NONE = np.iinfo(np.int32).max
 

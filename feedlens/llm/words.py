@@ -1,7 +1,7 @@
 """Words of Arrow text columns as numpy arrays.
 
 A word is a maximal run of bytes other than space and the control bytes 0x09-0x0D.
-Texts are taken in blocks of a few megabytes, so the memory of a task follows the block
+Texts are taken in blocks of half a megabyte, so the memory of a task follows the block
 size and the longest single text, never the number of rows. All arrays of a block are
 built by vectorized steps over its bytes; nothing loops over words in Python.
 """
@@ -13,8 +13,9 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 SPACES = np.array([9, 10, 11, 12, 13, 32], np.uint8)
 
 IS_WORD = np.ones(256, bool)
@@ -27,7 +28,7 @@ _BYTE_VALUE = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.
 _BYTE_VALUE[SPACES] = 0
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     inverse = pow(_BASE, -1, 2**64)
@@ -77,7 +78,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_column(batch, column)
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
+        offsets = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)])
         row = 0
         while row < batch.num_rows:
             stop = int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1
