@@ -3,16 +3,19 @@
 A window is ``WINDOW`` consecutive words. A word goes if a window over it also stands in a
 document with a smaller id, judged on the texts as they came.
 
-1. Documents are dealt into chunks of bounded size. Every window has an anchor: the run of
-   six words in it with the smallest hash. Equal windows have equal anchors, so only
-   anchors that two documents hold need a closer look. Chunks send their anchors to shards
+1. Every window has an anchor: the run of six words in it with the smallest hash. Texts are
+   cut into pieces of some dozens of windows where the anchor changes to one with certain
+   bits, so equal passages are cut at equal places, wherever they stand. Equal pieces become
+   one, with the smallest id of their documents; in all others every window is repeated.
+2. Distinct pieces are dealt into chunks of bounded size. Equal windows have equal anchors, so
+   only anchors that two pieces hold need a closer look. Chunks send their anchors to shards
    by hash, packed and counted, and get those back that others hold too.
-2. The windows around shared anchors are cut out as short contexts and dealt to shards by
-   anchor; equal contexts become one, with the smallest id of their documents. Anchors of
-   very many documents are dealt window by window instead, so no shard grows with them.
-3. Each shard builds a compressed FM-index of its contexts and streams their windows
+3. The windows around shared anchors are cut out as short contexts and dealt to shards by
+   anchor; equal contexts become one. Anchors of very many pieces are dealt window by window
+   instead, so no shard grows with them.
+4. Each shard builds a compressed FM-index of its contexts and streams their windows
    through it: backward search gives all places of a window, and so its first document.
-4. Windows with an earlier document go back to their texts, which lose the words they cover.
+5. Windows with an earlier document go back to their texts, which lose the words they cover.
 
 Null texts have no words. Documents without an id neither lose words nor count as earlier.
 Rows that repeat an id are documents of their own with equal rank: neither is earlier.
@@ -27,14 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm.fm_index import FMIndex
-from feedlens.llm.words import Words, ranges, run_hashes
+from feedlens.llm.words import Words, ranges, run_hashes, slices, word_blocks
 from feedlens.session import new_work_dir
 
 WINDOW = 13
 ANCHOR_WORDS = 6
 CHUNK_BYTES = 4 << 20
 SHARD_CONTEXTS = 40_000
-HOT_DOCUMENTS = 5_000  # an anchor of more documents is dealt window by window
+HOT_PIECES = 5_000  # an anchor of more pieces is dealt window by window
+PIECE_ANCHORS, MOST_ANCHORS = 8, 128  # anchors in a piece: on average, and at most
 PLACES = WINDOW - ANCHOR_WORDS + 1
 
 
@@ -63,20 +67,51 @@ def _split(anchors: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return (anchors >> np.uint64(32)) % np.uint64(shards), anchors.astype(np.uint32)
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """(id, text_key, start, windows, words, piece, check): the pieces of each text; the last two tell them apart."""
+
+    def cut(batches):
+        for w in word_blocks(batches):
+            start, count, anchors = _anchors(w)
+            rows, run = w.row[start], np.arange(len(start))
+            new = anchors % np.uint64(PIECE_ANCHORS) == 0
+            new[:1] = True
+            new[1:] |= rows[1:] != rows[:-1]
+            since = run - np.maximum.accumulate(np.where(new, run, 0))
+            first = np.flatnonzero(since % MOST_ANCHORS == 0)
+            start, count, rows = start[first], np.add.reduceat(count, first), rows[first]
+            yield pa.RecordBatch.from_arrays(
+                [w.rows.column(0).take(pa.array(rows)), w.rows.column(2).take(pa.array(rows)),
+                 pa.array(start - w.first[rows]), pa.array(count), _spaced(w, start, count)],
+                ["id", "text_key", "start", "windows", "words"])
+
+    found = texts.where("id is not null").mapInArrow(
+        cut, "id long, text_key long, start long, windows long, words string")
+    return found.withColumns({"piece": F.xxhash64("words"), "check": F.hash("words")})
+
+
+def _spaced(w: Words, start: np.ndarray, count: np.ndarray) -> pa.Array:
+    """The words of ``count`` windows from each start, joined by one space."""
+    raw = w.data.tobytes()
+    begins, ends = w.start[start].tolist(), w.end[start + count + WINDOW - 2].tolist()
+    return pa.array([b" ".join(raw[a:b].split()) for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
+
+
 def _words(table: pa.Table) -> Words:
-    rows = table.select(["id", "text"]).combine_chunks().to_batches()[0]
-    return Words(rows, "text")
+    return Words(table.select(["words"]).combine_chunks().to_batches()[0], "words")
 
 
 def _shared_anchors(dealt: DataFrame, shards: int, hot: int) -> DataFrame:
-    """(chunk, shard, anchors, hot): the anchors of each chunk that two documents hold, packed."""
+    """(chunk, shard, anchors, hot): the anchors of each chunk that two pieces hold, packed."""
 
     def collect(table: pa.Table) -> pa.Table:
         w = _words(table)
         start, _, anchors = _anchors(w)
-        known = np.asarray(w.rows.column(0).is_valid())[w.row[start]]
-        both = np.unique(np.stack([anchors[known], w.row[start][known].astype(np.uint64)], 1), axis=0)[:, 0]
-        anchors, counts = np.unique(both, return_counts=True)
+        order = np.lexsort((w.row[start], anchors))
+        anchors, rows = anchors[order], w.row[start][order]
+        again = np.zeros(len(anchors), bool)
+        again[1:] = (anchors[1:] == anchors[:-1]) & (rows[1:] == rows[:-1])
+        anchors, counts = np.unique(anchors[~again], return_counts=True)
         shard, low = _split(anchors, shards)
         order = np.argsort(shard, kind="stable")
         shard, low, counts = shard[order], low[order], np.minimum(counts[order], 65535).astype(np.uint16)
@@ -103,8 +138,8 @@ def _shared_anchors(dealt: DataFrame, shards: int, hot: int) -> DataFrame:
     return sent.groupBy("shard").applyInArrow(compare, "chunk long, shard long, anchors binary, hot binary")
 
 
-def _contexts(dealt: DataFrame, shared: DataFrame, shards: int, id_type: str) -> DataFrame:
-    """One row a document: word count, and its contexts with the text, or else the digest of its words."""
+def _contexts(dealt: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
+    """(piece, check, id, start, deal, words): the contexts of shared anchors in each piece."""
 
     def cut(texts: pa.Table, anchors: pa.Table) -> pa.Table:
         if not texts.num_rows:
@@ -121,7 +156,7 @@ def _contexts(dealt: DataFrame, shared: DataFrame, shards: int, id_type: str) ->
         shard, low = _split(own, shards)
         wanted = (shard << np.uint64(32)) | low
         at = np.searchsorted(keys[:-1], wanted)
-        found = (keys[at] == wanted) & np.asarray(w.rows.column(0).is_valid())[w.row[start]]
+        found = keys[at] == wanted
         start, count, own, hot = start[found], count[found], own[found], is_hot[at[found]] == 1
         # Hot anchors: one context a window, dealt by all of its words.
         times = np.where(hot, count, 1)
@@ -130,31 +165,15 @@ def _contexts(dealt: DataFrame, shared: DataFrame, shards: int, id_type: str) ->
         hot = np.repeat(hot, times)
         if hot.any():
             deal[hot] = run_hashes(w.hashes, WINDOW)[start[hot]]
-        raw, rows = w.data.tobytes(), w.row[start]
-        begins, ends = w.start[start].tolist(), w.end[start + count + WINDOW - 2].tolist()
-        texts_of = pa.array([b" ".join(raw[a:b].split()) for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
-        contexts = pa.StructArray.from_arrays(
-            [pa.array(start - w.first[rows]), pa.array(deal.view(np.int64)), texts_of], ["start", "deal", "words"])
-        per_row = np.bincount(rows, minlength=len(w.counts))
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_row)]), pa.int32()), contexts)
-        offsets = w.offsets.tolist()
-        whole = [None if n else hashlib.sha256(b" ".join(raw[a:b].split())).hexdigest()
-                 for n, a, b in zip(per_row.tolist(), offsets, offsets[1:])]
-        chunk = texts.column("chunk")[0].as_py()
-        return pa.table([
-            pa.array((chunk << 32) + np.arange(len(w.counts))), w.rows.column(0), pa.array(w.counts),
-            pa.array(whole, pa.string()), pa.array(per_row == 0).cast(pa.bool_()), w.rows.column(1), lists],
-            ["row", "id", "n_words", "digest", "untouched", "text", "contexts"])
-
-    kind = (f"row long, id {id_type}, n_words long, digest string, untouched boolean, text string, "
-            "contexts array<struct<start: long, deal: long, words: string>>")
-    schema = pa.schema([("row", pa.int64()), ("id", pa.int64() if id_type == "bigint" else pa.string()),
-                        ("n_words", pa.int64()), ("digest", pa.string()), ("untouched", pa.bool_()),
-                        ("text", pa.string()),
-                        ("contexts", pa.list_(pa.struct([("start", pa.int64()), ("deal", pa.int64()),
-                                                         ("words", pa.string())])))])
-    cut_out = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(cut, kind)
-    return cut_out.withColumn("text", F.when(~F.col("untouched"), F.col("text"))).drop("untouched")
+        rows = w.row[start]
+        owners = texts.select(["piece", "check", "id"]).take(pa.array(rows))
+        return pa.table([*owners.columns, pa.array(start - w.first[rows]), pa.array(deal.view(np.int64)),
+                         _spaced(w, start, count)], schema=schema)
+
+    schema = pa.schema([("piece", pa.int64()), ("check", pa.int32()), ("id", pa.int64()), ("start", pa.int64()),
+                        ("deal", pa.int64()), ("words", pa.string())])
+    return dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
+        cut, "piece long, check int, id long, start long, deal long, words string")
 
 
 def _first_documents(table: pa.Table) -> pa.Table:
@@ -182,58 +201,69 @@ def _first_documents(table: pa.Table) -> pa.Table:
                     ["words_key", "words_check", "first"])
 
 
-def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                              hot: int = HOT_DOCUMENTS) -> DataFrame:
-    """(id, n_words, n_removed, kept_sha256, kept) of each document.
-
-    ``kept``: the words that stay, joined by one space; null where nothing was removed.
-    ``key`` must be a whole number: its order decides which document is earlier."""
-    spark = docs.sparkSession
-    root = new_work_dir(spark, "passages")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _repeated_windows(pieces: DataFrame, root: str, hot: int) -> DataFrame:
+    """(piece, check, again): windows of distinct pieces that a document before the piece's first one holds."""
+    spark = pieces.sparkSession
+    size = pieces.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
-    chunk = F.pmod(F.xxhash64("id", F.length("text")), F.lit(chunks))
-    dealt = texts.withColumn("chunk", chunk).repartition("chunk")
-    _contexts(dealt, _shared_anchors(dealt, chunks, hot), chunks, "bigint").write.parquet(f"{root}/documents")
-    found = spark.read.parquet(f"{root}/documents")
-
-    places = found.select("row", "id", F.explode("contexts").alias("c")).select(
-        "row", "id", "c.*", F.xxhash64("c.words").alias("words_key"), F.hash("c.words").alias("words_check"))
-    total = found.agg(F.sum(F.size("contexts"))).first()[0] or 0
-    shard = F.pmod("deal", F.lit(1 + total // SHARD_CONTEXTS))
+    dealt = pieces.withColumn("chunk", F.pmod("piece", F.lit(chunks))).repartition("chunk")
+    _contexts(dealt, _shared_anchors(dealt, chunks, hot), chunks).write.parquet(f"{root}/contexts")
+    places = spark.read.parquet(f"{root}/contexts").withColumns(
+        {"words_key": F.xxhash64("words"), "words_check": F.hash("words")})
+    shard = F.pmod("deal", F.lit(1 + places.count() // SHARD_CONTEXTS))
     distinct = places.groupBy(shard.alias("shard"), "words_key", "words_check").agg(
         F.min("id").alias("id"), F.first("words").alias("words"))
     first = distinct.groupBy("shard").applyInArrow(
         _first_documents, "words_key long, words_check int, first array<bigint>")
-    repeated = (places.select("row", "id", "start", "words_key", "words_check").join(first, ["words_key", "words_check"])
-                .select("row", "start", F.transform("first", lambda d: d < F.col("id")).alias("earlier"))
-                .where(F.exists("earlier", lambda e: e))
-                .groupBy("row").agg(F.collect_list(F.struct("start", "earlier")).alias("windows")))
-    touched = found.where("text is not null").select("row", "id", "n_words", "text").join(repeated, "row", "left")
-
-    def shorten(batches):
-        for rows in batches:
-            out = []
-            for value, windows in zip(rows.column(3).to_pylist(), rows.column(4).to_pylist()):
-                words = value.encode().split()
-                covered = np.zeros(len(words) + 1, np.int64)
-                for w in windows or []:
-                    start = w["start"] + np.flatnonzero(w["earlier"])
-                    np.add.at(covered, start, 1)
-                    np.add.at(covered, start + WINDOW, -1)
-                gone = np.cumsum(covered[:-1]) > 0
-                kept = b" ".join([x for x, g in zip(words, gone.tolist()) if not g])
-                out.append((int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
-            removed, digest, kept = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(1), rows.column(2), pa.array(removed, pa.int64()), pa.array(digest, pa.string()),
-                 pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
+    return (places.drop("words", "deal").join(first, ["words_key", "words_check"])
+            .select("piece", "check", "start", F.transform("first", lambda d: d < F.col("id")).alias("earlier"))
+            .where(F.exists("earlier", lambda e: e))
+            .groupBy("piece", "check").agg(F.collect_list(F.struct("start", "earlier")).alias("again")))
+
+
+def _shorten(batches):
+    """Texts without the words that repeated windows cover."""
+    for rows in slices(batches, "text"):
+        out = []
+        for value, parts in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist()):
+            words = (value or "").encode().split()
+            covered = np.zeros(len(words) + 1, np.int64)
+            for part in parts or []:
+                start = [np.arange(part["windows"])] if part["again"] is None else [
+                    w["start"] + np.flatnonzero(w["earlier"]) for w in part["again"]]
+                start = part["start"] + np.concatenate(start)
+                np.add.at(covered, start, 1)
+                np.add.at(covered, start + WINDOW, -1)
+            gone = np.cumsum(covered[:-1]) > 0
+            kept = b" ".join([x for x, g in zip(words, gone.tolist()) if not g] if parts else words)
+            removed = int(gone.sum())
+            out.append((len(words), removed, hashlib.sha256(kept).hexdigest(), kept.decode() if removed else None))
+        n_words, removed, digest, kept = zip(*out)
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()),
+             pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
+
 
-    shape = "id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    whole = found.where("text is null").select("id", "n_words", F.lit(0).cast("long").alias("n_removed"),
-                                               F.col("digest").alias("kept_sha256"), F.lit(None).cast("string").alias("kept"))
-    return whole.union(touched.mapInArrow(shorten, shape))
+def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                              hot: int = HOT_PIECES) -> DataFrame:
+    """(id, n_words, n_removed, kept_sha256, kept) of each document.
+
+    ``kept``: the words that stay, joined by one space; null where nothing was removed.
+    ``key`` must be a whole number: its order decides which document is earlier."""
+    root = new_work_dir(docs.sparkSession, "passages")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    held = _pieces(texts)
+    held.groupBy("piece", "check").agg(F.min("id").alias("id"), F.first("words").alias("words")).write.parquet(
+        f"{root}/pieces")
+    pieces = docs.sparkSession.read.parquet(f"{root}/pieces")
+    known = pieces.select("piece", "check", F.col("id").alias("first_id")).join(
+        _repeated_windows(pieces, root, hot), ["piece", "check"], "left")
+    later = F.col("id") > F.col("first_id")
+    repeated = (held.drop("words").join(known, ["piece", "check"]).where(later | F.col("again").isNotNull())
+                .groupBy("id", "text_key")
+                .agg(F.collect_set(F.struct("start", "windows", F.when(~later, F.col("again")).alias("again"))).alias("parts")))
+    return texts.join(repeated, ["id", "text_key"], "left").select("id", "text", "parts").mapInArrow(
+        _shorten, "id long, n_words long, n_removed long, kept_sha256 string, kept string")
 
 
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
