@@ -118,3 +118,21 @@ def padded_word_grams(word: Column, max_n: int = 3) -> Column:
             grams = F.zip_with(grams, nxt, lambda a, b: F.concat(a, b))
         parts.append(F.when(n >= k, grams).otherwise(F.array().cast("array<string>")))
     return F.flatten(F.array(*parts))
+
+
+def letter_windows(text: Column) -> Column:
+    """Array of (a, b, c): each character of the letter runs with the two after it.
+
+    One space stands before, between and after the runs; past the end, b and c are NULL.
+    """
+    spaced = F.concat(F.lit(" "), F.array_join(letter_runs(text), " "), F.lit(" "))
+    chars = F.split(spaced, "")
+    size = F.size(chars)
+    return F.arrays_zip(chars.alias("a"), F.slice(chars, 2, size).alias("b"), F.slice(chars, 3, size).alias("c"))
+
+
+def window_grams(at: Column) -> Column:
+    """The 1 to 3 character grams that start at a letter window and stay in one padded run; else NULL."""
+    a, b, c = at["a"], at["b"], at["c"]
+    inside = b != " "
+    return F.array(F.when(a != " ", a), F.when(inside | (a != " "), F.concat(a, b)), F.when(inside, F.concat(a, b, c)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as T
-from feedlens.operators.common import bounded_broadcast
+from feedlens.operators.common import MAX_BROADCAST_ROWS
 
 SMOOTHING = 5e-5
 WEIGHT_SCALE = 1e6
@@ -82,50 +82,36 @@ def gram_weights(profiles: DataFrame) -> DataFrame:
             .select("gram", "lang", w.alias("w")))
 
 
-# Word-score tables up to this many rows are broadcast to the post side.
-MAX_BROADCAST_WORD_SCORES = 5_000_000
-
-
-def word_scores(words: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(word, lang, ws): the summed gram weights of each distinct word, per language."""
-    weights = bounded_broadcast(gram_weights(profiles))
-    return (words.select("word", F.explode(T.padded_word_grams(F.col("word"))).alias("gram"))
-            .join(weights, "gram")
-            .groupBy("word", "lang").agg(F.sum("w").alias("ws")))
-
-
 def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
-                    id_col: str = "post_id", text_col: str = "text",
-                    keep: list | None = None) -> DataFrame:
-    """(id, lang, score) for every input row id; NULL when no gram matches.
+                    id_col: str = "post_id", text_col: str = "text") -> DataFrame:
+    """(id, lang, score), one row per id of the input; NULL when no gram matches.
 
     ``lower`` lower-cases the text first, as profiles fitted here require; imported
-    profiles keep case. A post's score is the sum over its words of the word's
-    score, so grams are cut once per distinct word of the whole input rather than
-    once per occurrence: words are counted per post, the vocabulary is scored
-    against the broadcast gram weights, and the word scores are joined back --
-    broadcast when the table is within a checked bound (keeping the post-side
-    partitioning, so the per-post sums need no shuffle), a shuffle join beyond it.
-    The word scores are persisted for that size check and listed in ``keep`` (a new
-    list when none is given) so a long-running caller can release them.
+    profiles keep case. The weights are broadcast as one row per gram with a column per
+    language, so a post's grams are looked up and summed where the post is: input that is
+    partitioned by id needs no shuffle, and only the profiles are read while planning.
     """
-    keep = keep if keep is not None else []
+    weights = gram_weights(profiles)
+    sizes = weights.groupBy("lang").count().orderBy("lang").collect()  # one row a language
+    langs = [r["lang"] for r in sizes]
+    if not langs:
+        return posts.select(id_col, F.lit(None).cast("string").alias("lang"),
+                            F.lit(None).cast("long").alias("score")).distinct()
+    by_gram = weights.groupBy("gram").agg(
+        *[F.sum(F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.col("w"))).alias(f"w{i}")
+          for i, lang in enumerate(langs)])
+    if sum(r["count"] for r in sizes) <= MAX_BROADCAST_ROWS:
+        by_gram = F.broadcast(by_gram)
     text = F.lower(F.col(text_col)) if lower else F.col(text_col)
-    post_words = (posts.select(id_col, F.explode(T.letter_runs(text)).alias("word"))
-                  .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("wcnt")))
-    # The vocabulary is small next to the posts, so spreading it evenly over the
-    # shuffle partitions costs little and keeps the gram expansion parallel.
-    parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vocabulary = post_words.select("word").distinct().repartition(parts)
-    scored_words = word_scores(vocabulary, profiles)
-    scored_words = bounded_broadcast(scored_words, MAX_BROADCAST_WORD_SCORES, keep)
-    scores = (post_words.join(scored_words, "word")
-              .groupBy(id_col, "lang").agg(F.sum(F.col("wcnt") * F.col("ws")).alias("score")))
-    best = (scores.groupBy(id_col)
-            .agg(F.min(F.struct((-F.col("score")).alias("neg"), "lang")).alias("_b"))
-            .select(id_col, F.col("_b.lang").alias("lang"),
-                    (-F.col("_b.neg")).alias("score")))
-    return posts.select(id_col).join(best, id_col, "left")
+    grams = (posts.select(F.col(id_col), F.explode_outer(T.letter_windows(text)).alias("at"))
+             .select(id_col, F.explode(T.window_grams(F.col("at"))).alias("gram")))
+    scores = (grams.join(by_gram, "gram", "left").groupBy(id_col)
+              .agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(len(langs))]))
+    best = F.array_min(F.array(*[
+        F.when(F.col(f"w{i}").isNotNull(), F.struct((-F.col(f"w{i}")).alias("neg"), F.lit(lang).cast("string").alias("lang")))
+        for i, lang in enumerate(langs)]))
+    return scores.select(id_col, best.alias("_b")).select(
+        id_col, F.col("_b.lang").alias("lang"), (-F.col("_b.neg")).alias("score"))
 
 
 def language_filter(posts: DataFrame, detected: DataFrame, lang: str = "en",

@@ -36,11 +36,15 @@ def hashed_tf(posts: DataFrame, num_features: int = 1000, id_col: str = "post_id
 
 
 def sentence_split(posts: DataFrame, id_col: str = "post_id", text_col: str = "text",
-                   pattern: str = T.SENTENCE_PATTERN) -> DataFrame:
-    """(post_id, pos, sentence): the sentences of each post, end punctuation kept."""
+                   pattern: str = T.SENTENCE_PATTERN, keep_empty: bool = False) -> DataFrame:
+    """(post_id, pos, sentence): the sentences of each post, end punctuation kept.
+
+    With ``keep_empty``, a post without sentences gives one row of NULLs beside its id.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return posts.select(
         F.col(id_col).alias("post_id"),
-        F.posexplode(T.sentences(F.col(text_col), pattern)).alias("pos", "sentence"))
+        explode(T.sentences(F.col(text_col), pattern)).alias("pos", "sentence"))
 
 
 def tokenize(sentences: DataFrame) -> DataFrame:

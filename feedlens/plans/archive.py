@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.common import latest_versions
 from feedlens.operators.text import text_projection
+from feedlens.session import new_work_dir
+from feedlens.sources.store import append_absent
 from feedlens.sources.tables import read_table
 
 # ISO-8601 in UTC with microseconds, the timestamp form inside JSON payloads.
@@ -192,8 +194,10 @@ def keyed_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_versions(posts_table(spark, data_dir))
 
 
-def key_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_index(posts_table(spark, data_dir))
+def key_index_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add the ids of landed posts to the lasting key set under ``root`` (without one: a new set)."""
+    root = root or new_work_dir(spark, "key_index")
+    return append_absent(key_index(posts_table(spark, data_dir)), f"{root}/keys", "key")
 
 
 KEY_INDEX_SQL = "SELECT DISTINCT CAST(post_id AS VARCHAR) AS key FROM posts"
@@ -206,8 +210,10 @@ def batch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_COUNTS_SQL = "SELECT batch_id, count(*) AS n FROM posts GROUP BY batch_id"
 
 
-def running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_total(batch_counts(posts_table(spark, data_dir)))
+def running_total_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enter landed batches in the lasting ledger under ``root`` (without one: a new ledger) and total it."""
+    root = root or new_work_dir(spark, "running_total")
+    return running_total(append_absent(batch_counts(posts_table(spark, data_dir)), f"{root}/ledger", "batch_id"))
 
 
 RUNNING_TOTAL_SQL = """

@@ -118,7 +118,7 @@ def language_detect_eval(samples: DataFrame, test_fraction_mod: int = 5) -> Data
              .select("sample_id", "text", L.normalize_label(F.col("lang")).alias("label"))
              .filter(F.col("label").isNotNull()))
     is_test = F.pmod(F.col("sample_id"), F.lit(test_fraction_mod)) == 0
-    train = clean.filter(~is_test).select("text", F.col("label").alias("lang"))
+    train = clean.filter(~is_test).select("sample_id", "text", F.col("label").alias("lang"))
     test = clean.filter(is_test)
     profiles = L.profile_fit(train)
     detected = L.detect_language(test.select("sample_id", "text"), profiles, lower=True,

@@ -31,9 +31,11 @@ def english_posts(spark: SparkSession, data_dir: str, lang: str = "en") -> DataF
 
 
 def rate_posts(posts: DataFrame, lex: DataFrame) -> DataFrame:
-    """(post_id, sentiment, label) for every post: sentences rated, then rolled up."""
-    rated = S.sentence_sentiment(sentence_split(posts), lex)
-    return S.weighted_sentiment(rated, posts)
+    """(post_id, sentiment, label) for every post: sentences rated, then rolled up.
+
+    Posts without sentences stay in the same branch, so ``posts`` is computed once.
+    """
+    return S.weighted_sentiment(S.sentence_sentiment(sentence_split(posts, keep_empty=True), lex))
 
 
 def sentence_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,9 +322,11 @@ def lexicon_sentiment_eval(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("labelled", "predicted").agg(F.count(F.lit(1)).alias("samples")))
 
 
-def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rate all English posts and write them as a table partitioned by day of creation.
 
+    ``root`` is the lasting folder of the table; without one, each run writes a table of its own.
+
     Dynamic partition overwrite replaces only the days being written, so a rerun
     replaces those days instead of appending to them. Each task writes its own rows,
     sorted by day so it holds one open file at a time; a day is never funnelled
@@ -331,11 +335,11 @@ def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     english = english_posts(spark, data_dir).select("post_id", "created_at", "user_id", "text")
     sents = sentence_split(english)
     counts = sents.groupBy("post_id").agg(F.count(F.lit(1)).cast("int").alias("sentences"))
-    rated = S.weighted_sentiment(S.sentence_sentiment(sents, lexicon(spark, data_dir)), english)
-    out = (english.join(counts, "post_id", "left").join(rated, "post_id")
+    rated = S.weighted_sentiment(S.sentence_sentiment(sents, lexicon(spark, data_dir)))
+    out = (english.join(counts, "post_id", "left").join(rated, "post_id", "left")
            .select("post_id", F.to_date("created_at").alias("day"), "created_at", "user_id",
                    F.coalesce("sentences", F.lit(0)).alias("sentences"), "sentiment", "label"))
-    path = f"{new_work_dir(spark, 'sentiment_backfill')}/rated_posts"
+    path = f"{root or new_work_dir(spark, 'sentiment_backfill')}/rated_posts"
     (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     back = spark.read.schema(

@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic, adaptive execution for
 # runtime re-planning (partition coalescing and skew-join splitting), and no web UI.
+# Texts grow several hundredfold when cut into grams, so small partitions stay apart.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

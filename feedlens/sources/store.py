@@ -74,3 +74,15 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not epochs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(epoch_path(root, epochs[-1]))
+
+
+def append_absent(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append to the table at ``path`` the rows whose key it does not hold yet; return the table.
+
+    Adding the same rows again, in another run or after a failure, changes nothing.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("append").parquet(path)  # a first run finds an empty table
+    stored = spark.read.schema(rows.schema).parquet(path)
+    rows.join(stored.select(key), key, "left_anti").select(rows.columns).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

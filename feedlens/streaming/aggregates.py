@@ -115,14 +115,18 @@ _TREND_MEASURES = ["posts", "rated", "c0", "c1", "c2", "c3", "c4", "sentiment_su
 
 
 def rated_versions(versions: DataFrame, profiles: DataFrame, lex: DataFrame,
-                   lang: str = "en", keep: list | None = None) -> DataFrame:
-    """(post_id, batch_id, arrived_at, text, hour, english, sentiment) for post versions."""
-    detected = detect_language(versions.select("post_id", "text"), profiles, keep=keep)
+                   cached: list | None = None, lang: str = "en") -> DataFrame:
+    """(post_id, batch_id, arrived_at, text, hour, english, sentiment) for post versions.
+
+    With ``cached``, the versions marked by language are persisted and listed there for the caller to release.
+    """
+    detected = detect_language(versions.select("post_id", "text"), profiles)
     eng = detected.select("post_id", (F.lower(F.trim("lang")) == lang).alias("english"))
     marked = versions.join(eng, "post_id")
+    if cached is not None:
+        cached.append(marked.persist())
     english = marked.filter(F.coalesce("english", F.lit(False)))
-    rated = weighted_sentiment(sentence_sentiment(sentence_split(english), lex),
-                               english.select("post_id"))
+    rated = weighted_sentiment(sentence_sentiment(sentence_split(english), lex))
     return (marked.join(rated.select("post_id", "sentiment"), "post_id", "left")
             .select("post_id", "batch_id", "arrived_at", "text",
                     F.date_trunc("hour", "created_at").alias("hour"),
@@ -174,7 +178,7 @@ def sentiment_trend(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
                                           | (F.struct("batch_id", "arrived_at", "text")
                                              > F.col("_old")))
                        .drop("_old"))
-            new_state = rated_versions(winners, prof, lex, keep=cached)
+            new_state = rated_versions(winners, prof, lex, cached)
             store.write_epoch(new_state, state_root, epoch)
             written = store.read_epochs(spark, state_root, TREND_STATE_SCHEMA, only=[epoch])
             replaced = current.join(written.select("post_id"), "post_id", "left_semi")

@@ -50,8 +50,16 @@ def batch_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> DataFra
 
 
 def show_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> None:
-    """Print the first rows of a micro-batch on the console, as a live view."""
-    df.orderBy(order).show(n, truncate=80)
+    """Print the first rows of each landing batch on the console, as a live view.
+
+    Rows arrive here one partition at a time, so a long catch-up doesn't fill memory.
+    """
+    batch = None
+    for row in batch_preview(df, n, order).orderBy("batch_id", order).toLocalIterator():
+        if row["batch_id"] != batch:
+            batch = row["batch_id"]
+            print(f"batch {batch}")
+        print("  " + " | ".join(str(value)[:80] for name, value in row.asDict().items() if name != "batch_id"))
 
 
 def cluster_stream(spark: SparkSession, stream: DataFrame, centroids: DataFrame, root: str,
@@ -93,8 +101,7 @@ def rate_rows(rows: DataFrame, profiles: DataFrame, lex: DataFrame, phrases: Dat
         hits = K.phrase_matches(rows.select(ROW_ID, "text"), phrases, id_col=ROW_ID)
         current = current.join(hits.select(ROW_ID).distinct(), ROW_ID, "left_semi").persist()
         cached.append(current)
-    detected = L.detect_language(current.select(ROW_ID, "text"), profiles, id_col=ROW_ID,
-                                 keep=cached)
+    detected = L.detect_language(current.select(ROW_ID, "text"), profiles, id_col=ROW_ID)
     english = L.language_filter(current, detected, lang, id_col=ROW_ID).persist()
     cached.append(english)
     sents = sentence_split(english.select(ROW_ID, "text"), id_col=ROW_ID)
