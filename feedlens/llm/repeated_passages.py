@@ -3,19 +3,22 @@
 A window is ``WINDOW`` consecutive words. A word goes if a window over it also stands in a
 document with a smaller id, judged on the texts as they came.
 
+Texts are dealt once into chunks of bounded size. Chunks then ask shards, which see what all
+chunks sent them, and only hashes and short contexts cross between the two:
+
 1. Every window has an anchor: the run of six words in it with the smallest hash. Texts are
    cut into pieces of some dozens of windows where the anchor changes to one with certain
-   bits, so equal passages are cut at equal places, wherever they stand. Equal pieces become
-   one, with the smallest id of their documents; in all others every window is repeated.
-2. Distinct pieces are dealt into chunks of bounded size. Equal windows have equal anchors, so
-   only anchors that two pieces hold need a closer look. Chunks send their anchors to shards
-   by hash, packed and counted, and get those back that others hold too.
+   bits, so equal passages are cut at equal places, wherever they stand. Chunks send the
+   hashes of their pieces and learn which ones an earlier document holds: every window of
+   those is repeated.
+2. Equal windows have equal anchors, so in all other pieces only anchors that two pieces hold
+   need a closer look. Chunks send their anchors, packed, and get those back that others hold.
 3. The windows around shared anchors are cut out as short contexts and dealt to shards by
-   anchor; equal contexts become one. Anchors of very many pieces are dealt window by window
-   instead, so no shard grows with them.
+   anchor, each once a chunk. Anchors of very many pieces are dealt window by window instead,
+   so no shard grows with them.
 4. Each shard builds a compressed FM-index of its contexts and streams their windows
    through it: backward search gives all places of a window, and so its first document.
-5. Windows with an earlier document go back to their texts, which lose the words they cover.
+5. Chunks get the windows with an earlier document and drop the words they cover.
 
 Null texts have no words. Documents without an id neither lose words nor count as earlier.
 Rows that repeat an id are documents of their own with equal rank: neither is earlier.
@@ -30,17 +33,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm.fm_index import FMIndex
-from feedlens.llm.words import Words, ranges, run_hashes, slices, word_blocks
-from feedlens.session import new_work_dir
+from feedlens.llm.words import Words, mixed, range_hashes, ranges, run_hashes
 
 WINDOW = 13
 ANCHOR_WORDS = 6
 CHUNK_BYTES = 4 << 20
-SHARD_CONTEXTS = 40_000
+SHARD_CHUNKS = 8  # chunks' worth of hashes that one shard compares
 HOT_PIECES = 5_000  # an anchor of more pieces is dealt window by window
 PIECE_ANCHORS, MOST_ANCHORS = 8, 128  # anchors in a piece: on average, and at most
 PLACES = WINDOW - ANCHOR_WORDS + 1
 
+# What shards answer: hashes by kind, with a value for each.
+ANSWER = "chunk long, kind string, shard long, hashes binary, values binary"
+EARLIER_PIECES, SHARED_ANCHORS, EARLIER_WINDOWS = "pieces", "anchors", "windows"
+
 
 def _anchors(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: first window (by its first word), how many, and the anchor's hash."""
@@ -62,186 +68,241 @@ def _anchors(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window[new], np.diff(np.append(new, len(window))), least[window[new]]
 
 
-def _split(anchors: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of an anchor, and 32 more of its bits."""
-    return (anchors >> np.uint64(32)) % np.uint64(shards), anchors.astype(np.uint32)
-
-
-def _pieces(texts: DataFrame) -> DataFrame:
-    """(id, text_key, start, windows, words, piece, check): the pieces of each text; the last two tell them apart."""
-
-    def cut(batches):
-        for w in word_blocks(batches):
-            start, count, anchors = _anchors(w)
-            rows, run = w.row[start], np.arange(len(start))
-            new = anchors % np.uint64(PIECE_ANCHORS) == 0
-            new[:1] = True
-            new[1:] |= rows[1:] != rows[:-1]
-            since = run - np.maximum.accumulate(np.where(new, run, 0))
-            first = np.flatnonzero(since % MOST_ANCHORS == 0)
-            start, count, rows = start[first], np.add.reduceat(count, first), rows[first]
-            yield pa.RecordBatch.from_arrays(
-                [w.rows.column(0).take(pa.array(rows)), w.rows.column(2).take(pa.array(rows)),
-                 pa.array(start - w.first[rows]), pa.array(count), _spaced(w, start, count)],
-                ["id", "text_key", "start", "windows", "words"])
-
-    found = texts.where("id is not null").mapInArrow(
-        cut, "id long, text_key long, start long, windows long, words string")
-    return found.withColumns({"piece": F.xxhash64("words"), "check": F.hash("words")})
-
-
-def _spaced(w: Words, start: np.ndarray, count: np.ndarray) -> pa.Array:
-    """The words of ``count`` windows from each start, joined by one space."""
-    raw = w.data.tobytes()
-    begins, ends = w.start[start].tolist(), w.end[start + count + WINDOW - 2].tolist()
-    return pa.array([b" ".join(raw[a:b].split()) for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
-
-
-def _words(table: pa.Table) -> Words:
-    return Words(table.select(["words"]).combine_chunks().to_batches()[0], "words")
-
-
-def _shared_anchors(dealt: DataFrame, shards: int, hot: int) -> DataFrame:
-    """(chunk, shard, anchors, hot): the anchors of each chunk that two pieces hold, packed."""
-
-    def collect(table: pa.Table) -> pa.Table:
-        w = _words(table)
-        start, _, anchors = _anchors(w)
-        order = np.lexsort((w.row[start], anchors))
-        anchors, rows = anchors[order], w.row[start][order]
-        again = np.zeros(len(anchors), bool)
-        again[1:] = (anchors[1:] == anchors[:-1]) & (rows[1:] == rows[:-1])
-        anchors, counts = np.unique(anchors[~again], return_counts=True)
-        shard, low = _split(anchors, shards)
-        order = np.argsort(shard, kind="stable")
-        shard, low, counts = shard[order], low[order], np.minimum(counts[order], 65535).astype(np.uint16)
-        first = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])[: len(shard)])
-        ends = np.append(first[1:], len(shard))
-        return pa.table({
-            "shard": pa.array(shard[first].astype(np.int64)),
-            "chunk": pa.array(np.full(len(first), table.column("chunk")[0].as_py())),
-            "anchors": pa.array([low[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+class _Chunk:
+    """The words of a chunk's texts, their runs of windows with one anchor, and the pieces these make."""
+
+    def __init__(self, texts: pa.Table):
+        rows = texts.combine_chunks().to_batches()[0]
+        self.words = w = Words(rows, "text")
+        ids = rows.column(rows.schema.get_field_index("id"))
+        self.ids = ids.fill_null(0).to_numpy(zero_copy_only=False)
+        start, count, anchors = _anchors(w)
+        known = ids.is_valid().to_numpy(zero_copy_only=False)[w.row[start]]
+        self.start, self.count, self.anchors = start[known], count[known], anchors[known]
+        row, run = w.row[self.start], np.arange(len(self.start))
+        new = self.anchors % np.uint64(PIECE_ANCHORS) == 0
+        new[:1] = True
+        new[1:] |= row[1:] != row[:-1]
+        since = run - np.maximum.accumulate(np.where(new, run, 0))
+        first = np.flatnonzero(since % MOST_ANCHORS == 0)
+        self.piece_of_run = np.cumsum(since % MOST_ANCHORS == 0) - 1
+        self.begin = self.start[first]
+        self.windows = np.add.reduceat(self.count, first) if len(first) else np.empty(0, np.int64)
+        self.owner = self.ids[row[first]]
+        self.end = self.begin + self.windows + WINDOW - 1
+        self.pieces = range_hashes(w.hashes, self.begin, self.end)
+
+    def first_owners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pieces: a place of each, its smallest id here, and the number of each piece among them."""
+        _, place, at = np.unique(self.pieces, return_index=True, return_inverse=True)
+        least = np.full(len(place), np.iinfo(np.int64).max)
+        np.minimum.at(least, at, self.owner)
+        return place, least, at
+
+    def is_repeated(self, answers: pa.Table) -> np.ndarray:
+        """Whether an earlier document holds a piece, by piece."""
+        _, least, at = self.first_owners()
+        return (self.owner > least[at]) | np.isin(self.pieces, _answered(answers, EARLIER_PIECES, np.uint8)[0])
+
+
+def _answered(answers: pa.Table, kind: str, value: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of one kind in all answers to a chunk, in order, and their values."""
+    rows = [r for r in answers.select(["kind", "hashes", "values"]).to_pylist() if r["kind"] == kind]
+    hashes = np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(r["hashes"], np.uint64) for r in rows]])
+    values = np.concatenate([np.empty(0, value), *[np.frombuffer(r["values"], value) for r in rows]])
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], values[order] if len(values) else values
+
+
+def _packed(keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """A row for each distinct key: the key, and the values of each column as bytes."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    ends = np.append(first[1:], len(keys))
+    pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
+    return {"key": pa.array(keys[first].astype(np.int64)), **{name: pack(c[order]) for name, c in columns.items()}}
+
+
+def _unpacked(table: pa.Table, **columns: type) -> tuple[np.ndarray, ...]:
+    """The chunk of each packed value, and the values of each column."""
+    parts = [[np.frombuffer(x, kind) for x in table.column(name).to_pylist()] for name, kind in columns.items()]
+    chunk = np.repeat(table.column("chunk").to_numpy(), [len(p) for p in parts[0]])
+    return chunk, *[np.concatenate(p) for p in parts]
+
+
+def _answer(table: pa.Table, kind: str, chunk: np.ndarray, hashes: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Answers to each chunk in the columns of ``ANSWER``."""
+    rows = _packed(chunk, hashes=hashes, values=values)
+    size = len(rows["key"])
+    return pa.table({"chunk": rows["key"], "kind": pa.array([kind] * size, pa.string()),
+                     "shard": pa.array([table.column("shard")[0].as_py()] * size, pa.int64()),
+                     "hashes": rows["hashes"], "values": rows["values"]})
+
+
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)) % np.uint64(shards)
+
+
+def _earlier_pieces(dealt: DataFrame, shards: int) -> DataFrame:
+    """The pieces of each chunk that a document before all of the chunk's own holds."""
+
+    def send(texts: pa.Table) -> pa.Table:
+        c = _Chunk(texts)
+        place, least, _ = c.first_owners()
+        checks = range_hashes(mixed(c.words.hashes), c.begin[place], c.end[place]).astype(np.uint32)
+        rows = _packed(_shard(c.pieces[place], shards), pieces=c.pieces[place], checks=checks, ids=least)
+        return pa.table({"shard": rows.pop("key"), "chunk": _same(texts, len(rows["pieces"])), **rows})
 
     def compare(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("counts").to_pylist()])
-        _, at = np.unique(np.concatenate(packed), return_inverse=True)
+        chunk, pieces, checks, ids = _unpacked(table, pieces=np.uint64, checks=np.uint32, ids=np.int64)
+        order = np.lexsort((ids, checks, pieces))
+        chunk, pieces, checks, ids = chunk[order], pieces[order], checks[order], ids[order]
+        new = np.concatenate([[True], (pieces[1:] != pieces[:-1]) | (checks[1:] != checks[:-1])])
+        later = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        return _answer(table, EARLIER_PIECES, chunk[later], pieces[later], np.ones(int(later.sum()), np.uint8))
+
+    sent = dealt.groupBy("chunk").applyInArrow(send, "shard long, chunk long, pieces binary, checks binary, ids binary")
+    return sent.groupBy("shard").applyInArrow(compare, ANSWER)
+
+
+def _same(texts: pa.Table, size: int) -> pa.Array:
+    return pa.array([texts.column("chunk")[0].as_py()] * size, pa.int64())
+
+
+def _ask(dealt: DataFrame, answers: DataFrame, function, schema: str) -> DataFrame:
+    """Apply a function of (texts, answers) to each chunk."""
+    empty = pa.table({f: pa.array([], t) for f, t in (
+        ("kind", pa.string()), ("hashes", pa.binary()), ("values", pa.binary()))})
+
+    def call(texts: pa.Table, given: pa.Table) -> pa.Table:
+        return function(texts, given if given.num_rows else empty)
+
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(call, schema)
+
+
+def _shared_anchors(dealt: DataFrame, earlier: DataFrame, shards: int, hot: int) -> DataFrame:
+    """The anchors of each chunk that two pieces hold; the value tells whether more than ``hot`` do."""
+
+    def send(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        c = _Chunk(texts)
+        own = ~c.is_repeated(answers)[c.piece_of_run]
+        anchors, pieces = c.anchors[own], c.pieces[c.piece_of_run[own]]
+        order = np.lexsort((pieces, anchors))
+        anchors, pieces = anchors[order], pieces[order]
+        new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (pieces[1:] != pieces[:-1])])[: len(anchors)]
+        anchors, counts = np.unique(anchors[new], return_counts=True)
+        rows = _packed(_shard(anchors, shards), anchors=_low(anchors), counts=np.minimum(counts, 65535).astype(np.uint16))
+        return pa.table({"shard": rows.pop("key"), "chunk": _same(texts, len(rows["anchors"])), **rows})
+
+    def compare(table: pa.Table) -> pa.Table:
+        chunk, anchors, counts = _unpacked(table, anchors=np.uint32, counts=np.uint16)
+        _, at = np.unique(anchors, return_inverse=True)
         total = np.bincount(at, counts)[at]
-        parts = np.split(total, np.cumsum([len(p) for p in packed])[:-1])
-        return pa.table({
-            "chunk": table.column("chunk"), "shard": table.column("shard"),
-            "anchors": pa.array([p[n > 1].tobytes() for p, n in zip(packed, parts)], pa.binary()),
-            "hot": pa.array([(n[n > 1] > hot).astype(np.uint8).tobytes() for n in parts], pa.binary())})
-
-    sent = dealt.groupBy("chunk").applyInArrow(collect, "shard long, chunk long, anchors binary, counts binary")
-    return sent.groupBy("shard").applyInArrow(compare, "chunk long, shard long, anchors binary, hot binary")
-
-
-def _contexts(dealt: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
-    """(piece, check, id, start, deal, words): the contexts of shared anchors in each piece."""
-
-    def cut(texts: pa.Table, anchors: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return pa.table({f.name: pa.array([], f.type) for f in schema})
-        w = _words(texts)
-        start, count, own = _anchors(w)
-        pack = lambda name, kind: [np.frombuffer(x, kind) for x in anchors.column(name).to_pylist()]
-        lows = pack("anchors", np.uint32)
-        keys = np.concatenate([np.empty(0, np.uint64), *[
-            np.uint64(s << 32) | low.astype(np.uint64) for s, low in zip(anchors.column("shard").to_pylist(), lows)]])
-        is_hot = np.concatenate([np.empty(0, np.uint8), *pack("hot", np.uint8)])
-        order = np.argsort(keys)
-        keys, is_hot = np.append(keys[order], np.uint64(2**64 - 1)), np.append(is_hot[order], 0)
-        shard, low = _split(own, shards)
-        wanted = (shard << np.uint64(32)) | low
-        at = np.searchsorted(keys[:-1], wanted)
-        found = keys[at] == wanted
-        start, count, own, hot = start[found], count[found], own[found], is_hot[at[found]] == 1
+        many = total > 1
+        shard = np.uint64(table.column("shard")[0].as_py() << 32)
+        return _answer(table, SHARED_ANCHORS, chunk[many], shard | anchors[many].astype(np.uint64),
+                       (total[many] > hot).astype(np.uint8))
+
+    sent = _ask(dealt, earlier, send, "shard long, chunk long, anchors binary, counts binary")
+    return sent.groupBy("shard").applyInArrow(compare, ANSWER)
+
+
+def _low(anchors: np.ndarray) -> np.ndarray:
+    """The bits of an anchor that its shard does not tell."""
+    return anchors.astype(np.uint32)
+
+
+def _contexts(dealt: DataFrame, answers: DataFrame, shards: int, index_shards: int) -> DataFrame:
+    """(chunk, shard, least, most, words): the distinct contexts of shared anchors in each chunk, with the
+    smallest and largest id of their documents."""
+
+    def cut(texts: pa.Table, given: pa.Table) -> pa.Table:
+        c = _Chunk(texts)
+        keys, is_hot = _answered(given, SHARED_ANCHORS, np.uint8)
+        wanted = (_shard(c.anchors, shards) << np.uint64(32)) | _low(c.anchors).astype(np.uint64)
+        at = np.searchsorted(keys, wanted)
+        found = np.append(keys, np.uint64(0))[at] == wanted
+        found &= (at < len(keys)) & ~c.is_repeated(given)[c.piece_of_run]
+        start, count, deal, hot = c.start[found], c.count[found], c.anchors[found], is_hot[at[found]] == 1
         # Hot anchors: one context a window, dealt by all of its words.
         times = np.where(hot, count, 1)
         start, count = ranges(start, times), np.repeat(np.where(hot, 1, count), times)
-        deal = np.repeat(own, times)
-        hot = np.repeat(hot, times)
+        deal, hot = np.repeat(deal, times), np.repeat(hot, times)
         if hot.any():
-            deal[hot] = run_hashes(w.hashes, WINDOW)[start[hot]]
-        rows = w.row[start]
-        owners = texts.select(["piece", "check", "id"]).take(pa.array(rows))
-        return pa.table([*owners.columns, pa.array(start - w.first[rows]), pa.array(deal.view(np.int64)),
-                         _spaced(w, start, count)], schema=schema)
-
-    schema = pa.schema([("piece", pa.int64()), ("check", pa.int32()), ("id", pa.int64()), ("start", pa.int64()),
-                        ("deal", pa.int64()), ("words", pa.string())])
-    return dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        cut, "piece long, check int, id long, start long, deal long, words string")
-
-
-def _first_documents(table: pa.Table) -> pa.Table:
-    """The smallest document id of each window of the contexts of one shard."""
-    w = Words(table.select(["words"]).combine_chunks().to_batches()[0], "words")
+            deal[hot] = run_hashes(c.words.hashes, WINDOW)[start[hot]]
+        end = start + count + WINDOW - 1
+        _, place, at = np.unique(range_hashes(c.words.hashes, start, end), return_index=True, return_inverse=True)
+        owner = c.ids[c.words.row[start]]
+        least, most = np.full(len(place), np.iinfo(np.int64).max), np.full(len(place), np.iinfo(np.int64).min)
+        np.minimum.at(least, at, owner)
+        np.maximum.at(most, at, owner)
+        raw = c.words.data.tobytes()
+        begins, ends = c.words.start[start[place]].tolist(), c.words.end[end[place] - 1].tolist()
+        words = pa.array([b" ".join(raw[a:b].split()) for a, b in zip(begins, ends)], pa.binary()).cast(pa.string())
+        return pa.table({"chunk": _same(texts, len(place)), "shard": pa.array(_shard(deal[place], index_shards).astype(np.int64)),
+                         "least": pa.array(least), "most": pa.array(most), "words": words})
+
+    return _ask(dealt, answers, cut, "chunk long, shard long, least long, most long, words string")
+
+
+def _earlier_windows(table: pa.Table) -> pa.Table:
+    """For each chunk, the windows of its contexts with an earlier document, and the first document of each."""
+    coded = table.column("words").combine_chunks().dictionary_encode()
+    code = coded.indices.to_numpy()
+    w = Words(pa.RecordBatch.from_arrays([coded.dictionary], ["words"]), "words")
+    documents = np.full(len(w.counts), np.iinfo(np.int64).max)
+    np.minimum.at(documents, code, table.column("least").to_numpy())
     numbers = np.unique(w.hashes, return_inverse=True)[1] + 1
-    gap = w.row  # a zero stands between contexts
-    symbols = np.zeros(len(numbers) + len(w.counts), np.int64)
-    symbols[np.arange(len(numbers)) + gap] = numbers
+    symbols = np.zeros(len(numbers) + len(w.counts), np.int64)  # a zero stands between contexts
+    symbols[np.arange(len(numbers)) + w.row] = numbers
     index = FMIndex(symbols, WINDOW)
-    owner = np.repeat(np.arange(len(w.counts)), w.counts + 1)
-    documents = table.column("id").to_numpy()
-    in_order = documents[owner[index.suffixes]]
+    in_order = documents[np.repeat(np.arange(len(w.counts)), w.counts + 1)[index.suffixes]]
     windows = w.counts - WINDOW + 1
-    begin = ranges(w.first[:-1] + np.arange(len(windows)), windows)
-    first = np.empty(len(begin), documents.dtype)
+    word = ranges(w.first[:-1], windows)
+    begin = word + w.row[word]
+    first = np.empty(len(begin), np.int64)
     for a in range(0, len(begin), 100_000):
         low, high = index.search(symbols[begin[a : a + 100_000, None] + np.arange(WINDOW)])
         distinct, at = np.unique(low, return_index=True)  # ranges of different windows are disjoint
         pairs = np.stack([distinct, high[at]], 1).ravel()
         least = np.minimum.reduceat(np.append(in_order, in_order[-1:]), pairs)[::2]
         first[a : a + 100_000] = least[np.searchsorted(distinct, low)]
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(windows)]), pa.int32()), pa.array(first))
-    return pa.table([table.column("words_key"), table.column("words_check"), lists],
-                    ["words_key", "words_check", "first"])
-
-
-def _repeated_windows(pieces: DataFrame, root: str, hot: int) -> DataFrame:
-    """(piece, check, again): windows of distinct pieces that a document before the piece's first one holds."""
-    spark = pieces.sparkSession
-    size = pieces.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    chunks = 1 + size // CHUNK_BYTES
-    dealt = pieces.withColumn("chunk", F.pmod("piece", F.lit(chunks))).repartition("chunk")
-    _contexts(dealt, _shared_anchors(dealt, chunks, hot), chunks).write.parquet(f"{root}/contexts")
-    places = spark.read.parquet(f"{root}/contexts").withColumns(
-        {"words_key": F.xxhash64("words"), "words_check": F.hash("words")})
-    shard = F.pmod("deal", F.lit(1 + places.count() // SHARD_CONTEXTS))
-    distinct = places.groupBy(shard.alias("shard"), "words_key", "words_check").agg(
-        F.min("id").alias("id"), F.first("words").alias("words"))
-    first = distinct.groupBy("shard").applyInArrow(
-        _first_documents, "words_key long, words_check int, first array<bigint>")
-    return (places.drop("words", "deal").join(first, ["words_key", "words_check"])
-            .select("piece", "check", "start", F.transform("first", lambda d: d < F.col("id")).alias("earlier"))
-            .where(F.exists("earlier", lambda e: e))
-            .groupBy("piece", "check").agg(F.collect_list(F.struct("start", "earlier")).alias("again")))
-
-
-def _shorten(batches):
+    of_context = np.concatenate([[0], np.cumsum(windows)])
+    asked = ranges(of_context[code], windows[code])
+    chunk = np.repeat(table.column("chunk").to_numpy(), windows[code])
+    earlier = first[asked] < np.repeat(table.column("most").to_numpy(), windows[code])
+    asked = asked[earlier]
+    return _answer(table, EARLIER_WINDOWS, chunk[earlier], run_hashes(w.hashes, WINDOW)[word[asked]], first[asked])
+
+
+def _shorten(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Texts without the words that repeated windows cover."""
-    for rows in slices(batches, "text"):
-        out = []
-        for value, parts in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist()):
-            words = (value or "").encode().split()
-            covered = np.zeros(len(words) + 1, np.int64)
-            for part in parts or []:
-                start = [np.arange(part["windows"])] if part["again"] is None else [
-                    w["start"] + np.flatnonzero(w["earlier"]) for w in part["again"]]
-                start = part["start"] + np.concatenate(start)
-                np.add.at(covered, start, 1)
-                np.add.at(covered, start + WINDOW, -1)
-            gone = np.cumsum(covered[:-1]) > 0
-            kept = b" ".join([x for x, g in zip(words, gone.tolist()) if not g] if parts else words)
-            removed = int(gone.sum())
-            out.append((len(words), removed, hashlib.sha256(kept).hexdigest(), kept.decode() if removed else None))
-        n_words, removed, digest, kept = zip(*out)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column(0), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()),
-             pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
+    c = _Chunk(texts)
+    w, repeated = c.words, c.is_repeated(answers)
+    start = ranges(c.begin, c.windows)
+    gone = np.repeat(repeated, c.windows)
+    hashes, first = _answered(answers, EARLIER_WINDOWS)
+    if len(hashes):
+        own = run_hashes(w.hashes, WINDOW)[start]
+        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+        gone |= (hashes[at] == own) & (first[at] < c.ids[w.row[start]])
+    covered = np.zeros(len(w.start) + 1, np.int64)
+    covered[start[gone]] += 1
+    covered[start[gone] + WINDOW] -= 1
+    gone = np.cumsum(covered[:-1]) > 0
+    removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[w.first])
+    raw, digests, texts_left = w.data.tobytes(), [], []
+    for row, (a, b) in enumerate(zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())):
+        words = raw[a:b].split()
+        if removed[row]:
+            words = [x for x, g in zip(words, gone[w.first[row] : w.first[row + 1]].tolist()) if not g]
+        kept = b" ".join(words)
+        digests.append(hashlib.sha256(kept).hexdigest())
+        texts_left.append(kept if removed[row] else None)
+    return pa.table({"id": texts.column("id"), "n_words": pa.array(w.counts), "n_removed": pa.array(removed),
+                     "kept_sha256": pa.array(digests, pa.string()),
+                     "kept": pa.array(texts_left, pa.binary()).cast(pa.string())})
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -250,20 +311,16 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     ``kept``: the words that stay, joined by one space; null where nothing was removed.
     ``key`` must be a whole number: its order decides which document is earlier."""
-    root = new_work_dir(docs.sparkSession, "passages")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    held = _pieces(texts)
-    held.groupBy("piece", "check").agg(F.min("id").alias("id"), F.first("words").alias("words")).write.parquet(
-        f"{root}/pieces")
-    pieces = docs.sparkSession.read.parquet(f"{root}/pieces")
-    known = pieces.select("piece", "check", F.col("id").alias("first_id")).join(
-        _repeated_windows(pieces, root, hot), ["piece", "check"], "left")
-    later = F.col("id") > F.col("first_id")
-    repeated = (held.drop("words").join(known, ["piece", "check"]).where(later | F.col("again").isNotNull())
-                .groupBy("id", "text_key")
-                .agg(F.collect_set(F.struct("start", "windows", F.when(~later, F.col("again")).alias("again"))).alias("parts")))
-    return texts.join(repeated, ["id", "text_key"], "left").select("id", "text", "parts").mapInArrow(
-        _shorten, "id long, n_words long, n_removed long, kept_sha256 string, kept string")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    chunks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES
+    shards = 1 + chunks // SHARD_CHUNKS
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).repartition("chunk")
+    pieces = _earlier_pieces(dealt, shards)
+    anchors = _shared_anchors(dealt, pieces, shards, hot)
+    contexts = _contexts(dealt, pieces.union(anchors), shards, chunks)
+    windows = contexts.groupBy("shard").applyInArrow(_earlier_windows, ANSWER)
+    return _ask(dealt, pieces.union(windows), _shorten,
+                "id long, n_words long, n_removed long, kept_sha256 string, kept string")
 
 
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

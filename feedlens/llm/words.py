@@ -58,6 +58,13 @@ def polynomial_hashes(values: np.ndarray, data: np.ndarray, start: np.ndarray) -
     return mixed(out)
 
 
+def range_hashes(h: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each begin to its end; ranges may overlap."""
+    powers, inverse = _powers(1 << max(len(h).bit_length(), BLOCK_BYTES.bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * powers[: len(h)])])
+    return mixed((sums[end] - sums[begin]) * inverse[begin])
+
+
 def ranges(start: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after another."""
     ends = np.cumsum(counts)
