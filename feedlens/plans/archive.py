@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.common import latest_versions
 from feedlens.operators.text import text_projection
 from feedlens.session import new_work_dir
-from feedlens.sources.store import append_absent
+from feedlens.sources.store import append_absent, read_batches, write_batches
 from feedlens.sources.tables import read_table
 
 # ISO-8601 in UTC with microseconds, the timestamp form inside JSON payloads.
@@ -62,10 +62,21 @@ def keyed_json(posts: DataFrame) -> DataFrame:
     return with_payload(posts).select("post_id", "payload")
 
 
-def archive_versions(posts: DataFrame) -> DataFrame:
-    """(post_id, batch_id, arrived_at, like_count, payload) of the chosen version of each post."""
-    return with_payload(latest_versions(posts)).select(
-        "post_id", "batch_id", "arrived_at", "like_count", "payload")
+ARCHIVE_SCHEMA = "post_id BIGINT, arrived_at TIMESTAMP, like_count BIGINT, payload STRING, batch_id BIGINT"
+
+
+def archive_deliveries(posts: DataFrame, path: str) -> None:
+    """Store every delivery with its payload, in a folder for each batch.
+
+    Storing a batch again replaces its folder and leaves the others alone."""
+    write_batches(with_payload(posts).select("post_id", "arrived_at", "like_count", "payload", "batch_id"), path)
+
+
+def archived_posts(spark: SparkSession, path: str) -> DataFrame:
+    """(post_id, batch_id, arrived_at, like_count, payload) of the latest stored version of each post."""
+    version = F.max(F.struct("batch_id", "arrived_at", "payload", "like_count")).alias("v")
+    return (read_batches(spark, path, ARCHIVE_SCHEMA).groupBy("post_id").agg(version)
+            .select("post_id", "v.batch_id", "v.arrived_at", "v.like_count", "v.payload"))
 
 
 def key_index(posts: DataFrame) -> DataFrame:
@@ -190,8 +201,11 @@ def keyed_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_json(posts_table(spark, data_dir))
 
 
-def keyed_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_versions(posts_table(spark, data_dir))
+def keyed_archive_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add landed posts to the lasting archive under ``root`` (without one: a new archive) and read it."""
+    path = f"{root or new_work_dir(spark, 'keyed_archive')}/archive"
+    archive_deliveries(posts_table(spark, data_dir), path)
+    return archived_posts(spark, path)
 
 
 def key_index_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import keywords as K
 from feedlens.operators import sentiment as S
+from feedlens.operators import sentiment_model as M
 from feedlens.operators.language import detect_language, language_filter
 from feedlens.operators.text import sentence_split, tokenize
 from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts
 from feedlens.plans.language import LANGUAGE_DETECT_SQL, LANGUAGE_FILTER_SQL, imported_profiles
 from feedlens.session import new_work_dir
+from feedlens.sources.store import path_exists
 from feedlens.sources.tables import read_table
 
 
@@ -362,17 +364,33 @@ def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 20,
         F.col("e.item").alias("token"), F.col("e.count").cast("long").alias("count_est"))
 
 
-def sentiment_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sentiment classifier on labelled samples and predict the held-out fifth."""
-    from feedlens.operators import sentiment_model as M
+def _labelled_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Samples to train the sentiment classifier on, and the held-out fifth."""
     samples = (read_table(spark, data_dir, "labelled_posts").distinct()
                .filter(F.col("sentiment").isNotNull())
                .select("sample_id", "text", "sentiment"))
     is_test = F.pmod(F.col("sample_id"), F.lit(5)) == 0
-    path = f"{new_work_dir(spark, 'sentiment_classifier')}/model"
-    M.fit_classifier(samples.filter(~is_test), path)
-    test = samples.filter(is_test).select("sample_id", "text")
-    return M.predict(test, path).select("sample_id", "predicted", "label")
+    return samples.filter(~is_test), samples.filter(is_test)
+
+
+def sentiment_classifier_fit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Train the sentiment classifier on labelled samples and predict the held-out fifth.
+
+    The model is saved as ``<root>/model``, where ``trained_sentence_sentiment`` finds it."""
+    path = f"{root or new_work_dir(spark, 'sentiment_classifier')}/model"
+    train, test = _labelled_samples(spark, data_dir)
+    M.fit_classifier(train, path)
+    return M.predict(test.select("sample_id", "text"), path).select("sample_id", "predicted", "label")
+
+
+def trained_sentence_sentiment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """(post_id, pos, sentence, sentiment, label): every sentence rated by the trained classifier.
+
+    Uses the model that ``sentiment_classifier_fit`` saved under ``root``, and trains one if there is none."""
+    root = root or new_work_dir(spark, "sentiment_classifier")
+    if not path_exists(spark, f"{root}/model/choice/_SUCCESS"):
+        M.fit_classifier(_labelled_samples(spark, data_dir)[0], f"{root}/model")
+    return M.model_sentence_sentiment(sentence_split(latest_texts(spark, data_dir)), f"{root}/model")
 
 
 PHRASE_LOAD_SQL = f"""

@@ -3,14 +3,19 @@
 The source is the folder holding the landed tables, read as a file stream with the
 declared post schema; a run catches up on all landed files and ends (availableNow),
 so the same job serves a scheduled backfill and a continuous deployment. Each job
-writes its tables under a fresh folder of the shared checkpoint folder and returns
-what it wrote.
+writes its tables under ``root`` and returns what they hold; a later run with the same
+``root`` takes only files that landed since. Without one, a run gets a fresh folder of the
+shared checkpoint folder.
+
+Ingest, the cluster filter and the sentiment tracker also run on a timer: with ``every``,
+such as "10 seconds", they return the running query, which goes on until it is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.language import profile_scan
 from feedlens.operators.merge import archive_from_versions
@@ -21,6 +26,7 @@ from feedlens.plans.language import DISTINCT_TEXTS_SQL, LANGUAGE_DETECT_SQL, per
 from feedlens.plans.sentiment import MATCHES_SQL, PHRASE_LOAD_SQL, WEIGHTED_SENTIMENT_SQL
 from feedlens.schemas import POST_SCHEMA, RAW_FEED_SCHEMA
 from feedlens.session import new_work_dir
+from feedlens.sources.store import read_batches
 from feedlens.sources.tables import post_source, read_table, table_path
 from feedlens.streaming import aggregates as A
 from feedlens.streaming import dedup as D
@@ -103,14 +109,14 @@ def landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_source(spark, table_path(data_dir, "posts") + "*", streaming=True)
 
 
-def post_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_source_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read landed posts as a stream and land them unchanged; the union equals the table."""
-    root = new_work_dir(spark, "post_source")
+    root = root or new_work_dir(spark, "post_source")
     return SC.land_stream(spark, landed_posts(spark, data_dir), root, POST_SCHEMA)
 
 
-def batch_preview_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    root = new_work_dir(spark, "batch_preview")
+def batch_preview_job(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "batch_preview")
     return SC.preview_stream(spark, landed_posts(spark, data_dir), root, n, show=True)
 
 
@@ -135,21 +141,9 @@ def file_export(posts: DataFrame, path: str, partitions: int = 1) -> None:
      .partitionBy("batch_id").text(path))
 
 
-def read_exported(spark: SparkSession, path: str, listing_tasks: int = 64) -> DataFrame:
-    """(batch_id, line) read back from every batch folder.
-
-    A feed has a folder per ten seconds, so the listing runs as one Spark job with
-    at most ``listing_tasks`` tasks, each listing many folders, instead of one task
-    per folder.
-    """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(listing_tasks))
-    try:
-        back = spark.read.schema("value STRING, batch_id BIGINT").text(path)
-        back.inputFiles()
-    finally:
-        spark.conf.set(key, before)
+def read_exported(spark: SparkSession, path: str) -> DataFrame:
+    """(batch_id, line) read back from every batch folder."""
+    back = read_batches(spark, path, "value STRING, batch_id BIGINT", "text")
     return back.select("batch_id", F.col("value").alias("line"))
 
 
@@ -159,14 +153,18 @@ def file_export_job(spark: SparkSession, data_dir: str, partitions: int = 1) ->
     return read_exported(spark, path)
 
 
-def bounded_ingest_run(spark: SparkSession, data_dir: str, limit: int = 10000) -> str:
-    root = new_work_dir(spark, "bounded_ingest")
+def bounded_ingest_run(spark: SparkSession, data_dir: str, limit: int = 10000, root: str | None = None) -> str:
+    root = root or new_work_dir(spark, "bounded_ingest")
     I.bounded_ingest(spark, landed_posts(spark, data_dir), root, limit)
     return root
 
 
-def bounded_ingest_job(spark: SparkSession, data_dir: str, limit: int = 10000) -> DataFrame:
-    return I.committed_archive(spark, bounded_ingest_run(spark, data_dir, limit))
+def bounded_ingest_job(spark: SparkSession, data_dir: str, limit: int = 10000, root: str | None = None,
+                       every: str | None = None) -> DataFrame | StreamingQuery:
+    if every:
+        root = root or new_work_dir(spark, "bounded_ingest")
+        return I.bounded_ingest(spark, landed_posts(spark, data_dir), root, limit, every)
+    return I.committed_archive(spark, bounded_ingest_run(spark, data_dir, limit, root))
 
 
 def committed_archive_read_job(spark: SparkSession, data_dir: str, limit: int = 10000) -> DataFrame:
@@ -183,51 +181,53 @@ def archive_index_audit_job(spark: SparkSession, data_dir: str, limit: int = 100
     return I.audit(spark, read_table(spark, data_dir, "posts"), root, limit)
 
 
-def cluster_stream_job(spark: SparkSession, data_dir: str, cluster: int = 8) -> DataFrame:
-    root = new_work_dir(spark, "cluster_stream")
+def cluster_stream_job(spark: SparkSession, data_dir: str, cluster: int = 8, root: str | None = None,
+                       every: str | None = None) -> DataFrame | StreamingQuery:
+    root = root or new_work_dir(spark, "cluster_stream")
     centroids = read_table(spark, data_dir, "cluster_centers")
-    return SC.cluster_stream(spark, landed_posts(spark, data_dir), centroids, root, cluster)
+    return SC.cluster_stream(spark, landed_posts(spark, data_dir), centroids, root, cluster, every=every)
 
 
-def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "sentiment_stream")
+def sentiment_stream_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                         every: str | None = None) -> DataFrame | StreamingQuery:
+    root = root or new_work_dir(spark, "sentiment_stream")
     return SC.sentiment_stream(
         spark, landed_posts(spark, data_dir),
         profile_scan(read_table(spark, data_dir, "lang_profiles")),
         lexicon_load(read_table(spark, data_dir, "lexicon")),
-        read_table(spark, data_dir, "tracked_phrases"), root)
+        read_table(spark, data_dir, "tracked_phrases"), root, every=every)
 
 
-def posts_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "posts_per_hour")
+def posts_per_hour_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "posts_per_hour")
     return A.posts_per_hour(spark, landed_posts(spark, data_dir), root)
 
 
-def sentiment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "sentiment_trend")
+def sentiment_trend_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "sentiment_trend")
     return A.sentiment_trend(spark, landed_posts(spark, data_dir),
                              profile_scan(read_table(spark, data_dir, "lang_profiles")),
                              lexicon_load(read_table(spark, data_dir, "lexicon")), root)
 
 
-def keyword_window_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "keyword_window_stream")
+def keyword_window_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "keyword_window_stream")
     phrases = read_table(spark, data_dir, "tracked_phrases").cache()
     counts = W.window_counts_stream(spark, landed_posts(spark, data_dir), root,
                                     W.keyword_keyer(phrases), WINDOW_DELAY_SECONDS)
     return W.keyword_window_view(counts)
 
 
-def language_trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "language_trend_stream")
+def language_trend_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "language_trend_stream")
     profiles = profile_scan(read_table(spark, data_dir, "lang_profiles")).cache()
     counts = W.window_counts_stream(spark, landed_posts(spark, data_dir), root,
                                     W.language_keyer(profiles), WINDOW_DELAY_SECONDS)
     return W.language_trend_view(counts)
 
 
-def stream_dedup_job(spark: SparkSession, data_dir: str, horizon_seconds: int = 86400) -> DataFrame:
-    root = new_work_dir(spark, "stream_dedup")
+def stream_dedup_job(spark: SparkSession, data_dir: str, horizon_seconds: int = 86400, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "stream_dedup")
     return D.stream_dedup(spark, landed_posts(spark, data_dir), root, horizon_seconds)
 
 

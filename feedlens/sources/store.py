@@ -76,6 +76,33 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(epoch_path(root, epochs[-1]))
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write rows into a folder for each batch_id, replacing the folders of these batches only."""
+    # An explicit task count: small batches would else be merged until one task makes every folder.
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(writers, "batch_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, source: str = "parquet",
+                 listing_tasks: int = 64) -> DataFrame:
+    """Read a table that has a folder for each batch.
+
+    A feed has a folder per ten seconds, so the listing runs as one Spark job with
+    at most ``listing_tasks`` tasks, each listing many folders, instead of one task
+    per folder.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(listing_tasks))
+    try:
+        back = spark.read.format(source).schema(schema).load(path)
+        back.inputFiles()
+    finally:
+        spark.conf.set(key, before)
+    return back
+
+
 def append_absent(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Append to the table at ``path`` the rows whose key it does not hold yet; return the table.
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.plans.archive import with_payload
 from feedlens.sources import store
@@ -87,9 +88,12 @@ def make_handler(spark: SparkSession, root: str, limit: int):
     return handle
 
 
-def bounded_ingest(spark: SparkSession, stream: DataFrame, root: str, limit: int = 10000) -> bool:
-    """Run the ingest over everything landed; True when it stopped at the limit."""
-    return run_stream(stream, make_handler(spark, root, limit), paths(root)["checkpoint"])
+def bounded_ingest(spark: SparkSession, stream: DataFrame, root: str, limit: int = 10000,
+                   every: str | None = None) -> bool | StreamingQuery:
+    """Run the ingest over everything landed; True when it stopped at the limit.
+
+    With ``every`` the job keeps running and its query is returned."""
+    return run_stream(stream, make_handler(spark, root, limit), paths(root)["checkpoint"], every)
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:

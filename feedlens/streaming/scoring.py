@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import clusters as C
 from feedlens.operators import keywords as K
@@ -64,8 +65,10 @@ def show_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> None:
 
 def cluster_stream(spark: SparkSession, stream: DataFrame, centroids: DataFrame, root: str,
                    cluster: int = 8, num_features: int = 1000, normalize: bool = False,
-                   show: bool = True) -> DataFrame:
-    """Pass on the rows whose nearest centroid is ``cluster``; return the written result."""
+                   show: bool = True, every: str | None = None) -> DataFrame | StreamingQuery:
+    """Pass on the rows whose nearest centroid is ``cluster``; return the written result.
+
+    With ``every`` the job keeps running and its query is returned."""
     model = centroids.select("cluster", "center").cache()
     model.count()
     out = f"{root}/matches"
@@ -82,7 +85,9 @@ def cluster_stream(spark: SparkSession, stream: DataFrame, centroids: DataFrame,
         finally:
             rows.unpersist()
 
-    run_stream(stream, handle, f"{root}/_checkpoint")
+    query = run_stream(stream, handle, f"{root}/_checkpoint", every)
+    if every:
+        return query
     model.unpersist()
     return store.read_epochs(spark, out, CLUSTER_OUT_SCHEMA)
 
@@ -113,8 +118,10 @@ def rate_rows(rows: DataFrame, profiles: DataFrame, lex: DataFrame, phrases: Dat
 
 def sentiment_stream(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
                      lexicon: DataFrame, phrases: DataFrame | None, root: str,
-                     lang: str = "en", show: bool = True) -> DataFrame:
-    """Track keywords, keep one language, rate each row; return the written result."""
+                     lang: str = "en", show: bool = True, every: str | None = None) -> DataFrame | StreamingQuery:
+    """Track keywords, keep one language, rate each row; return the written result.
+
+    With ``every`` the job keeps running and its query is returned."""
     prof = profiles.cache()
     lex = lexicon.cache()
     phr = phrases.cache() if phrases is not None else None
@@ -132,7 +139,12 @@ def sentiment_stream(spark: SparkSession, stream: DataFrame, profiles: DataFrame
             for df in cached:
                 df.unpersist()
 
-    run_stream(stream, handle, f"{root}/_checkpoint")
+    query = run_stream(stream, handle, f"{root}/_checkpoint", every)
+    if every:
+        return query
+    for model in (prof, lex, phr):
+        if model is not None:
+            model.unpersist()
     return store.read_epochs(spark, out, SENTIMENT_OUT_SCHEMA)
 
 
