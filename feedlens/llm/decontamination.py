@@ -1,11 +1,12 @@
 """Find benchmark items that leaked into documents.
 
-A document is read in windows as long as an item. Every window that shares a five-word
-shingle with an item of its length gets a SimHash fingerprint (others have similarity
-zero). Item fingerprints are indexed by each of their eight bytes: two fingerprints within
-23 bits differ by two bits at most in one byte at least, so probing each byte with up to
-two flipped bits finds all of them. Those candidates are then compared exactly, by the
-weighted Jaccard similarity of their shingles, a shingle's weight being its count.
+A document is read in windows as long as an item; one shorter than the item is a single
+window. Every window that shares a five-word shingle with such an item gets a SimHash
+fingerprint (others have similarity zero). Item fingerprints are indexed by each of their
+eight bytes: two fingerprints within 23 bits differ by two bits at most in one byte at
+least, so probing each byte with up to two flipped bits finds all of them. Those candidates
+are then compared exactly, by the weighted Jaccard similarity of their shingles, a
+shingle's weight being its count.
 
 Letters A-Z count as lower case; null and empty texts hold no leak. Items of fewer than
 five words are not searched: such short passages occur by chance. Items are taken in
@@ -98,14 +99,17 @@ class ItemIndex:
             begin, end = np.searchsorted(at, w.first[row]), np.searchsorted(at, w.first[row + 1])
             sums, found = _bit_sums(runs[begin:end]), {}
             for size in np.unique(sizes[rows == row]).tolist():
+                length = int(min(size, end - begin))  # a text shorter than the item is one window
+                if length / size < MIN_SIMILARITY:  # no similarity can be higher
+                    continue
                 place = hits[(rows == row) & (sizes == size)] - begin
                 start = np.unique(place[:, None] - np.arange(size))
-                start = start[(start >= 0) & (start + size <= end - begin)]
-                for window, item in zip(*self.within_radius(_window_fingerprints(sums, start, size), size)):
+                start = start[(start >= 0) & (start + length <= end - begin)]
+                for window, item in zip(*self.within_radius(_window_fingerprints(sums, start, length), size)):
                     s = int(start[window])
-                    score = similarity(Counter(runs[begin + s : begin + s + size].tolist()), self.counts[item])
+                    score = similarity(Counter(runs[begin + s : begin + s + length].tolist()), self.counts[item])
                     if score >= max(MIN_SIMILARITY, found.get(item, (0, 0, 0.0))[2] + 1e-12):
-                        found[item] = s, size + SHINGLE_WORDS - 1, score
+                        found[item] = s, length + SHINGLE_WORDS - 1, score
             for item, (s, n, score) in found.items():
                 yield row, int(item), s, n, score
 

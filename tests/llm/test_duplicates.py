@@ -96,6 +96,16 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert {r["doc_id"] for r in clean.select("doc_id").collect()} == set(range(len(odd_texts()))) - {9, 10, 11}
 
 
+def test_a_document_shorter_than_the_item_can_leak_it(spark):
+    words = sentence(1, 59).split()
+    benchmark = spark.createDataFrame([(0, " ".join(words))], "item_id long, text string")
+    docs = documents(spark, [" ".join(words[:-1]), " ".join(words[2:]), " ".join(words[:40])])
+    found = {(r["doc_id"], r["first_word"], r["n_words"], round(r["similarity"], 3))
+             for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0, 58, round(54 / 55, 3)), (1, 0, 57, round(53 / 55, 3))}
+    assert [r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()] == [2]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert simhash.near_duplicates(none).count() == 0
