@@ -133,7 +133,7 @@ def _surviving_matches(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     rules = spark.createDataFrame(signature_rules(), "label string, keyword string, priority int, confidence double, pattern string")
     keywords = sorted({rule[1] for rule in signature_rules()})
-    lowered = _lowered(F.col("text"))
+    lowered = F.regexp_replace(_lowered(F.col("text")), r"\s+", " ")  # names may be wrapped
     held = texts.withColumn("lowered", lowered).withColumn("keyword", F.explode(F.filter(
         F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("lowered"), k)))).drop("lowered")
     tried = held.join(F.broadcast(rules), "keyword").withColumn("hits", F.expr("regexp_extract_all(text, pattern, 0)")).where(
@@ -157,7 +157,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     ``labels`` holds those of phrases and rules, ``score`` the confidence of the best rule."""
     column = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), column.alias("text"), F.xxhash64(F.col(key), column).alias("row_key"))
-    gate = "(?i)" + "|".join(sorted({rule[1] for rule in signature_rules() if rule[1] not in ("mit", "cc", "isc", "vim", "php", "ibm", "intel")}
+    gate = "(?i)" + "|".join(sorted({rule[1].replace(" ", r"\s+") for rule in signature_rules() if rule[1] not in ("mit", "cc", "isc", "vim", "php", "ibm", "intel")}
                                    | {r"mit\s+licen", r"\bcc[^a-z]+by", r"isc\s+licen", r"vim\s+licen", r"php\s+licen", r"ibm\s+public", r"intel\s+open"}))
     found = _surviving_matches(rows.where(F.col("text").rlike(gate)).dropDuplicates(["row_key"]).select("row_key", "text"))
     by_row = found.groupBy("row_key").agg(F.collect_set("label").alias("found"), F.max("confidence").alias("best"))

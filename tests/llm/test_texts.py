@@ -87,6 +87,12 @@ def test_licenses(spark):
     assert got[0]["first_word"] is None and got[0]["n_words"] == 0 and got[0]["score"] == 0
 
 
+def test_licenses_wrapped_over_lines(spark):
+    texts = ["GNU General\nPublic License, version 3", "Creative\nCommons  Attribution", "in the public\r\n  domain"]
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert got == {0: "gpl,gpl-3.0", 1: "cc-by", 2: "public-domain"}
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "https://WWW.Example.NET/en/a?x#y", "http://a.net/b", "http://net", "http://xnet/a",
             "https://best-casino.test/win/jackpot/", "https://library.test/en/books/7"]
