@@ -93,6 +93,16 @@ def test_licenses_wrapped_over_lines(spark):
     assert got == {0: "gpl,gpl-3.0", 1: "cc-by", 2: "public-domain"}
 
 
+def test_short_license_names_and_sentences(spark):
+    labels = {"licensed under Apache 2.0": "apache-2.0", "released under MIT": "mit", "LGPLv3": "lgpl-3.0", "AGPLv3": "agpl-3.0",
+              "MPL 2.0": "mpl-2.0", "studied at MIT, licensed by MIT": "", "Apache 2.0 was slow": "", "under BSD, we limit": "",
+              "This is free and unencumbered software\nreleased into the public domain.": "unlicense",
+              "Altered source versions must be plainly marked as such": "zlib", "LGPL-2.1": "lgpl-2.1",
+              "The Software shall be used for Good, not Evil.": "json", "a BSD-2-Clause file": "bsd-2-clause"}
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(spark, list(labels))).collect()}
+    assert [got[k] for k in range(len(labels))] == list(labels.values())
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "https://WWW.Example.NET/en/a?x#y", "http://a.net/b", "http://net", "http://xnet/a",
             "https://best-casino.test/win/jackpot/", "https://library.test/en/books/7"]
