@@ -3,9 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from feedlens.llm import language_model, quality_classifier
+from feedlens.llm.restaurants import Level, draw_tables
 from tests.llm.texts import documents, odd_texts
 
 
@@ -26,12 +28,30 @@ def test_language_scores(spark):
 
 
 def _spelling(model, text):
-    import numpy as np
     from feedlens.llm.perplexity import trigram_codes
     data = np.frombuffer(text.encode(), np.uint8)
     return np.log10(model.probabilities(trigram_codes(data, np.array([0, len(data)])))).sum()
 
 
+def test_table_counts_follow_their_distribution_whatever_the_customers():
+    customers, discount, random = 1000, 0.7, np.random.default_rng(3)
+    tables, logs = np.arange(1, customers + 1), np.full(customers, -np.inf)
+    logs[0] = 0
+    for n in range(1, customers):
+        stay = logs + np.log(np.maximum(n - tables * discount, 1e-300))
+        logs = np.logaddexp(np.append(-np.inf, logs[:-1]), stay)
+    for weight in (0.01, 1.0, 10.0, 100.0):
+        p = np.exp(logs + tables * np.log(weight) - (logs + tables * np.log(weight)).max())
+        mean = (p * tables).sum() / p.sum()
+        drawn = draw_tables(np.full(20000, customers), np.full(20000, weight), discount, random.random((2, 20000)))
+        assert math.isclose(drawn.mean(), mean, rel_tol=0.03)
+    level = Level(np.array([1, 2]), np.array([10**6, 10**6]))
+    level.tables = np.array([10**5, 10**5])  # far from likely, and forgotten after a few sweeps
+    for _ in range(20):
+        level.redraw(np.full(2, 0.01), random)
+    assert level.tables.max() < 100
+
+
 def test_language_model_without_texts(spark):
     assert language_model.score_texts(documents(spark, []), F.lit(True)).count() == 0
     untrained = language_model.score_texts(documents(spark, ["a b", None]), F.lit(None).cast("boolean")).collect()
