@@ -1,19 +1,24 @@
 """Score texts with a hierarchical Pitman-Yor language model learned from the corpus.
 
-Words are drawn in a restaurant whose menu is an endless list of words, spelled by the
-character restaurants of ``restaurants``. Each known word has one table there (the usual
-shortcut of Kneser-Ney smoothing), so its probability follows from how often it occurs and
-how it is spelled; unknown words have their spelling alone.
+Each word is drawn in the restaurant of the word before it. These restaurants share a
+parent, the restaurant of single words: each of their tables is a customer there. Its menu
+is an endless list of words, spelled by the character restaurants of ``restaurants``; each
+known word has one table there (the usual shortcut of Kneser-Ney smoothing).
 
 Counts cover the whole training part. Documents are dealt into chunks of bounded size; each
-chunk sends the hashes and counts of its words, packed, to shards, and gets back the totals
-of the words it holds. No task ever holds the vocabulary.
+chunk sends the hashes and counts of its words and word pairs, packed, to shards, and gets
+back their totals. No task ever holds the vocabulary, nor all pairs of a frequent word.
 
-Letters A-Z count as lower case. Null and empty texts consist of the end token alone.
+Gibbs sweeps draw the tables of every pair anew. The random numbers follow from the hashes,
+so all chunks with a pair draw the same; one of them, its owner, reports the tables.
+
+A text ends with an end token, which is also the context of its first word. Letters A-Z
+count as lower case. Null and empty texts consist of the end token alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,29 +26,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from feedlens.llm.perplexity import count_trigrams, trigram_codes
-from feedlens.llm.restaurants import STRENGTH, RestaurantModel
-from feedlens.llm.words import Words, ranges
+from feedlens.llm.restaurants import STRENGTH, RestaurantModel, draw_tables, normal
+from feedlens.llm.words import Words, mixed, ranges
 from feedlens.session import new_work_dir
 
 CHUNK_BYTES = 4 << 20
+SWEEPS = 2  # each draws all tables anew
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the end token
 
 # Folded bytes share a symbol: the share of one of them, as log10.
 _SHARE = np.zeros(256)
 _SHARE[128:192], _SHARE[192:] = np.log10(1 / 8), np.log10(1 / 4)
 
 
-class Totals(NamedTuple):
-    """Of the training part, ends included: tokens, distinct tokens, texts, and the words' discount."""
+class Root(NamedTuple):
+    """The restaurant of single words: training tokens, distinct ones, customers, and the discount."""
     tokens: int
     distinct: int
-    texts: int
+    customers: int
     discount: float
 
+    def chance(self, customers: np.ndarray, menu: np.ndarray) -> np.ndarray:
+        """Probabilities of words by customers and by their log10 probability on the menu."""
+        fresh = (STRENGTH + self.discount * self.distinct) * 10.0 ** np.maximum(menu, -300)
+        return (np.maximum(customers - self.discount, 0) + fresh) / (STRENGTH + self.customers)
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
+
 
 def _spelled(w: Words, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of chosen words, each closed by a space, and their offsets."""
-    sizes = w.end[word] - w.start[word] + 1
-    at = ranges(w.start[word], sizes)
+    """The bytes of chosen words, each closed by a space, and their offsets; the word after the last is empty."""
+    start, end = np.append(w.start, 0), np.append(w.end, 0)
+    sizes = end[word] - start[word] + 1
+    at = ranges(start[word], sizes)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     data = np.append(w.data, np.uint8(32))[at]
     data[offsets[1:] - 1] = 32
@@ -61,49 +78,124 @@ def fit_spelling(texts: DataFrame) -> RestaurantModel:
     return RestaurantModel(counts["code"].to_numpy(), counts["n"].to_numpy())
 
 
-def _chunk_words(w: Words, learning: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
-    """Distinct hashes by shard, their training counts, one place of each, and the word's number at each place."""
-    hashes, one, number = np.unique(w.hashes, return_index=True, return_inverse=True)
-    counts = np.bincount(number, learning[w.row], len(hashes)).astype(np.int64)
-    shard = (hashes >> np.uint64(32)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    back = np.empty(len(order), np.int64)
-    back[order] = np.arange(len(order))
-    return hashes[order], shard[order].astype(np.int64), counts[order], one[order], back[number]
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in the smallest type that holds them, after the type's letter."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return kind.char.encode() + values.astype(kind).tobytes()
 
 
-def _load(table: pa.Table) -> tuple[Words, np.ndarray]:
-    rows = table.select(["id", "text", "learn"]).combine_chunks().to_batches()[0]
-    return Words(rows, "text", lower=True), rows.column(2).to_numpy(zero_copy_only=False).astype(bool)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[1:], packed[:1].decode()).astype(np.int64)
 
 
-def _word_totals(dealt: DataFrame, shards: int) -> DataFrame:
-    """(chunk, shard, totals) in the order of ``_chunk_words``; known, once and twice count a shard's words once."""
+def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Two rows of uniform values that follow from the hashes."""
+    return np.stack([(mixed(hashes + np.uint64(2 * seed + k + 1)) >> np.uint64(11)) * 2.0**-53 for k in range(2)])
 
-    def send(table: pa.Table) -> pa.Table:
-        w, learning = _load(table)
-        hashes, shard, counts, _, _ = _chunk_words(w, learning, shards)
-        first = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])[: len(shard)])
-        ends = np.append(first[1:], len(shard))
+
+class _Distinct:
+    """Distinct hashes in the order of their shards, with their training counts and places."""
+
+    def __init__(self, hashes: np.ndarray, learning: np.ndarray, shards: int):
+        own, one, number = np.unique(hashes, return_index=True, return_inverse=True)
+        shard = ((own >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        self.hashes, self.shard, self.one, self.number = own[order], shard[order], one[order], back[number]
+        self.counts = np.bincount(self.number, learning, len(own)).astype(np.int64)
+
+    def send(self, chunk: int, *values: np.ndarray) -> pa.Table:
+        """One row for each shard."""
+        first = np.flatnonzero(np.diff(self.shard, prepend=-1))
+        parts = list(zip(first, np.append(first[1:], len(self.shard))))
         return pa.table({
-            "shard": pa.array(shard[first]), "chunk": pa.array(np.full(len(first), table.column("chunk")[0].as_py())),
-            "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
-        _, at = np.unique(np.concatenate(packed), return_inverse=True)
-        totals = np.bincount(at, counts).astype(np.int64)
-        parts = np.split(totals[at], np.cumsum([len(p) for p in packed])[:-1])
-        stats = np.zeros((3, len(parts)), np.int64)
-        stats[:, 0] = (totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum()
-        return pa.table([table.column("chunk"), table.column("shard"), pa.array([p.tobytes() for p in parts], pa.binary()),
-                         *map(pa.array, stats)], ["chunk", "shard", "totals", "known", "once", "twice"])
-
-    sent = dealt.groupBy("chunk").applyInArrow(send, "shard long, chunk long, hashes binary, counts binary")
-    return sent.groupBy("shard").applyInArrow(
-        add, "chunk long, shard long, totals binary, known long, once long, twice long")
+            "shard": pa.array(self.shard[first]), "chunk": pa.array(np.full(len(first), chunk)),
+            "hashes": pa.array([self.hashes[a:b].tobytes() for a, b in parts], pa.binary()),
+            "counts": pa.array([_pack(np.concatenate([v[a:b] for v in values])) for a, b in parts], pa.binary())})
+
+
+PAIRS = -1
+SENT = "shard long, chunk long, hashes binary, counts binary"
+REPLY = "chunk long, shard long, sweep int, totals binary, stats array<long>"
+
+
+def _add(table: pa.Table, sweep: int) -> pa.Table:
+    """Totals of a shard for each chunk: of words after a sweep, in three rows; of pairs (``PAIRS``), with an owner's mark.
+
+    ``stats``, once a shard: the sum of the counts, distinct ones, and in the last row of totals the
+    sum, those of one and those of two."""
+    table = table.sort_by("chunk")
+    packed = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
+    rows = 1 if sweep == PAIRS else 3
+    counts = np.concatenate([_unpack(x).reshape(rows, -1) for x in table.column("counts").to_pylist()], axis=1)
+    _, one, at = np.unique(np.concatenate(packed), return_index=True, return_inverse=True)
+    totals = np.stack([np.bincount(at, c, len(one)).astype(np.int64) for c in counts])
+    stats = [totals[0].sum(), (totals[0] > 0).sum(), totals[-1].sum(), (totals[-1] == 1).sum(), (totals[-1] == 2).sum()]
+    replies = totals[:, at]
+    if sweep == PAIRS:
+        replies = 2 * replies
+        replies[0, one] += 1
+    parts = np.split(replies, np.cumsum([len(p) for p in packed])[:-1], axis=1)
+    return pa.table({
+        "chunk": table.column("chunk"), "shard": table.column("shard"), "sweep": pa.array([sweep] * len(parts), pa.int32()),
+        "totals": pa.array([_pack(p.ravel()) for p in parts], pa.binary()),
+        "stats": pa.array([[int(x) for x in stats]] + [[0] * 5] * (len(parts) - 1), pa.list_(pa.int64()))})
+
+
+class _Chunk:
+    """The texts of one chunk as tokens and pairs of tokens."""
+
+    def __init__(self, table: pa.Table, shards: int):
+        rows = table.select(["id", "text", "learn"]).combine_chunks().to_batches()[0]
+        self.w = w = Words(rows, "text", lower=True)
+        self.learn = rows.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        self.chunk = table.column("chunk")[0].as_py()
+        ends = w.first[1:]
+        tokens = np.insert(w.hashes, ends, END)
+        self.word = np.insert(np.arange(len(w.start)), ends, len(w.start))
+        learning = np.repeat(self.learn, w.counts + 1)
+        self.first = w.first + np.arange(len(w.first))
+        self.words = _Distinct(tokens, learning, shards)
+        # The last token of a chunk is an end, so it can stand before the first.
+        self.pairs = _Distinct(mixed(np.roll(tokens, 1) * np.uint64(0xD6E8FEB86659FD93) + tokens), learning, shards)
+        self.context, self.dish = self.words.number[self.pairs.one - 1], self.words.number[self.pairs.one]
+
+    def read(self, replies: pa.Table) -> None:
+        """Totals of pairs, and by sweep those of words: counts, tables as context, customers in the root."""
+        replies = replies.sort_by("shard")
+        found = {}
+        for sweep, packed in zip(replies.column("sweep").to_pylist(), replies.column("totals").to_pylist()):
+            found.setdefault(sweep, []).append(_unpack(packed))
+        pairs = np.concatenate(found.pop(PAIRS))
+        self.totals, self.owned = pairs >> 1, pairs & 1
+        self.after = {sweep: np.concatenate([x.reshape(3, -1) for x in parts], axis=1) for sweep, parts in found.items()}
+
+    def menu(self, spelling: RestaurantModel) -> np.ndarray:
+        """log10 probability of each distinct word's spelling."""
+        data, offsets = _spelled(self.w, self.word[self.words.one])
+        codes = trigram_codes(data, offsets)
+        seen = np.flatnonzero(np.bincount(codes, minlength=1))
+        table = np.zeros(seen[-1] + 1)
+        table[seen] = np.log10(spelling.probabilities(seen))
+        return np.diff(np.concatenate([[0.0], np.cumsum(table[codes] + _SHARE[data])])[offsets])
+
+    def seat(self, sweep: int, root: Root | None, menu: np.ndarray | None, discount: float) -> np.ndarray:
+        """Tables of each pair in a sweep, drawn given the state after the one before; one each in the first."""
+        tables = np.minimum(self.totals, 1)
+        if root is None:
+            return tables
+        _, opened, customers = self.after[sweep - 1]
+        chance = root.chance(customers, menu)
+        many = np.flatnonzero(self.totals > 1)
+        context = self.context[many]
+        shape = STRENGTH / discount + opened[context]
+        # A gamma variable for each context, by the cube of a normal one.
+        noise = normal(_uniform(self.words.hashes[context], sweep))
+        rate = shape * np.maximum(1 - 1 / (9 * shape) + noise / (3 * np.sqrt(shape)), 0.01) ** 3
+        tables[many] = draw_tables(self.totals[many], discount * rate * chance[self.dish[many]], discount,
+                                   _uniform(self.pairs.hashes[many], sweep))
+        return tables
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,49 +203,61 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     ``learn`` marks the documents that the model learns from; null means no. ``base_score``
     is the log10 probability under single tokens with add-one smoothing, ``score`` under the model."""
-    root = new_work_dir(docs.sparkSession, "language-model")
+    spark = docs.sparkSession
+    root_dir = new_work_dir(spark, "language-model")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     spelling = fit_spelling(texts.where("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("id", F.length("text")), F.lit(chunks))).repartition("chunk")
-    _word_totals(dealt, chunks).write.parquet(f"{root}/totals")
-    found = docs.sparkSession.read.parquet(f"{root}/totals")
-    stats = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "once", "twice"))).first()
-    n_texts, n_words = texts.where("learn").agg(F.count("*"), F.coalesce(F.sum(F.size(F.expr(
-        r"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '')"))), F.lit(0))).first()
-    totals = Totals(n_words + n_texts, stats[0] + (n_texts > 0), n_texts, stats[1] / max(stats[1] + 2 * stats[2], 1))
-
-    def chance(count: np.ndarray, menu: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens by count and by their log10 probability on the menu."""
-        fresh = (STRENGTH + totals.discount * totals.distinct) * 10.0 ** np.maximum(menu, -300)
-        return np.log10((np.maximum(count - totals.discount, 0) + fresh) / (STRENGTH + totals.tokens))
 
-    def base(count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 1) / (totals.tokens + totals.distinct + 1))
+    def stored(sent: DataFrame, name: str, sweep: int) -> tuple[DataFrame, list[int]]:
+        replies = sent.groupBy("shard").applyInArrow(lambda table: _add(table, sweep), REPLY)
+        replies.write.option("compression", "zstd").parquet(f"{root_dir}/{name}")
+        found = spark.read.schema(REPLY).parquet(f"{root_dir}/{name}")
+        return found, list(found.agg(*(F.coalesce(F.sum(F.get("stats", F.lit(k))), F.lit(0)) for k in range(5))).first())
+
+    def send_pairs(table: pa.Table) -> pa.Table:
+        c = _Chunk(table, chunks)
+        return c.pairs.send(c.chunk, c.pairs.counts)
+
+    pairs, stats = stored(dealt.groupBy("chunk").applyInArrow(send_pairs, SENT), "pairs", PAIRS)
+    discount = _discount(*stats[3:])
+
+    def seating(sweep: int, root: Root | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def send_words(own: pa.Table, replies: pa.Table) -> pa.Table:
+            c = _Chunk(own, chunks)
+            c.read(replies)
+            tables = c.owned * c.seat(sweep, root, c.menu(spelling) if root else None, discount)
+            sums = [np.bincount(at, tables, len(c.words.hashes)).astype(np.int64) for at in (c.context, c.dish)]
+            return c.words.send(c.chunk, c.words.counts, *sums)
+        return send_words
+
+    replies, before, root = pairs, None, None
+    for sweep in range(SWEEPS + 1):
+        sent = dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(seating(sweep, root), SENT)
+        words, stats = stored(sent, f"words-{sweep}", sweep)
+        before, root = root, Root(*stats[:3], _discount(*stats[3:]))
+        replies = pairs.union(words) if sweep < SWEEPS else replies.union(words)
 
     def score(own: pa.Table, replies: pa.Table) -> pa.Table:
-        w, learning = _load(own)
-        replies = replies.sort_by("shard")
-        counts = np.concatenate([np.empty(0, np.int64), *(
-            np.frombuffer(x, np.int64) for x in replies.column("totals").to_pylist())])
-        _, _, _, one, number = _chunk_words(w, learning, chunks)
-        data, offsets = _spelled(w, one)
-        codes = trigram_codes(data, offsets)
-        seen = np.flatnonzero(np.bincount(codes, minlength=1))
-        table = np.zeros(seen[-1] + 1 if len(seen) else 1)
-        table[seen] = np.log10(spelling.probabilities(seen))
-        menu = np.diff(np.concatenate([[0.0], np.cumsum(table[codes] + _SHARE[data])])[offsets])
-        by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[number])])[w.first])
-        end = np.array([totals.texts]), np.log10(spelling.probabilities(np.array([0])))
+        c = _Chunk(own, chunks)
+        c.read(replies)
+        menu = c.menu(spelling)
+        tables = c.seat(SWEEPS, before, menu, discount)  # as in the last sweep
+        counts, opened, customers = c.after[SWEEPS]
+        fresh = (STRENGTH + discount * opened[c.context]) * root.chance(customers, menu)[c.dish]
+        under_model = np.log10((c.totals - discount * tables + fresh) / (STRENGTH + counts[c.context]))
+        base = np.log10((counts + 1) / (root.tokens + root.distinct + 1))
+        by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[c.first])
         return pa.table([
-            w.rows.column(0), pa.array(learning), pa.array(w.counts + 1),
-            pa.array(by_text((counts > 0).astype(np.int64)) + (totals.texts > 0)),
-            pa.array(np.full(len(w.counts), totals.tokens)), pa.array(by_text(base(counts)) + base(end[0])),
-            pa.array(by_text(chance(counts, menu)) + chance(*end))],
+            c.w.rows.column(0), pa.array(c.learn), pa.array(c.w.counts + 1),
+            pa.array(by_text((counts > 0).astype(np.int64)[c.words.number])),
+            pa.array(np.full(len(c.learn), root.tokens)), pa.array(by_text(base[c.words.number])),
+            pa.array(by_text(under_model[c.pairs.number]))],
             ["id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return dealt.groupBy("chunk").cogroup(found.select("chunk", "shard", "totals").groupBy("chunk")).applyInArrow(
+    return dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
         score, f"id {docs.schema[key].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, "
                "train_tokens long, base_score double, score double")
 

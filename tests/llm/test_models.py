@@ -33,6 +33,15 @@ def _spelling(model, text):
     return np.log10(model.probabilities(trigram_codes(data, np.array([0, len(data)])))).sum()
 
 
+def test_words_in_their_usual_order_score_higher(spark):
+    usual = "quiet river winter morning yellow paper garden letter"
+    texts = [usual] * 20 + [" ".join(reversed(usual.split())), usual]
+    got = {r["id"]: r for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") < 20).collect()}
+    assert math.isclose(got[20]["base_score"], got[21]["base_score"])
+    assert got[21]["score"] > got[20]["score"] + 5
+    assert math.isclose(got[21]["score"], got[0]["score"])
+
+
 def test_table_counts_follow_their_distribution_whatever_the_customers():
     customers, discount, random = 1000, 0.7, np.random.default_rng(3)
     tables, logs = np.arange(1, customers + 1), np.full(customers, -np.inf)
