@@ -329,8 +329,9 @@ def sentiment_backfill(spark: SparkSession, data_dir: str, root: str | None = No
 
     ``root`` is the lasting folder of the table; without one, each run writes a table of its own.
 
-    Dynamic partition overwrite replaces only the days being written, so a rerun
-    replaces those days instead of appending to them. Each task writes its own rows,
+    Dynamic partition overwrite replaces the days being written. Every day stored before
+    gets a row without an id, so days that lost their last post are replaced as well and
+    no outdated rating stays behind. Each task writes its own rows,
     sorted by day so it holds one open file at a time; a day is never funnelled
     through a single task.
     """
@@ -342,12 +343,17 @@ def sentiment_backfill(spark: SparkSession, data_dir: str, root: str | None = No
            .select("post_id", F.to_date("created_at").alias("day"), "created_at", "user_id",
                    F.coalesce("sentences", F.lit(0)).alias("sentences"), "sentiment", "label"))
     path = f"{root or new_work_dir(spark, 'sentiment_backfill')}/rated_posts"
+    if path_exists(spark, path):
+        stored = spark.read.schema("day DATE").parquet(path).distinct().collect()  # one row a day
+        marks = spark.createDataFrame([(r["day"],) for r in stored], "day DATE")
+        out = out.unionByName(marks, allowMissingColumns=True)
     (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     back = spark.read.schema(
         "post_id BIGINT, created_at TIMESTAMP, user_id BIGINT, sentences INT, sentiment INT, "
         "label STRING, day DATE").parquet(path)
-    return back.select("post_id", "day", "created_at", "user_id", "sentences", "sentiment", "label")
+    return back.where("post_id IS NOT NULL").select(
+        "post_id", "day", "created_at", "user_id", "sentences", "sentiment", "label")
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 20,
