@@ -10,7 +10,8 @@ chunk sends the hashes and counts of its words and word pairs, packed, to shards
 back their totals. No task ever holds the vocabulary, nor all pairs of a frequent word.
 
 Gibbs sweeps draw the tables of every pair anew. The random numbers follow from the hashes,
-so all chunks with a pair draw the same; one of them, its owner, reports the tables.
+so all chunks with a pair draw the same; one of them, its owner, reports the tables. The
+probability of a word is averaged over the sweeps.
 
 A text ends with an end token, which is also the context of its first word. Letters A-Z
 count as lower case. Null and empty texts consist of the end token alone.
@@ -93,17 +94,25 @@ def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
     return np.stack([(mixed(hashes + np.uint64(2 * seed + k + 1)) >> np.uint64(11)) * 2.0**-53 for k in range(2)])
 
 
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, a place of each, and by place the number of its value."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 class _Distinct:
     """Distinct hashes in the order of their shards, with their training counts and places."""
 
     def __init__(self, hashes: np.ndarray, learning: np.ndarray, shards: int):
-        own, one, number = np.unique(hashes, return_index=True, return_inverse=True)
-        shard = ((own >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        back = np.empty(len(order), np.int64)
-        back[order] = np.arange(len(order))
-        self.hashes, self.shard, self.one, self.number = own[order], shard[order], one[order], back[number]
-        self.counts = np.bincount(self.number, learning, len(own)).astype(np.int64)
+        self.hashes, self.one, self.number = _numbered(hashes)
+        # Shards are ranges of hashes, so the order by hash is the one by shard.
+        self.shard = ((self.hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        self.counts = np.bincount(self.number, learning, len(self.hashes)).astype(np.int64)
 
     def send(self, chunk: int, *values: np.ndarray) -> pa.Table:
         """One row for each shard."""
@@ -129,7 +138,7 @@ def _add(table: pa.Table, sweep: int) -> pa.Table:
     packed = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
     rows = 1 if sweep == PAIRS else 3
     counts = np.concatenate([_unpack(x).reshape(rows, -1) for x in table.column("counts").to_pylist()], axis=1)
-    _, one, at = np.unique(np.concatenate(packed), return_index=True, return_inverse=True)
+    _, one, at = _numbered(np.concatenate(packed))
     totals = np.stack([np.bincount(at, c, len(one)).astype(np.int64) for c in counts])
     stats = [totals[0].sum(), (totals[0] > 0).sum(), totals[-1].sum(), (totals[-1] == 1).sum(), (totals[-1] == 2).sum()]
     replies = totals[:, at]
@@ -233,21 +242,25 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             return c.words.send(c.chunk, c.words.counts, *sums)
         return send_words
 
-    replies, before, root = pairs, None, None
+    latest, replies, roots = pairs, pairs, []
     for sweep in range(SWEEPS + 1):
-        sent = dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(seating(sweep, root), SENT)
+        sent = dealt.groupBy("chunk").cogroup(latest.groupBy("chunk")).applyInArrow(
+            seating(sweep, roots[-1] if roots else None), SENT)
         words, stats = stored(sent, f"words-{sweep}", sweep)
-        before, root = root, Root(*stats[:3], _discount(*stats[3:]))
-        replies = pairs.union(words) if sweep < SWEEPS else replies.union(words)
+        roots.append(Root(*stats[:3], _discount(*stats[3:])))
+        latest, replies = pairs.union(words), replies.union(words)
 
     def score(own: pa.Table, replies: pa.Table) -> pa.Table:
         c = _Chunk(own, chunks)
         c.read(replies)
         menu = c.menu(spelling)
-        tables = c.seat(SWEEPS, before, menu, discount)  # as in the last sweep
-        counts, opened, customers = c.after[SWEEPS]
-        fresh = (STRENGTH + discount * opened[c.context]) * root.chance(customers, menu)[c.dish]
-        under_model = np.log10((c.totals - discount * tables + fresh) / (STRENGTH + counts[c.context]))
+        chance = 0.0
+        for sweep in range(1, SWEEPS + 1):
+            tables = c.seat(sweep, roots[sweep - 1], menu, discount)  # as it was drawn in that sweep
+            counts, opened, customers = c.after[sweep]
+            fresh = (STRENGTH + discount * opened[c.context]) * roots[sweep].chance(customers, menu)[c.dish]
+            chance = chance + (c.totals - discount * tables + fresh) / (STRENGTH + counts[c.context])
+        under_model, root = np.log10(chance / SWEEPS), roots[-1]
         base = np.log10((counts + 1) / (root.tokens + root.distinct + 1))
         by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[c.first])
         return pa.table([
