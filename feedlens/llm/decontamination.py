@@ -8,8 +8,9 @@ least, so probing each byte with up to two flipped bits finds all of them. Those
 are then compared exactly, by the weighted Jaccard similarity of their shingles, a
 shingle's weight being its count.
 
-Letters A-Z count as lower case; null and empty texts hold no leak. Items of fewer than
-five words are not searched: such short passages occur by chance. Items are taken in
+Letters A-Z count as lower case; null and empty texts hold no leak. An item of fewer than
+five words is a single shingle, so only the same words are similar to it. Of equally similar
+windows the first is reported; repeated rows are searched each. Items are taken in
 blocks of bounded size, each a pass over the documents, so the benchmark may be large.
 """
 
@@ -29,6 +30,7 @@ MIN_SIMILARITY = 0.8
 BYTE_FLIPS = 2
 RADIUS = 8 * (BYTE_FLIPS + 1) - 1
 ITEM_BLOCK = 4096  # items that one pass looks for; bounds what a task receives
+COMPARED = 1 << 22  # windows times items that are looked up at once
 
 
 def _bit_sums(shingles: np.ndarray) -> np.ndarray:
@@ -53,14 +55,18 @@ class ItemIndex:
 
     def __init__(self, ids: list, texts: list[str]):
         w = Words(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text", lower=True)
-        self.ids, self.items, by_size = [], [], {}
-        for item, a, b in zip(ids, w.first, w.first[1:]):
-            if b - a >= SHINGLE_WORDS:
-                by_size.setdefault(int(b - a), []).append(len(self.ids))
+        self.ids, self.items, by_size, self.short = [], [], {}, {}
+        for item, a, b in zip(ids, w.first.tolist(), w.first[1:].tolist()):
+            if b > a:
+                self.items.append(run_hashes(w.hashes[a:b], min(b - a, SHINGLE_WORDS)))
+                if b - a < SHINGLE_WORDS:
+                    self.short.setdefault(b - a, {}).setdefault(int(self.items[-1][0]), []).append(len(self.ids))
+                else:
+                    by_size.setdefault(b - a, []).append(len(self.ids))
                 self.ids.append(item)
-                self.items.append(run_hashes(w.hashes[a:b], SHINGLE_WORDS))
         self.counts = [Counter(x.tolist()) for x in self.items]
-        pairs = sorted({(int(h), len(x)) for x in self.items for h in x})  # a shingle and the sizes it occurs in
+        # Each shingle with the sizes it occurs in.
+        pairs = sorted({(int(h), len(self.items[k])) for members in by_size.values() for k in members for h in self.items[k]})
         self.shingles = np.array([h for h, _ in pairs], np.uint64)
         self.sizes = np.array([n for _, n in pairs], np.int64)
         self.likely = np.zeros(1 << 16, bool)
@@ -77,6 +83,10 @@ class ItemIndex:
     def within_radius(self, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) for every pair of fingerprints within ``RADIUS`` bits."""
         members, prints, near = self.by_size[size]
+        step = max(COMPARED // len(members), 1)
+        if len(windows) > step:
+            parts = [(first, *self.within_radius(windows[first : first + step], size)) for first in range(0, len(windows), step)]
+            return np.concatenate([first + w for first, w, _ in parts]), np.concatenate([item for *_, item in parts])
         probes = windows.view(np.uint8).reshape(-1, 8)
         candidates = np.zeros((len(windows), len(members)), bool)
         for position in range(8):
@@ -87,6 +97,7 @@ class ItemIndex:
 
     def leaks(self, w: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """(row, item, first word, words, similarity) of the most similar window of each item in a text."""
+        yield from self._short_leaks(w)
         runs, at = w.runs(SHINGLE_WORDS)
         hits = np.flatnonzero(self.likely[runs >> np.uint64(48)])
         low, high = (np.searchsorted(self.shingles, runs[hits], side) for side in ("left", "right"))
@@ -113,6 +124,16 @@ class ItemIndex:
             for item, (s, n, score) in found.items():
                 yield row, int(item), s, n, score
 
+    def _short_leaks(self, w: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        for size, items in self.short.items():
+            runs, at = w.runs(size)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            _, first = np.unique(np.stack([w.row[at[hits]].astype(np.uint64), runs[hits]]), axis=1, return_index=True)
+            for place in hits[first].tolist():
+                row = int(w.row[at[place]])
+                for item in items[int(runs[place])]:
+                    yield row, item, int(at[place] - w.first[row]), size, 1.0
+
 
 def item_indexes(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
     """The indexes of a benchmark's items, ``ITEM_BLOCK`` of them in each on average."""

@@ -148,10 +148,12 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      shingle: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group: the smallest id.
 
-    Rows that repeat an id count once; rows without an id cannot be told apart and all stay.
+    Rows that repeat id and text count once; different texts under one id are different
+    documents. Rows without an id cannot be told apart and all stay.
     """
-    kept = near_duplicates(docs, key, text, shingle).where("id = component").select("id").distinct()
-    row = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"))
+    own = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    row = docs.select(F.struct("*").alias("row"), own.alias("id"), F.col(text).alias("text"))
+    kept = near_duplicates(row, "id", "text", shingle).where("id = component").select("id").distinct()
     with_id = row.where("id is not null").join(kept, "id", "left_semi").dropDuplicates(["id"])
     return with_id.select("row.*").union(row.where("id is null").select("row.*"))
 

@@ -1,10 +1,12 @@
 """Near-duplicates, repeated passages and leaked items against brute force."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from feedlens.llm import decontamination, repeated_passages, simhash
 from feedlens.llm.components import connected_components
@@ -66,6 +68,12 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    docs = documents(spark, [sentence(7, 90), sentence(8, 90)]).withColumn("doc_id", F.lit(5).cast("long"))
+    kept = simhash.keep_one_of_each(docs.union(docs))
+    assert sorted(r["text"] for r in kept.collect()) == sorted([sentence(7, 90), sentence(8, 90)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id as a", "id - 1 as b")
     assert {(r["node"], r["root"]) for r in connected_components(spark, links).collect()} == {(k, 0) for k in range(60)}
@@ -86,14 +94,34 @@ def test_repeated_passages_equal_brute_force(spark, hot):
 
 
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
-    item, short, other = sentence(1, 40), "of the", sentence(99, 30)
+    item, short, other = sentence(1, 40), "write TO", sentence(99, 30)
     benchmark = spark.createDataFrame([(0, item), (1, short), (2, other), (3, None), (0, item)], "item_id long, text string")
     docs = documents(spark)
     found = {(r["doc_id"], r["item_id"], r["n_words"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(9, 0, 40), (10, 0, 40), (11, 0, 40)}
+    assert found == {(9, 0, 40), (10, 0, 40), (11, 0, 40), (14, 1, 2)}
     clean = decontamination.drop_leaks(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r["doc_id"] for r in clean.select("doc_id").collect()} == set(range(len(odd_texts()))) - {9, 10, 11}
+    assert {r["doc_id"] for r in clean.select("doc_id").collect()} == set(range(len(odd_texts()))) - {9, 10, 11, 14}
+
+
+def test_leaks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "COMPARED", 50)  # many blocks of windows
+    items = [sentence(s, n) for s, n in ((1, 40), (3, 12), (10, 25), (12, 7), (21, 3), (5, 2))] + ["the stone of", "same same"]
+    texts = odd_texts() + [" ".join(sentence(10, 25).split()[:-1] + ["changed", "end"])]
+    shingles = lambda words: Counter(tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1)))
+    expected = set()
+    for d, text in enumerate(texts):
+        words = (text or "").encode().lower().split()
+        for i, item in enumerate(items):
+            own = item.encode().lower().split()
+            counts, size = shingles(own), min(len(own), len(words)) if len(own) > 4 else len(own)
+            for k in range(len(words) - size + 1 if words else 0):
+                window = shingles(words[k : k + size])
+                if (window & counts).total() >= 0.8 * (window | counts).total():
+                    expected.add((d, i))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) > 8
 
 
 def test_a_document_shorter_than_the_item_can_leak_it(spark):
