@@ -6,7 +6,7 @@ those of their neighbours and adds, for example, phone numbers in national notat
 trained from a small labelled table built below. Words without a digit or ``@`` are always
 outside, which splits a text into short chains that are decoded in batches.
 
-Null and empty texts hold no personal data. Offsets count code points, ends are exclusive.
+Null and empty texts hold no personal data; repeated rows are read each. Offsets count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ _NOT_DIGIT = re.compile("[^0-9]+")
 
 Span = tuple[str, int, int]
 
+CHAIN_BLOCK = 1 << 15  # words, with padding, that are decoded together; a longer chain is alone
+SHORT_WORD = 64        # characters; shapes of shorter words are remembered
+
 # The labelled table: made-up sentences around made-up values. A slot takes every value in turn.
 SENTENCES = ["call {} today", "my number is {} .", "write to {} or wait", "{}", "contact : {} , thanks",
              "paid with {} in may", "the host {} is down", "see {} and 12 others", "since 1998 {} again"]
@@ -95,17 +98,19 @@ _RUN = re.compile(r"[0-9]+|[^\W\d_]+")
 _EDGE = ".,;:!?\"'<>[]{}"
 
 
-@lru_cache(maxsize=50_000)
 def word_shape(word: str) -> str:
     """``(736)`` becomes ``(3)``: letters as ``a``, digits as the length of their run."""
-    return _RUN.sub(lambda m: str(min(len(m[0]), 9)) if m[0][0].isdigit() else "a", word[:64].strip(_EDGE))
+    return _RUN.sub(lambda m: str(min(len(m[0]), 9)) if m[0][0].isdigit() else "a", word.strip(_EDGE))
+
+
+_remembered_shape = lru_cache(maxsize=50_000)(word_shape)
 
 
 def _features(chain: list[str]) -> list[list[str]]:
-    shapes = ["", *map(word_shape, chain), ""]
+    shapes = ["", *(_remembered_shape(w) if len(w) <= SHORT_WORD else word_shape(w) for w in chain), ""]
     out = []
     for before, own, after, word in zip(shapes, shapes[1:], shapes[2:], chain):
-        out.append(["=" + own, "<" + before, ">" + after, f"n{min(len(_digits(word[:64])), 17)}",
+        out.append(["=" + own, "<" + before, ">" + after, f"n{min(len(_digits(word)), 17)}",
                     "all", "@" if "@" in word else "-"])
     return out
 
@@ -145,6 +150,18 @@ def _plausible(kind: str, value: str) -> bool:
             "phone": 9 <= len(digits) <= 15 and not re.search("[A-Za-z@/:,]", value)}[kind]
 
 
+def _blocks(lengths: list[int]) -> Iterator[list[int]]:
+    """Chains by length, in blocks that hold few words even when all are padded to the longest."""
+    block: list[int] = []
+    for k in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if block and (len(block) + 1) * lengths[k] > CHAIN_BLOCK:
+            yield block
+            block = []
+        block.append(k)
+    if block:
+        yield block
+
+
 def field_spans(texts: list[str], field: ChainField) -> list[list[Span]]:
     """What the random field finds in each text."""
     chains, owners = [], []
@@ -162,8 +179,7 @@ def field_spans(texts: list[str], field: ChainField) -> list[list[Span]]:
             chains.append(words)
             owners.append(row)
     found: list[list[Span]] = [[] for _ in texts]
-    order = sorted(range(len(chains)), key=lambda k: len(chains[k]))
-    for part in (order[k : k + 2000] for k in range(0, len(order), 2000)):
+    for part in _blocks([len(c) for c in chains]):
         scores = [field.scores(_features([texts[owners[k]][a:b] for a, b in chains[k]])) for k in part]
         for k, labels in zip(part, field.decode(scores)):
             starts = [t for t, x in enumerate(labels) if x and (x % 2 or not t or labels[t - 1] not in (x, x - 1))]

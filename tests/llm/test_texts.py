@@ -66,6 +66,19 @@ def test_random_field_adds_what_patterns_miss(spark):
     assert all(by_id[k] == t for k, t in enumerate(odd_texts()) if k != 14)
 
 
+def test_one_long_chain_among_short_ones_takes_little_room():
+    import tracemalloc
+    field = personal_data.fit_field()
+    # Made-up numbers: a text of 100,000 of them among short ones, one of which is a phone number.
+    texts = ["7 " * 100_000] + ["call 212-555-0147 or 12"] * 2000
+    tracemalloc.start()
+    found = personal_data.field_spans(texts, field)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == [] and all(spans == [("phone", 5, 17)] for spans in found[1:])
+    assert peak < 500e6
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     model_file, texts = sentencepiece.default_model(), odd_texts() + ["  two  spaces ", "tab\tand\nline", "🙂 ok"]
     library = SentencePieceProcessor(model_file=model_file)
