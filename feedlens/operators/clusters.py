@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.common import bounded_broadcast
@@ -196,6 +196,23 @@ def _lloyd_step(centers: np.ndarray):
     return step
 
 
+def _model_table(spark: SparkSession, centers: np.ndarray) -> DataFrame:
+    return spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centers)],
+                                 "cluster int, center array<double>")
+
+
+def _farthest(vectors: DataFrame, arrays: DataFrame, centers: np.ndarray) -> np.ndarray | None:
+    """The vector that is farthest from its nearest center, or None if each stands on one."""
+    far = (nearest_wide(vectors, _model_table(arrays.sparkSession, centers)).where("distance > 0")
+           .orderBy(F.desc("distance"), "post_id").first())
+    if far is None:
+        return None
+    entries = arrays.where(F.col("post_id") == far["post_id"]).first()
+    vector = np.zeros(centers.shape[1])
+    vector[np.array(entries["idx"], dtype=np.int64)] = entries["val"]
+    return vector
+
+
 def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool = False,
                num_features: int = 1000,
                id_col: str = "post_id", text_col: str = "text") -> DataFrame:
@@ -205,7 +222,8 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
     iteration is a single pass: every task finds the nearest center of its vectors
     with NumPy and emits k partial sums, which Spark adds per (cluster, bucket).
     Only the centers, k * num_features doubles, go back to the driver between
-    iterations. Output (cluster, center, size, cost) is a fixed point: each center
+    iterations. A cluster that loses its last vector starts again at the vector farthest from
+    all centers, so none stays empty while there are enough distinct vectors. Output (cluster, center, size, cost) is a fixed point: each center
     is the mean of the vectors nearest to it (lowest id on ties).
     """
     spark = posts.sparkSession
@@ -234,10 +252,14 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
         new_centers[filled] = sums[filled] / sizes[filled][:, None]
         moved = np.abs(new_centers - centers).max(initial=0.0) > 1e-9
         centers = new_centers
+        # One at a time, once the others stand still: each refill lowers the total distance.
+        if not moved and not filled.all():
+            vector = _farthest(vectors, arrays, centers)
+            if vector is not None:
+                centers[np.flatnonzero(~filled)[0]], moved = vector, True
         if not moved:
             break
-    model = spark.createDataFrame([(i, [float(v) for v in centers[i]]) for i in range(len(centers))],
-                                  "cluster int, center array<double>")
+    model = _model_table(spark, centers)
     final = nearest_wide(vectors, model)
     stats = final.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
                                          F.sum("distance").alias("cost"))

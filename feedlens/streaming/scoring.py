@@ -50,13 +50,14 @@ def batch_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> DataFra
             .drop("_rn"))
 
 
-def show_preview(df: DataFrame, n: int = 10, order: str = "post_id") -> None:
-    """Print the first rows of each landing batch on the console, as a live view.
+def show_preview(df: DataFrame, n: int = 10, order: str = "post_id", batches: int = 10) -> None:
+    """Print the first rows of the newest landing batches on the console, as a live view.
 
-    Rows arrive here one partition at a time, so a long catch-up doesn't fill memory.
+    At most ``batches * n`` rows come to the console, however much has landed since the last view.
     """
+    newest = [r["batch_id"] for r in df.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(batches).collect()]
     batch = None
-    for row in batch_preview(df, n, order).orderBy("batch_id", order).toLocalIterator():
+    for row in batch_preview(df.where(F.col("batch_id").isin(newest)), n, order).orderBy("batch_id", order).collect():
         if row["batch_id"] != batch:
             batch = row["batch_id"]
             print(f"batch {batch}")

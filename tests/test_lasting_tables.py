@@ -40,6 +40,8 @@ def test_preview_shows_rows_of_every_landing_batch(spark, capsys):
     shown = capsys.readouterr().out.split("\n")
     assert [line for line in shown if line] == [
         line for batch in (1, 2, 3) for line in (f"batch {batch}", "  0 | text 0", "  1 | text 1")]
+    show_preview(spark.createDataFrame(rows, "batch_id BIGINT, post_id BIGINT, text STRING"), n=1, batches=2)
+    assert capsys.readouterr().out.split("\n")[:-1] == ["batch 2", "  0 | text 0", "batch 3", "  0 | text 0"]
 
 
 def test_archive_keeps_the_latest_version_and_replaces_a_batch_alone(spark, work_dir):

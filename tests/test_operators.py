@@ -201,3 +201,18 @@ def test_validation_findings(spark):
     got = {r.phrase_id: (r.finding, r.duplicate_of)
            for r in K.phrase_findings(K.phrase_load(phrases)).collect()}
     assert got == {2: ("duplicate", 1), 3: ("no_tokens", None)}
+
+
+def test_a_cluster_without_posts_starts_again_elsewhere(spark, monkeypatch):
+    import numpy as np
+    from feedlens.operators import clusters
+    texts = ["aaaa", "aaab", "bbbb", "bbbc", "cdcd", "xyz"]
+    posts = spark.createDataFrame(list(enumerate(texts)), "post_id BIGINT, text STRING")
+    start = np.zeros((4, 1000))
+    start[0, 0], start[1:] = 1.0, 50.0  # three centers far away from every post
+    monkeypatch.setattr(clusters, "_initial_centers", lambda *_: start.copy())
+    model = clusters.kmeans_fit(posts, k=4).collect()
+    assert sum(r["size"] for r in model) == len(texts) and min(r["size"] for r in model) > 0
+    # Two distinct vectors fill two clusters.
+    few = clusters.kmeans_fit(posts.where("post_id < 2"), k=4).collect()
+    assert sorted(r["size"] for r in few) == [0, 0, 1, 1]
