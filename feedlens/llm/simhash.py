@@ -154,6 +154,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
     own = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
     row = docs.select(F.struct("*").alias("row"), own.alias("id"), F.col(text).alias("text"))
     kept = near_duplicates(row, "id", "text", shingle).where("id = component").select("id").distinct()
+    row = row.drop("text")  # it is in the row; only one copy is shuffled
     with_id = row.where("id is not null").join(kept, "id", "left_semi").dropDuplicates(["id"])
     return with_id.select("row.*").union(row.where("id is null").select("row.*"))
 
