@@ -151,12 +151,13 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Rows that repeat id and text count once; different texts under one id are different
     documents. Rows without an id cannot be told apart and all stay.
     """
-    own = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
-    row = docs.select(F.struct("*").alias("row"), own.alias("id"), F.col(text).alias("text"))
-    kept = near_duplicates(row, "id", "text", shingle).where("id = component").select("id").distinct()
-    row = row.drop("text")  # it is in the row; only one copy is shuffled
-    with_id = row.where("id is not null").join(kept, "id", "left_semi").dropDuplicates(["id"])
-    return with_id.select("row.*").union(row.where("id is null").select("row.*"))
+    row = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    texts = docs.select(F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))).alias("id"),
+                        F.col(text).alias("text"))
+    kept = near_duplicates(texts, "id", "text", shingle).where("id = component").select("id.key", "id.hash").distinct()
+    # Plain columns as keys, so that both steps need one shuffle.
+    with_id = row.where("key is not null").join(kept, ["key", "hash"], "left_semi").dropDuplicates(["key", "hash"])
+    return with_id.select("row.*").union(row.where("key is null").select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
