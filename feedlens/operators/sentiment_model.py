@@ -22,9 +22,9 @@ from feedlens.operators.text import text_tokens
 NUM_HASH_FEATURES = 1 << 18
 
 
-def _pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+def _pipeline(num_features: int, max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_HASH_FEATURES),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
                            maxIter=max_iter, regParam=reg),
@@ -43,7 +43,7 @@ def majority_class(train: DataFrame, label_col: str = "sentiment") -> int:
 
 
 def fit_classifier(train: DataFrame, path: str, label_col: str = "sentiment",
-                   id_col: str = "sample_id") -> dict:
+                   id_col: str = "sample_id", num_features: int = NUM_HASH_FEATURES) -> dict:
     """Fit on ``train`` (text, label), save under ``path``; return the chosen kind."""
     prepared = _prepare(train).withColumn("label_d", F.col(label_col).cast("double"))
     holdout = F.pmod(F.xxhash64(F.col(id_col)), F.lit(4)) == 0
@@ -51,13 +51,13 @@ def fit_classifier(train: DataFrame, path: str, label_col: str = "sentiment",
     majority = majority_class(train, label_col)
     use_model = False
     if check_part.limit(1).count() > 0 and fit_part.select(label_col).distinct().count() > 1:
-        trial = _pipeline().fit(fit_part)
+        trial = _pipeline(num_features).fit(fit_part)
         scored = trial.transform(check_part)
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0]
         base = check_part.agg(F.avg((F.col(label_col) == majority).cast("double"))).first()[0]
         use_model = acc is not None and base is not None and acc >= base
     if use_model:
-        model = _pipeline().fit(prepared)
+        model = _pipeline(num_features).fit(prepared)
         model.write().overwrite().save(f"{path}/pipeline")
     spark = train.sparkSession
     spark.createDataFrame([(use_model, majority)], "use_model BOOLEAN, majority INT") \

@@ -1,4 +1,4 @@
-"""Jobs about how authors post and talk to each other: conversations, and spam by near-identical posts."""
+"""Jobs about how authors post and talk to each other: conversations, influence, and spam by near-identical posts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.common import latest_versions
+from feedlens.operators.influence import author_links, author_weights
 from feedlens.operators.text import text_tokens
 from feedlens.operators.threads import threads
 from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts, posts_table
 from feedlens.session import new_work_dir
+from feedlens.sources.tables import read_table
 
 
 def latest_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,22 @@ SELECT root_id, count(*) AS posts, count(DISTINCT user_id) AS authors, CAST(max(
 FROM a JOIN v USING (post_id) GROUP BY root_id
 """
 
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, handle, links_in, score): how much attention each author gets, by who gives it. Scores sum to 1."""
+    root = new_work_dir(spark, "author_influence")
+    latest_links(spark, data_dir).drop("created_at").write.parquet(f"{root}/posts")
+    posts = spark.read.parquet(f"{root}/posts")
+    author_links(posts).write.parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    weights = author_weights(posts.where("user_id IS NOT NULL").select("user_id").distinct(), links, root)
+    total = weights.agg(F.sum("weight")).first()[0]
+    received = links.groupBy(F.col("target").alias("user_id")).agg(F.sum("links").alias("links_in"))
+    handles = read_table(spark, data_dir, "accounts").select("user_id", "handle")
+    return (weights.join(received, "user_id", "left").join(handles, "user_id", "left")
+            .select("user_id", "handle", F.coalesce("links_in", F.lit(0)).cast("long").alias("links_in"),
+                    (F.col("weight") / F.lit(total)).alias("score")))
+
+
 # Words that change from copy to copy: those with a digit, and links.
 VARYING_WORD = r"[^ \t\r\n]*(?:\p{N}|://)[^ \t\r\n]*"
 

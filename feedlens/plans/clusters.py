@@ -236,3 +236,19 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, k: int = 10, seed: int =
     fitted = spark.read.parquet(path + "_fit")
     save_centroids(fitted.select("cluster", "center"), path, normalized=normalize)
     return fitted
+
+
+def cluster_train_predict(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42,
+                          root: str | None = None) -> DataFrame:
+    """(post_id, cluster, lang): train clusters on all posts, save the model, load it and tag every post.
+
+    ``lang`` is the most frequent language of the labelled samples nearest to the cluster's center. The
+    model stays as ``<root>/model``, where scoring jobs can load it."""
+    path = f"{root or new_work_dir(spark, 'cluster_train_predict')}/model"
+    posts = latest_texts(spark, data_dir).where("text IS NOT NULL").select("post_id", "text")
+    save_centroids(C.kmeans_fit(posts, k=k, seed=seed, num_features=NUM_FEATURES), path)
+    model = load_centroids(spark, path)
+    langs = cluster_language_purity(read_table(spark, data_dir, "labelled_posts"), model).select(
+        "cluster", F.col("top_lang").alias("lang"))
+    return (C.cluster_assign(posts, model, NUM_FEATURES).join(langs, "cluster", "left")
+            .select("post_id", "cluster", "lang"))

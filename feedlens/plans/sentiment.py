@@ -399,6 +399,29 @@ def trained_sentence_sentiment(spark: SparkSession, data_dir: str, root: str | N
     return M.model_sentence_sentiment(sentence_split(latest_texts(spark, data_dir)), f"{root}/model")
 
 
+def trained_post_sentiment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """(post_id, ratings, sentiment, label, lexicon_sentiment): English posts rated by a trained model and by the lexicon.
+
+    The model learns from rated sentences and is saved as ``<root>/model``; a later run with the same
+    ``root`` loads it instead of training again. ``ratings`` holds the class of each sentence in order."""
+    root = root or new_work_dir(spark, "trained_post_sentiment")
+    if not path_exists(spark, f"{root}/model/choice/_SUCCESS"):
+        rated = read_table(spark, data_dir, "rated_sentences").distinct().where("sentiment BETWEEN 0 AND 4")
+        M.fit_classifier(rated, f"{root}/model", id_col="sentence_id", num_features=1 << 15)
+    run = new_work_dir(spark, "rated_posts")
+    english_posts(spark, data_dir).select("post_id", "text").write.parquet(f"{run}/posts")
+    posts = spark.read.parquet(f"{run}/posts")
+    M.model_sentence_sentiment(sentence_split(posts), f"{root}/model").write.parquet(f"{run}/sentences")
+    sentences = spark.read.parquet(f"{run}/sentences")
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "sentiment")))
+    ratings = sentences.groupBy("post_id").agg(in_order["sentiment"].alias("ratings"))
+    by_lexicon = rate_posts(posts, lexicon(spark, data_dir)).select("post_id", F.col("sentiment").alias("lexicon_sentiment"))
+    return (posts.select("post_id").join(ratings, "post_id", "left").join(S.weighted_sentiment(sentences), "post_id", "left")
+            .join(by_lexicon, "post_id", "left")
+            .select("post_id", F.coalesce("ratings", F.array().cast("array<int>")).alias("ratings"), "sentiment", "label",
+                    "lexicon_sentiment"))
+
+
 PHRASE_LOAD_SQL = f"""
 WITH t AS ({_PHRASE_TOKENS_SQL}),
 u AS (SELECT phrase_id, tokens, coalesce(active, false) AND len(tokens) > 0 AS usable,

@@ -74,12 +74,20 @@ PHRASE_SCHEMA = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+RATED_SENTENCE_SCHEMA = T.StructType([
+    T.StructField("sentence_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("sentiment", T.IntegerType()),
+    T.StructField("rater", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "posts": POST_SCHEMA,
     "raw_feed": RAW_FEED_SCHEMA,
     "accounts": ACCOUNT_SCHEMA,
     "labelled_posts": LABELLED_POST_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
+    "rated_sentences": RATED_SENTENCE_SCHEMA,
     "lang_profiles": PROFILE_FILE_SCHEMA,
     "cluster_centers": CENTROID_SCHEMA,
     "tracked_phrases": PHRASE_SCHEMA,
