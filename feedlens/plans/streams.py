@@ -7,7 +7,7 @@ writes its tables under ``root`` and returns what they hold; a later run with th
 ``root`` takes only files that landed since. Without one, a run gets a fresh folder of the
 shared checkpoint folder.
 
-Ingest, the cluster filter and the sentiment tracker also run on a timer: with ``every``,
+Ingest, the cluster filter, the sentiment tracker and the trending terms also run on a timer: with ``every``,
 such as "10 seconds", they return the running query, which goes on until it is stopped.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators.language import profile_scan
 from feedlens.operators.merge import archive_from_versions
 from feedlens.operators.sentiment import lexicon_load
-from feedlens.plans.archive import latest_texts, with_payload
+from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts, with_payload
 from feedlens.plans.clusters import NEAREST_SQL
 from feedlens.plans.language import DISTINCT_TEXTS_SQL, LANGUAGE_DETECT_SQL, per_text
 from feedlens.plans.sentiment import MATCHES_SQL, PHRASE_LOAD_SQL, WEIGHTED_SENTIMENT_SQL
@@ -33,6 +33,7 @@ from feedlens.streaming import dedup as D
 from feedlens.streaming import feed_archive as FA
 from feedlens.streaming import ingest as I
 from feedlens.streaming import scoring as SC
+from feedlens.streaming import trends as TR
 from feedlens.streaming import windows as W
 
 WINDOW_DELAY_SECONDS = 30 * 60
@@ -98,6 +99,20 @@ WHERE wm IS NULL OR window_start + INTERVAL 10 MINUTE > wm
 GROUP BY 1, 2
 """
 
+TRENDING_TERMS_STREAM_SQL = f"""
+WITH v AS ({LATEST_POSTS_SQL}),
+t AS (SELECT date_trunc('hour', created_at) AS hour,
+             unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{N}}_]+'))) AS token FROM v),
+c AS (SELECT hour, token, count(*) AS n FROM t GROUP BY 1, 2),
+p AS (SELECT *, CAST(coalesce(sum(n) OVER (PARTITION BY token ORDER BY hour RANGE BETWEEN INTERVAL 24 HOURS PRECEDING
+                                           AND INTERVAL 1 HOUR PRECEDING), 0) AS BIGINT) AS p FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY CAST((24 * n - p) * (24 * n - p) AS HUGEINT)
+                                        * 1000000000000000000 // (p + 24) DESC, token) AS INTEGER) AS rank
+      FROM p WHERE 24 * n > p)
+SELECT hour, rank, token, n AS posts, p AS prev_posts, (24 * n - p) ** 2 / (24 * (p + 24)) AS score
+FROM r WHERE rank <= 10 AND hour >= (SELECT min(date_trunc('hour', created_at)) FROM v) + INTERVAL 24 HOURS
+"""
+
 
 def landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed posts as a stream, files read once each.
@@ -210,6 +225,12 @@ def sentiment_trend_job(spark: SparkSession, data_dir: str, root: str | None = N
                              lexicon_load(read_table(spark, data_dir, "lexicon")), root)
 
 
+def trending_terms_stream_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                              every: str | None = None) -> DataFrame | StreamingQuery:
+    """The ten words of each hour that rise most against the day before."""
+    return TR.trending_terms(spark, landed_posts(spark, data_dir), root or new_work_dir(spark, "trending_terms"), every=every)
+
+
 def keyword_window_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_work_dir(spark, "keyword_window_stream")
     phrases = read_table(spark, data_dir, "tracked_phrases").cache()
