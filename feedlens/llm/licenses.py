@@ -24,20 +24,20 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 # Label, keyword, pattern of the name. A blank stands for any white space.
 LICENSES = r"""
 agpl-3.0 | affero | (?:gnu )?affero general public licen[cs]e,?(?: v(?:ersion)? ?3(?:\.0)?)?
-gpl-1.0 | general public | (?:gnu )?general public licen[cs]e,? v(?:ersion)? ?1(?:\.0)?
-gpl-2.0 | general public | (?:gnu )?general public licen[cs]e,? v(?:ersion)? ?2(?:\.0)?
-gpl-3.0 | general public | (?:gnu )?general public licen[cs]e,? v(?:ersion)? ?3(?:\.0)?
+gpl-1.0 | general public | (?:gnu )?general public licen[cs]e,? (?:v(?:ersion)?\.? ?)?1(?:\.0)?\b(?!\.\d)
+gpl-2.0 | general public | (?:gnu )?general public licen[cs]e,? (?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
+gpl-3.0 | general public | (?:gnu )?general public licen[cs]e,? (?:v(?:ersion)?\.? ?)?3(?:\.0)?\b(?!\.\d)
 gpl | general public | gnu general public licen[cs]e
-gpl-2.0 | gpl | \bgpl[- ]?v?2(?:\.0)?\b
-gpl-3.0 | gpl | \bgpl[- ]?v?3(?:\.0)?\b
-lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion)? ?2\.1
-lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[cs]e,? v(?:ersion)? ?3(?:\.0)?
+gpl-2.0 | gpl | \bgpl[- ]?(?:v(?:ersion)?\.? ?)?2(?:\.0)?\b
+gpl-3.0 | gpl | \bgpl[- ]?(?:v(?:ersion)?\.? ?)?3(?:\.0)?\b
+lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[cs]e,? (?:v(?:ersion)?\.? ?)?2\.1\b
+lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[cs]e,? (?:v(?:ersion)?\.? ?)?3(?:\.0)?\b(?!\.\d)
 lgpl | lesser | (?:gnu )?lesser general public licen[cs]e
 lgpl-2.0 | library general | (?:gnu )?library general public licen[cs]e
 gfdl | free documentation | (?:gnu )?free documentation licen[cs]e(?:,? v(?:ersion)? ?1\.[1-3])?
-apache-1.0 | apache | apache licen[cs]e,? v(?:ersion)? ?1\.0
-apache-1.1 | apache | apache (?:software )?licen[cs]e,? v(?:ersion)? ?1\.1
-apache-2.0 | apache | apache (?:software )?licen[cs]e,? v(?:ersion)? ?2(?:\.0)?
+apache-1.0 | apache | apache licen[cs]e,? (?:v(?:ersion)?\.? ?)?1\.0\b
+apache-1.1 | apache | apache (?:software )?licen[cs]e,? (?:v(?:ersion)?\.? ?)?1\.1\b
+apache-2.0 | apache | apache (?:software )?licen[cs]e,? (?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
 apache | apache | apache licen[cs]e
 mit | mit | \bmit licen[cs]e\b
 mit | permission is hereby | permission is hereby granted, free of charge, to any person obtaining a copy
@@ -49,11 +49,11 @@ bsd-4-clause | bsd | (?:4-clause|original) bsd licen[cs]e|bsd[- ]4[- ]clause(?:
 bsd-0-clause | bsd | (?:zero-clause) bsd licen[cs]e|0bsd
 bsd | bsd | \bbsd licen[cs]e\b
 bsd | redistribution and use | redistribution and use in source and binary forms
-mpl-1.1 | mozilla | mozilla public licen[cs]e,? v(?:ersion)?\.? ?1\.1
-mpl-2.0 | mozilla | mozilla public licen[cs]e,? v(?:ersion)?\.? ?2(?:\.0)?
+mpl-1.1 | mozilla | mozilla public licen[cs]e,? (?:v(?:ersion)?\.? ?)?1\.1\b
+mpl-2.0 | mozilla | mozilla public licen[cs]e,? (?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
 mpl | mozilla | mozilla public licen[cs]e
-epl-1.0 | eclipse | eclipse public licen[cs]e,?(?: -)? v(?:ersion)? ?1(?:\.0)?
-epl-2.0 | eclipse | eclipse public licen[cs]e,?(?: -)? v(?:ersion)? ?2(?:\.0)?
+epl-1.0 | eclipse | eclipse public licen[cs]e,?(?: -)? (?:v(?:ersion)?\.? ?)?1(?:\.0)?\b(?!\.\d)
+epl-2.0 | eclipse | eclipse public licen[cs]e,?(?: -)? (?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
 epl | eclipse | eclipse public licen[cs]e
 eupl | european union | european union public licen[cs]e
 cddl | common development | common development and distribution licen[cs]e
@@ -139,17 +139,17 @@ free-art | free art | free art licen[cs]e
 cern-ohl | cern | cern open hardware licen[cs]e
 tapr-ohl | tapr | tapr open hardware licen[cs]e
 solderpad | solderpad | solderpad hardware licen[cs]e
-gpl-2.0 | gnu gpl | \bgnu gpl,? v(?:ersion)? ?2(?:\.0)?\b
-gpl-3.0 | gnu gpl | \bgnu gpl,? v(?:ersion)? ?3(?:\.0)?\b
+gpl-2.0 | gnu gpl | \bgnu gpl,? (?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
+gpl-3.0 | gnu gpl | \bgnu gpl,? (?:v(?:ersion)?\.? ?)?3(?:\.0)?\b(?!\.\d)
 gpl | gnu gpl | \bgnu gpl\b
-lgpl-2.0 | lgpl | \blgpl[- ]?v?2(?:\.0)?\b(?!\.\d)
-lgpl-2.1 | lgpl | \blgpl[- ]?v?2\.1\b
-lgpl-3.0 | lgpl | \blgpl[- ]?v?3(?:\.0)?\b
-agpl-3.0 | agpl | \bagpl[- ]?v?3(?:\.0)?\b
-mpl-1.1 | mpl | \bmpl[- ]?v?1\.1\b
-mpl-2.0 | mpl | \bmpl[- ]?v?2\.0\b
-epl-1.0 | epl | \bepl[- ]?v?1\.0\b
-epl-2.0 | epl | \bepl[- ]?v?2\.0\b
+lgpl-2.0 | lgpl | \blgpl[- ]?(?:v(?:ersion)?\.? ?)?2(?:\.0)?\b(?!\.\d)
+lgpl-2.1 | lgpl | \blgpl[- ]?(?:v(?:ersion)?\.? ?)?2\.1\b
+lgpl-3.0 | lgpl | \blgpl[- ]?(?:v(?:ersion)?\.? ?)?3(?:\.0)?\b
+agpl-3.0 | agpl | \bagpl[- ]?(?:v(?:ersion)?\.? ?)?3(?:\.0)?\b
+mpl-1.1 | mpl | \bmpl[- ]?(?:v(?:ersion)?\.? ?)?1\.1\b
+mpl-2.0 | mpl | \bmpl[- ]?(?:v(?:ersion)?\.? ?)?2\.0\b
+epl-1.0 | epl | \bepl[- ]?(?:v(?:ersion)?\.? ?)?1\.0\b
+epl-2.0 | epl | \bepl[- ]?(?:v(?:ersion)?\.? ?)?2\.0\b
 eupl-1.2 | eupl | \beupl[- ]?v?1\.2\b
 cddl-1.0 | cddl | \bcddl[- ]?v?1\.0\b
 apache-2.0 | license-2.0 | apache\.org/licenses/license-2\.0

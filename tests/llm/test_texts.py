@@ -94,7 +94,7 @@ def test_licenses(spark):
              "SPDX-License-Identifier: BSD-3-Clause", "summit license", "cc by cc BY", "the Mozilla Public License 2.0"]
     got = {r["doc_id"]: r for r in licenses.scan_licenses(documents(spark, texts + texts[2:3])).collect()}
     assert [got[k]["labels"] for k in range(len(texts))] == [
-        "", "", "apache,apache-2.0", "gpl,mit", "bsd-3-clause", "", "cc-by", "mpl"]
+        "", "", "apache,apache-2.0", "gpl,mit", "bsd-3-clause", "", "cc-by", "mpl-2.0"]
     assert [got[k]["n_base"] for k in range(len(texts))] == [0, 0, 1, 2, 0, 0, 2, 0]
     assert (got[3]["first_word"], got[3]["last_word"], got[3]["n_words"]) == (0, 5, 7)
     assert got[0]["first_word"] is None and got[0]["n_words"] == 0 and got[0]["score"] == 0
@@ -116,6 +116,15 @@ def test_short_license_names_and_sentences(spark):
     assert [got[k] for k in range(len(labels))] == list(labels.values())
 
 
+def test_license_versions_without_the_word_version(spark):
+    labels = {"the Apache License 2.0": "apache,apache-2.0", "Apache License, version 2": "apache,apache-2.0", "Eclipse Public License 2.0": "epl-2.0",
+              "GPL version 3": "gpl-3.0", "GPL v2": "gpl-2.0", "LGPL version 2.1": "lgpl-2.1", "Mozilla Public License 1.1": "mpl-1.1",
+              "Mozilla Public License 20 years on": "mpl", "the GNU General Public License 3": "gpl,gpl-3.0", "MPL version 2.0": "mpl-2.0",
+              "Apache License 1.1": "apache,apache-1.1", "licensed under GPL version 3": "gpl-3.0"}
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(documents(spark, list(labels))).collect()}
+    assert {text: got[k] for k, text in enumerate(labels)} == labels
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "https://WWW.Example.NET/en/a?x#y", "http://a.net/b", "http://net", "http://xnet/a",
             "https://best-casino.test/win/jackpot/", "https://library.test/en/books/7"]
