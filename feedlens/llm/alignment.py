@@ -240,8 +240,9 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, key: str
             yield _align_block(rows, block, _pair(byte_level_file, piece_file))
             block += 1
 
-    docs.select(F.col(key), F.col(text).alias("text")).mapInArrow(align, schema).write.option(
-        "compression", "zstd").parquet(path)
+    # A row holds megabytes. One row a row group: tasks that write or read many blocks hold one at a time.
+    docs.select(F.col(key), F.col(text).alias("text")).mapInArrow(align, schema).write.options(
+        **{"compression": "zstd", "parquet.block.row.count.limit": "1"}).parquet(path)
     blocks = spark.read.schema(schema).parquet(path)
     counts = _linked_pairs(blocks).groupBy("a", "b").agg(F.sum("documents").alias("documents"))
     highest = counts.groupBy("a").agg(F.max("documents").alias("highest"))

@@ -94,3 +94,20 @@ def test_token_counts_equal_the_library(spark):
 @pytest.mark.parametrize("job", [lambda d: alignment.alignment_report(d, *FILES), lambda d: token_counts.count_tokens(d, FILES[1])])
 def test_no_documents(spark, job):
     assert job(documents(spark, [])).count() == 0
+
+
+def test_blocks_are_read_one_at_a_time(spark):
+    """A task that reads a file of many blocks holds one of them, however many there are."""
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")  # each text is a block
+    try:
+        blocks, _ = alignment.align_texts(documents(spark, ["a word", "two words", "more", "and more"]).coalesce(1), *FILES)
+    finally:
+        spark.conf.set(key, before)
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in blocks.inputFiles()]
+    assert sum(f.num_rows for f in files) == 4
+    assert all(f.row_group(k).num_rows == 1 for f in files for k in range(f.num_row_groups))
