@@ -1,139 +1,80 @@
 """Nearest-centroid scoring over hashed character bigrams, and k-means training.
 
-A post's vector x has one entry per hash bucket (its hashed_tf counts). The squared
-distance to a centroid c is computed sparsely as
-
-    ||c||^2 + sum over the post's buckets b of ((x_b - c_b)^2 - c_b^2)
-
-by a broadcast join of the post's (bucket, tf) rows to the centroid entries. Each
-post also gets one sentinel row (bucket -1, tf 0) that meets a zero entry of every
-centroid, so every (post, cluster) pair exists even for empty text, without a
-cross join. The nearest centroid is a min over (distance, cluster), lowest id on ties.
+A post's vector x has one entry per hash bucket (its hashed_tf counts). Each post is
+compared with every centroid where its text is, by ||x||^2 - 2 x.c + ||c||^2, so scoring
+adds two columns and no shuffle. The nearest centroid is the least (distance, cluster):
+lowest id on ties.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.common import bounded_broadcast
-from feedlens.functions import text as T
+from feedlens.functions.blocks import bigram_counts, by_blocks, squared_distances, unit_scaled
+from feedlens.operators.text import bucket_counts
 
 SENTINEL_BUCKET = -1
 
 
-def centroid_entries(centroids: DataFrame) -> DataFrame:
-    """(cluster, bucket, c, cc): every centroid entry, zeros included, plus a zero sentinel.
-
-    Zeros stay because a post bucket that meets a zero entry still adds x_b^2.
-    """
-    norms = centroids.select(
-        "cluster", F.aggregate("center", F.lit(0.0), lambda acc, x: acc + x * x).alias("cc"))
-    entries = centroids.select("cluster", F.posexplode("center").alias("bucket", "c"))
-    sentinel = centroids.select("cluster", F.lit(SENTINEL_BUCKET).alias("bucket"),
-                                F.lit(0.0).alias("c"))
-    return entries.unionByName(sentinel).join(norms, "cluster")
-
-
 def post_vectors(posts: DataFrame, num_features: int = 1000, normalize: bool = False,
                  id_col: str = "post_id", text_col: str = "text") -> DataFrame:
-    """(post_id, bucket, x): bucket counts (optionally unit-scaled) plus the sentinel row.
+    """(post_id, bucket, x): bucket counts (optionally unit-scaled) plus a zero in the sentinel bucket.
 
-    The sentinel is appended to each text's windows before the explode, so counts
-    and sentinel come from one pass over the posts. NULL text gets no rows; empty
-    text gets only the sentinel.
+    NULL text gets no rows; empty text gets only the sentinel.
     """
-    pair_type = "array<struct<a:string,b:string>>"
-    windows = F.coalesce(T.bigram_pairs(T.code_points(F.col(text_col))), F.array().cast(pair_type))
-    marked = F.concat(windows, F.array(F.struct(F.lit(None).cast("string").alias("a"),
-                                                F.lit(None).cast("string").alias("b"))))
-    pairs = (posts.filter(F.col(text_col).isNotNull())
-             .select(F.col(id_col).alias("post_id"), F.explode(marked).alias("pair")))
-    bucket = F.when(F.col("pair.a").isNull(), F.lit(SENTINEL_BUCKET)).otherwise(
-        T.pair_bucket(F.col("pair"), num_features))
-    tf = (pairs.select("post_id", bucket.alias("bucket"))
-          .groupBy("post_id", "bucket").agg(F.count(F.lit(1)).alias("tf")))
-    x = F.when(F.col("bucket") == SENTINEL_BUCKET, F.lit(0.0)).otherwise(F.col("tf").cast("double"))
-    vec = tf.select("post_id", "bucket", x.alias("x"))
-    if normalize:
-        norms = vec.groupBy("post_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_norm"))
-        vec = (vec.join(norms, "post_id")
-               .withColumn("x", F.when(F.col("_norm") > 0, F.col("x") / F.col("_norm"))
-                           .otherwise(F.col("x")))
-               .drop("_norm"))
-    return vec
-
-
-def distances(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
-    """(post_id, cluster, distance): squared Euclidean distance to every centroid."""
-    entries = bounded_broadcast(centroid_entries(centroids))
-    joined = vectors.join(entries, "bucket")
-    term = (F.col("x") - F.col("c")) * (F.col("x") - F.col("c")) - F.col("c") * F.col("c")
-    return (joined.groupBy("post_id", "cluster")
-            .agg((F.first("cc") + F.sum(term)).alias("distance")))
-
-
-def nearest(dist: DataFrame) -> DataFrame:
-    """(post_id, cluster, distance) of the nearest centroid, lowest id on ties.
-
-    Distances are rounded to 1e-6 so that identical vectors, whose sums may run in
-    different orders, compare equal and fall back to the cluster id.
-    """
-    return (dist.groupBy("post_id")
-            .agg(F.min(F.struct(F.round(F.greatest(F.col("distance"), F.lit(0.0)), 6).alias("d"),
-                                "cluster")).alias("_m"))
-            .select("post_id", F.col("_m.cluster").cast("int").alias("cluster"),
-                    F.col("_m.d").alias("distance")))
+    counted = (posts.filter(F.col(text_col).isNotNull())
+               .select(F.col(id_col).alias("post_id"), bucket_counts(F.col(text_col), num_features).alias("_c")))
+    length = F.sqrt(F.aggregate("_c", F.lit(0.0), lambda acc, e: acc + e["tf"] * e["tf"])) if normalize else F.lit(1.0)
+    entries = F.transform("_c", lambda e: F.struct(e["bucket"].alias("bucket"), (e["tf"] / F.col("_l")).alias("x")))
+    sentinel = F.array(F.struct(F.lit(SENTINEL_BUCKET).alias("bucket"), F.lit(0.0).alias("x")))
+    return counted.withColumn("_l", length).select("post_id", F.inline(F.concat(entries, sentinel)))
 
 
-def nearest_wide(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
-    """(post_id, cluster, distance) of the nearest centroid, one join row per post bucket.
+def nearest_center(text: Column, centroids: DataFrame, num_features: int = 1000, normalize: bool = False) -> Column:
+    """Struct (cluster, distance) of the centroid nearest to ``text``; both NULL for NULL text."""
+    model = {int(r["cluster"]): r["center"] for r in centroids.select("cluster", "center").collect()}
+    ids = np.array(sorted(model), np.int32)
+    centers = np.array([model[k] for k in ids.tolist()], np.float64)
 
-    The centroids are pivoted to one row per bucket with one column per cluster, so
-    the broadcast join emits a row per (post, bucket) instead of per (post, bucket,
-    cluster), and one aggregation yields the post's dot product with every center
-    and its squared norm. Distances are ||x||^2 - 2 x.c + ||c||^2, rounded to 1e-6;
-    the least (distance, cluster) wins, so ties go to the lowest id.
-    """
-    norms = centroids.select(
-        "cluster", F.aggregate("center", F.lit(0.0), lambda acc, x: acc + x * x).alias("cc"))
-    model = sorted((int(r["cluster"]), float(r["cc"])) for r in norms.collect())
-    ids = [cid for cid, _ in model]
-    entries = (centroids.select("cluster", F.posexplode("center").alias("bucket", "c"))
-               .unionByName(centroids.select("cluster", F.lit(SENTINEL_BUCKET).alias("bucket"),
-                                             F.lit(0.0).alias("c"))))
-    wide = (entries.groupBy("bucket").pivot("cluster", ids).agg(F.first("c"))
-            .select("bucket", *[F.coalesce(F.col(str(cid)), F.lit(0.0)).alias(f"c{i}")
-                                for i, cid in enumerate(ids)]))
-    joined = vectors.join(bounded_broadcast(wide), "bucket")
-    x = F.col("x")
-    sums = joined.groupBy("post_id").agg(
-        F.sum(x * x).alias("_xx"),
-        *[F.sum(x * F.col(f"c{i}")).alias(f"_d{i}") for i in range(len(ids))])
-    dist = [F.struct(F.round(F.greatest(F.col("_xx") - 2 * F.col(f"_d{i}") + F.lit(cc), F.lit(0.0)),
-                             6).alias("d"), F.lit(cid).cast("int").alias("cluster"))
-            for i, (cid, cc) in enumerate(model)]
-    best = F.array_min(F.array(*dist))
-    return sums.select("post_id", best["cluster"].alias("cluster"), best["d"].alias("distance"))
+    def block(texts: pa.Array) -> pa.Array:
+        row, bucket, x = bigram_counts(texts, num_features)
+        x = unit_scaled(row, x.astype(np.float64), len(texts)) if normalize else x.astype(np.float64)
+        distances = squared_distances(row, bucket, x, len(texts), centers)
+        best, null = distances.argmin(axis=1), texts.is_null().to_numpy(zero_copy_only=False)
+        return pa.StructArray.from_arrays([pa.array(ids[best], mask=null), pa.array(distances.min(axis=1), mask=null)],
+                                          ["cluster", "distance"])
+
+    @F.arrow_udf("struct<cluster:int,distance:double>")
+    def nearest(texts: pa.Array) -> pa.Array:
+        return by_blocks(block, texts)
+
+    if not len(ids):
+        return F.lit(None).cast("struct<cluster:int,distance:double>")
+    return nearest.asNondeterministic()(text)  # so that a filter on the result does not score every post again
 
 
 def cluster_assign(posts: DataFrame, centroids: DataFrame, num_features: int = 1000,
                    normalize: bool = False, id_col: str = "post_id",
-                   text_col: str = "text") -> DataFrame:
-    """(post_id, cluster, distance) for every post; NULL for NULL text."""
-    vec = post_vectors(posts, num_features, normalize, id_col, text_col)
-    best = nearest_wide(vec, centroids)
-    return posts.select(F.col(id_col).alias("post_id")).join(best, "post_id", "left")
+                   text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """(post_id, cluster, distance) for every post, NULL for NULL text, and the columns named by ``keep``."""
+    nearest = nearest_center(F.col(text_col), centroids, num_features, normalize)
+    return (posts.select(F.col(id_col).alias("post_id"), *keep, nearest.alias("_n"))
+            .select("post_id", "_n.cluster", "_n.distance", *keep))
 
 
 def cluster_filter(posts: DataFrame, centroids: DataFrame, cluster: int = 8,
                    num_features: int = 1000, normalize: bool = False) -> DataFrame:
     """Posts whose nearest centroid is ``cluster``."""
-    assigned = cluster_assign(posts, centroids, num_features, normalize)
-    keep = assigned.filter(F.col("cluster") == cluster).select("post_id")
-    return posts.join(keep, "post_id", "left_semi")
+    others = [c for c in posts.columns if c != "post_id"]
+    assigned = cluster_assign(posts, centroids, num_features, normalize, keep=others)
+    return assigned.filter(F.col("cluster") == cluster).select(posts.columns)
 
 
 def kmeans_cost(assigned: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -147,70 +88,76 @@ def kmeans_cost(assigned: DataFrame, centroids: DataFrame) -> DataFrame:
                     F.when(F.col("size") > 0, F.col("cost") / F.col("size")).alias("mean_distance")))
 
 
-def _initial_centers(arrays: DataFrame, k: int, seed: int, num_features: int) -> np.ndarray:
+def _entries(rows: pa.RecordBatch, normalize: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, bucket, x) of a batch of stored vectors."""
+    idx, tf = (rows.column(rows.schema.get_field_index(c)) for c in ("idx", "tf"))
+    row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(idx).to_numpy())
+    x = tf.flatten().to_numpy().astype(np.float64)
+    return row, idx.flatten().to_numpy(), unit_scaled(row, x, rows.num_rows) if normalize else x
+
+
+def _initial_centers(vectors: DataFrame, k: int, seed: int, num_features: int, normalize: bool) -> np.ndarray:
     """k distinct non-empty vectors, taken in order of a seeded hash of the post id.
 
-    Equal vectors are one candidate, known by their smallest hash, so exactly k rows
-    come back to the driver, or fewer if the posts hold fewer distinct vectors.
+    Equal vectors are one candidate, known by 128 bits of hash and by their smallest hashed id,
+    so exactly k rows come back to the driver, or fewer if the posts hold fewer distinct vectors.
     """
-    ranked = arrays.filter(F.size("idx") > 0).groupBy("idx", "val").agg(
+    same = [F.xxhash64(F.lit(part), "idx", "tf").alias(f"_v{part}") for part in (0, 1)]
+    ranked = vectors.filter(F.size("idx") > 0).groupBy(*same).agg(
         F.min(F.struct(F.xxhash64("post_id", F.lit(seed)), "post_id")).alias("_h"))
-    picked = ranked.orderBy("_h").limit(k).collect()
+    picked = [r["_h"]["post_id"] for r in ranked.orderBy("_h").limit(k).collect()]
+    found = {r["post_id"]: r for r in vectors.filter(F.col("post_id").isin(picked)).collect()}
     centers = np.zeros((k, num_features))
-    for cluster, r in enumerate(picked):
-        centers[cluster, np.array(r["idx"], dtype=np.int64)] = np.array(r["val"], dtype=np.float64)
+    for cluster, post_id in enumerate(picked):
+        x = np.array(found[post_id]["tf"], np.float64)
+        centers[cluster, found[post_id]["idx"]] = x / np.sqrt((x * x).sum()) if normalize else x
     return centers
 
 
-def _lloyd_step(centers: np.ndarray):
-    """Per-partition Lloyd step: nearest center of each vector, then per-cluster partial sums.
+def _lloyd_pass(vectors: DataFrame, centers: np.ndarray, normalize: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By cluster: how many vectors are nearest to its center, their distances and their sum.
 
-    Returns a mapInPandas function; each partition yields k rows (cluster, n, sums), so only k * num_features numbers per partition leave the task.
-    """
-    k, nf = centers.shape
-    cc = (centers * centers).sum(axis=1)
-
-    def step(batches):
-        sums = np.zeros((k, nf))
-        n = np.zeros(k, dtype=np.int64)
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            lens = pdf["idx"].map(len).to_numpy()
-            rows = np.repeat(np.arange(m), lens)
-            cols = (np.concatenate(pdf["idx"].to_numpy()) if lens.sum() else
-                    np.zeros(0, dtype=np.int64)).astype(np.int64)
-            vals = (np.concatenate(pdf["val"].to_numpy()) if lens.sum() else
-                    np.zeros(0)).astype(np.float64)
-            dot = np.zeros((m, k))
-            np.add.at(dot, rows, vals[:, None] * centers[:, cols].T)
-            xx = np.bincount(rows, weights=vals * vals, minlength=m)
-            dist = np.round(np.maximum(xx[:, None] - 2.0 * dot + cc[None, :], 0.0), 6)
-            best = dist.argmin(axis=1)
-            n += np.bincount(best, minlength=k)
-            np.add.at(sums, (best[rows], cols), vals)
-        yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "n": n,
-                            "sums": list(sums)})
+    Each task adds up its vectors, so only k * num_features numbers a task are shuffled."""
+    k, width = centers.shape
 
-    return step
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, cost, sums = np.zeros(k, np.int64), np.zeros(k), np.zeros(k * width)
+        for rows in batches:
+            row, bucket, x = _entries(rows, normalize)
+            distances = squared_distances(row, bucket, x, rows.num_rows, centers)
+            best = distances.argmin(axis=1)
+            n += np.bincount(best, minlength=k)
+            cost += np.bincount(best, distances.min(axis=1), k)
+            sums += np.bincount(best[row] * width + bucket, x, k * width)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(k, dtype=np.int32)), pa.array(n), pa.array(cost),
+                                          pa.array(list(sums.reshape(k, width)))], ["cluster", "n", "cost", "sums"])
 
+    def total(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cluster": parts["cluster"][:1], "n": parts["n"].sum(), "cost": parts["cost"].sum(),
+                             "sums": [np.sum(np.stack(parts["sums"]), axis=0)]})
 
-def _model_table(spark: SparkSession, centers: np.ndarray) -> DataFrame:
-    return spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centers)],
-                                 "cluster int, center array<double>")
+    schema = "cluster int, n long, cost double, sums array<double>"
+    found = vectors.mapInArrow(step, schema).groupBy("cluster").applyInPandas(total, schema).orderBy("cluster").collect()
+    return tuple(np.array([r[c] for r in found]) for c in ("n", "cost", "sums"))
 
 
-def _farthest(vectors: DataFrame, arrays: DataFrame, centers: np.ndarray) -> np.ndarray | None:
+def _farthest(vectors: DataFrame, centers: np.ndarray, normalize: bool) -> np.ndarray | None:
     """The vector that is farthest from its nearest center, or None if each stands on one."""
-    far = (nearest_wide(vectors, _model_table(arrays.sparkSession, centers)).where("distance > 0")
-           .orderBy(F.desc("distance"), "post_id").first())
-    if far is None:
-        return None
-    entries = arrays.where(F.col("post_id") == far["post_id"]).first()
-    vector = np.zeros(centers.shape[1])
-    vector[np.array(entries["idx"], dtype=np.int64)] = entries["val"]
-    return vector
+
+    def farthest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            row, bucket, x = _entries(rows, normalize)
+            distances = squared_distances(row, bucket, x, rows.num_rows, centers).min(axis=1)
+            ids = rows.column(rows.schema.get_field_index("post_id"))
+            at = np.lexsort((ids.to_numpy(), -distances))[:1]
+            own = np.isin(row, at)
+            dense = np.bincount(bucket[own], x[own], centers.shape[1])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(distances[at]), pa.array([dense] * len(at))],
+                                             ["post_id", "distance", "vector"])
+
+    schema = f"post_id {vectors.schema['post_id'].dataType.simpleString()}, distance double, vector array<double>"
+    far = vectors.mapInArrow(farthest, schema).where("distance > 0").orderBy(F.desc("distance"), "post_id").first()
+    return far and np.array(far["vector"])
 
 
 def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool = False,
@@ -218,53 +165,34 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
                id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """Lloyd's k-means on sparse bigram vectors until no center moves.
 
-    Vectors are cached once as one row per post (bucket and value arrays). Each
+    Vectors are cached once as one row per post (bucket and count arrays). Each
     iteration is a single pass: every task finds the nearest center of its vectors
-    with NumPy and emits k partial sums, which Spark adds per (cluster, bucket).
-    Only the centers, k * num_features doubles, go back to the driver between
-    iterations. A cluster that loses its last vector starts again at the vector farthest from
-    all centers, so none stays empty while there are enough distinct vectors. Output (cluster, center, size, cost) is a fixed point: each center
-    is the mean of the vectors nearest to it (lowest id on ties).
+    with NumPy and emits k partial sums, which Spark adds per cluster. Only the
+    centers, k * num_features doubles, go back to the driver between iterations. A
+    cluster that loses its last vector starts again at the vector farthest from all
+    centers, so none stays empty while there are enough distinct vectors. Output
+    (cluster, center, size, cost) is a fixed point: each center is the mean of the
+    vectors nearest to it (lowest id on ties).
     """
-    spark = posts.sparkSession
-    vectors = post_vectors(posts.filter(F.col(text_col).isNotNull()), num_features, normalize,
-                           id_col, text_col)
-    arrays = (vectors.groupBy("post_id")
-              .agg(F.array_sort(F.collect_list(F.when(F.col("bucket") != SENTINEL_BUCKET,
-                                                      F.struct("bucket", "x")))).alias("e"))
-              .select("post_id", F.col("e.bucket").alias("idx"), F.col("e.x").alias("val"))
-              .cache())
-    centers = _initial_centers(arrays, k, seed, num_features)
-    schema = "cluster int, n long, sums array<double>"
+    counted = posts.filter(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("post_id"), bucket_counts(F.col(text_col), num_features).alias("_c"))
+    vectors = counted.select("post_id", F.col("_c.bucket").alias("idx"), F.col("_c.tf").cast("array<int>").alias("tf")).cache()
+    centers = _initial_centers(vectors, k, seed, num_features, normalize)
     while True:
-        partial = arrays.mapInPandas(_lloyd_step(centers), schema)
-        totals = (partial.select("cluster", "n", F.posexplode("sums").alias("bucket", "s"))
-                  .groupBy("cluster", "bucket")
-                  .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-                  .collect())
-        sums = np.zeros_like(centers)
-        sizes = np.zeros(len(centers), dtype=np.int64)
-        for r in totals:
-            sums[r["cluster"], r["bucket"]] = r["s"]
-            sizes[r["cluster"]] = r["n"]
+        sizes, costs, sums = _lloyd_pass(vectors, centers, normalize)
         filled = sizes > 0
-        new_centers = centers.copy()
-        new_centers[filled] = sums[filled] / sizes[filled][:, None]
-        moved = np.abs(new_centers - centers).max(initial=0.0) > 1e-9
-        centers = new_centers
+        means = centers.copy()
+        means[filled] = sums[filled] / sizes[filled][:, None]
+        moved = np.abs(means - centers).max(initial=0.0) > 1e-9
         # One at a time, once the others stand still: each refill lowers the total distance.
         if not moved and not filled.all():
-            vector = _farthest(vectors, arrays, centers)
+            vector = _farthest(vectors, centers, normalize)
             if vector is not None:
-                centers[np.flatnonzero(~filled)[0]], moved = vector, True
+                means[np.flatnonzero(~filled)[0]], moved = vector, True
         if not moved:
             break
-    model = _model_table(spark, centers)
-    final = nearest_wide(vectors, model)
-    stats = final.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
-                                         F.sum("distance").alias("cost"))
-    result = (model.join(stats, "cluster", "left")
-              .select("cluster", "center", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-                      F.coalesce("cost", F.lit(0.0)).alias("cost")))
-    arrays.unpersist()
-    return result
+        centers = means
+    vectors.unpersist()
+    return posts.sparkSession.createDataFrame(
+        [(c, centers[c].tolist(), int(sizes[c]), float(costs[c])) for c in range(k)],
+        "cluster int, center array<double>, size long, cost double")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as T
+from feedlens.functions.blocks import bigram_counts, by_blocks
 
 
 def text_projection(posts: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
@@ -21,18 +24,31 @@ def char_ngrams(posts: DataFrame, id_col: str = "post_id", text_col: str = "text
     return pairs.select("post_id", "pos", T.pair_gram(F.col("pair")).alias("gram"))
 
 
+def bucket_counts(text: Column, num_features: int = 1000) -> Column:
+    """Array of (bucket, tf) structs by bucket: the hashed bigram counts of ``text``; empty for NULL."""
+
+    @F.arrow_udf("array<struct<bucket:int,tf:bigint>>")
+    def counts(texts: pa.Array) -> pa.Array:
+        return by_blocks(block, texts)
+
+    def block(texts: pa.Array) -> pa.Array:
+        row, bucket, n = bigram_counts(texts, num_features)
+        first = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        entries = pa.StructArray.from_arrays([pa.array(bucket, pa.int32()), pa.array(n, pa.int64())], ["bucket", "tf"])
+        return pa.ListArray.from_arrays(pa.array(first), entries)
+
+    return counts(text)
+
+
 def hashed_tf(posts: DataFrame, num_features: int = 1000, id_col: str = "post_id",
               text_col: str = "text") -> DataFrame:
     """(post_id, bucket, tf): bigram counts per hash bucket, unscaled.
 
-    The bucket of a window with code points a, b is (31*a + b) mod num_features. The
-    count is a partial-then-final aggregate on (post_id, bucket); when the input is
-    already partitioned by post_id no shuffle is added.
+    The bucket of a window with code points a, b is (31*a + b) mod num_features. Each
+    text is counted in place, so no shuffle or aggregation follows.
     """
-    pairs = posts.select(F.col(id_col).alias("post_id"),
-                         F.explode(T.bigram_pairs(T.code_points(F.col(text_col)))).alias("pair"))
-    return (pairs.select("post_id", T.pair_bucket(F.col("pair"), num_features).alias("bucket"))
-            .groupBy("post_id", "bucket").agg(F.count(F.lit(1)).alias("tf")))
+    counted = posts.select(F.col(id_col).alias("post_id"), bucket_counts(F.col(text_col), num_features).alias("_c"))
+    return counted.select("post_id", F.inline("_c"))
 
 
 def sentence_split(posts: DataFrame, id_col: str = "post_id", text_col: str = "text",

@@ -21,9 +21,9 @@ def _centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cluster_centers")
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    versions = latest_texts(spark, data_dir).select("post_id", "created_at", "text")
-    return versions, C.cluster_assign(versions, _centroids(spark, data_dir), NUM_FEATURES)
+def _assigned(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """(post_id, cluster, distance) of every archived post, and further columns of it."""
+    return C.cluster_assign(latest_texts(spark, data_dir), _centroids(spark, data_dir), NUM_FEATURES, keep=keep)
 
 
 def char_ngrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,12 @@ FROM ({LATEST_POSTS_SQL}) v LEFT JOIN ({NEAREST_SQL}) n USING (post_id)
 
 
 def cluster_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, assigned = _assigned(spark, data_dir)
-    return assigned
+    return _assigned(spark, data_dir)
 
 
 def cluster_filter_job(spark: SparkSession, data_dir: str, cluster: int = 8) -> DataFrame:
-    versions, assigned = _assigned(spark, data_dir)
-    keep = assigned.filter(F.col("cluster") == cluster).select("post_id")
-    return versions.join(keep, "post_id", "left_semi").select("post_id", "text")
+    posts = latest_texts(spark, data_dir).select("post_id", "text")
+    return C.cluster_filter(posts, _centroids(spark, data_dir), cluster, NUM_FEATURES)
 
 
 CLUSTER_FILTER_SQL = f"""
@@ -101,8 +99,7 @@ WHERE n.cluster = 8
 
 
 def kmeans_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, assigned = _assigned(spark, data_dir)
-    return C.kmeans_cost(assigned, _centroids(spark, data_dir))
+    return C.kmeans_cost(_assigned(spark, data_dir), _centroids(spark, data_dir))
 
 
 KMEANS_COST_SQL = f"""
@@ -114,23 +111,21 @@ FROM cluster_centers c LEFT JOIN per USING (cluster)
 """
 
 
-def cluster_exemplars(versions: DataFrame, assigned: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` posts nearest to each centroid.
+def cluster_exemplars(assigned: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` posts nearest to each centroid, from posts with their text and cluster.
 
     ``row_number() <= n`` lets Spark keep only the top rows of each cluster inside
     every map task before the shuffle, so a large cluster never lands whole in one task.
     """
     order = Window.partitionBy("cluster").orderBy("distance", "post_id")
-    ranked = (assigned.filter(F.col("cluster").isNotNull())
-              .withColumn("rank", F.row_number().over(order))
-              .filter(F.col("rank") <= n))
-    return (ranked.join(versions.select("post_id", "text"), "post_id")
+    return (assigned.filter(F.col("cluster").isNotNull())
+            .withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= n)
             .select("cluster", F.col("rank").cast("int"), "post_id", "distance", "text"))
 
 
 def cluster_exemplars_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    versions, assigned = _assigned(spark, data_dir)
-    return cluster_exemplars(versions, assigned, n)
+    return cluster_exemplars(_assigned(spark, data_dir, "text"), n)
 
 
 CLUSTER_EXEMPLARS_SQL = f"""
@@ -143,10 +138,9 @@ WHERE rank <= 10
 """
 
 
-def cluster_daily_share(versions: DataFrame, assigned: DataFrame) -> DataFrame:
+def cluster_daily_share(assigned: DataFrame) -> DataFrame:
     """(day, cluster, posts, share): each day's mix of clusters."""
     per = (assigned.filter(F.col("cluster").isNotNull())
-           .join(versions.select("post_id", "created_at"), "post_id")
            .groupBy(F.to_date("created_at").alias("day"), "cluster")
            .agg(F.count(F.lit(1)).alias("posts")))
     day_total = F.sum("posts").over(Window.partitionBy("day"))
@@ -154,8 +148,7 @@ def cluster_daily_share(versions: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def cluster_daily_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions, assigned = _assigned(spark, data_dir)
-    return cluster_daily_share(versions, assigned)
+    return cluster_daily_share(_assigned(spark, data_dir, "created_at"))
 
 
 CLUSTER_DAILY_SHARE_SQL = f"""
@@ -166,7 +159,7 @@ GROUP BY 1, 2
 """
 
 
-def cluster_language_map(versions: DataFrame, assigned: DataFrame, detected: DataFrame) -> DataFrame:
+def cluster_language_map(assigned: DataFrame, detected: DataFrame) -> DataFrame:
     """(cluster, lang, posts, share): detected languages inside each cluster."""
     per = (assigned.filter(F.col("cluster").isNotNull())
            .join(detected.select("post_id", "lang"), "post_id")
@@ -176,10 +169,10 @@ def cluster_language_map(versions: DataFrame, assigned: DataFrame, detected: Dat
 
 
 def cluster_language_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions, assigned = _assigned(spark, data_dir)
+    assigned = _assigned(spark, data_dir)
     profiles = profile_scan(read_table(spark, data_dir, "lang_profiles"))
-    detected = detect_language(versions.filter(F.col("text").isNotNull()), profiles)
-    return cluster_language_map(versions, assigned, detected)
+    detected = detect_language(latest_texts(spark, data_dir).filter(F.col("text").isNotNull()), profiles)
+    return cluster_language_map(assigned, detected)
 
 
 CLUSTER_LANGUAGE_MAP_SQL = f"""
