@@ -13,6 +13,7 @@ def plan(df) -> str:
 
 IN_PLACE = [
     clusters.cluster_assign_job,
+    clusters.cluster_filter_job,
 ]
 
 
