@@ -14,6 +14,7 @@ def plan(df) -> str:
 IN_PLACE = [
     clusters.cluster_assign_job,
     clusters.cluster_filter_job,
+    clusters.kmeans_cost_job,
 ]
 
 
