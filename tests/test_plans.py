@@ -16,6 +16,7 @@ IN_PLACE = [
     clusters.cluster_filter_job,
     clusters.kmeans_cost_job,
     clusters.cluster_exemplars_job,
+    clusters.cluster_daily_share_job,
 ]
 
 
