@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from feedlens.operators.text import hashed_tf
 from feedlens.plans import clusters
 
 
@@ -23,3 +24,8 @@ IN_PLACE = [
 @pytest.mark.parametrize("job", IN_PLACE, ids=lambda job: job.__name__)
 def test_posts_are_scored_in_place(spark, small_dir, job):
     assert "Generate" not in plan(job(spark, small_dir))
+
+
+def test_bucket_counts_need_no_aggregation(spark):
+    posts = spark.createDataFrame([(1, "abab")], "post_id BIGINT, text STRING")
+    assert "Aggregate" not in plan(hashed_tf(posts))
