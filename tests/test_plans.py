@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from feedlens.operators.clusters import kmeans_fit
 from feedlens.operators.text import hashed_tf
 from feedlens.plans import clusters
 
@@ -29,3 +30,11 @@ def test_posts_are_scored_in_place(spark, small_dir, job):
 def test_bucket_counts_need_no_aggregation(spark):
     posts = spark.createDataFrame([(1, "abab")], "post_id BIGINT, text STRING")
     assert "Aggregate" not in plan(hashed_tf(posts))
+
+
+def test_training_ends_with_its_last_pass(spark):
+    """Sizes and costs come from that pass, so reading the model scores no post again."""
+    posts = spark.createDataFrame([(1, "abab"), (2, "xyz"), (3, "abab")], "post_id BIGINT, text STRING")
+    model = kmeans_fit(posts, k=2)
+    assert sorted((r["size"], r["cost"]) for r in model.collect()) == [(1, 0.0), (2, 0.0)]
+    assert "Aggregate" not in plan(model) and "Join" not in plan(model)
