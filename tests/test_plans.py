@@ -15,6 +15,7 @@ def plan(df) -> str:
 
 IN_PLACE = [
     clusters.cluster_assign_job,
+    clusters.cluster_train_predict,
     clusters.cluster_filter_job,
     clusters.kmeans_cost_job,
     clusters.cluster_exemplars_job,
