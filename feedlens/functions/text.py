@@ -120,13 +120,17 @@ def padded_word_grams(word: Column, max_n: int = 3) -> Column:
     return F.flatten(F.array(*parts))
 
 
+def spaced_letters(text: Column) -> Column:
+    """The letter runs of ``text`` with one space before, between and after them."""
+    return F.concat(F.lit(" "), F.array_join(letter_runs(text), " "), F.lit(" "))
+
+
 def letter_windows(text: Column) -> Column:
-    """Array of (a, b, c): each character of the letter runs with the two after it.
+    """Array of (a, b, c): each character of the spaced letter runs with the two after it.
 
-    One space stands before, between and after the runs; past the end, b and c are NULL.
+    Past the end, b and c are NULL.
     """
-    spaced = F.concat(F.lit(" "), F.array_join(letter_runs(text), " "), F.lit(" "))
-    chars = F.split(spaced, "")
+    chars = F.split(spaced_letters(text), "")
     size = F.size(chars)
     return F.arrays_zip(chars.alias("a"), F.slice(chars, 2, size).alias("b"), F.slice(chars, 3, size).alias("c"))
 

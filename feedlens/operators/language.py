@@ -12,15 +12,20 @@ ties going to the smallest code; a text with no gram in any profile gets NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as T
-from feedlens.operators.common import MAX_BROADCAST_ROWS
+from feedlens.functions.blocks import by_blocks, code_points, gram_key, gram_keys
 
 SMOOTHING = 5e-5
 WEIGHT_SCALE = 1e6
 
+# Weights (one per gram and language) that every task may hold at once.
+MAX_HELD_WEIGHTS = 1_000_000
+
 
 def normalize_label(lang):
     """Language labels as codes: trimmed and lower-cased; 'und' and empty become NULL."""
@@ -82,14 +87,63 @@ def gram_weights(profiles: DataFrame) -> DataFrame:
             .select("gram", "lang", w.alias("w")))
 
 
+def _scores_in_place(text: Column, weights: DataFrame, langs: list[str]) -> Column:
+    """Array of the summed weights of each language for ``text``, NULL where no gram matches."""
+    numbers = F.array_position(F.array(*[F.lit(lang) for lang in langs]), F.col("lang")) - 1
+    rows = weights.select("gram", numbers.cast("int").alias("i"), "w").toPandas()  # as many as a broadcast may have
+    own = rows["gram"].map(gram_key).to_numpy(np.int64)
+    keys = np.unique(np.append(own, 0))
+    place = np.searchsorted(keys, own) * len(langs) + rows["i"].to_numpy()
+    sums = np.bincount(place, rows["w"], len(keys) * len(langs)).reshape(-1, len(langs))
+    weightless = (np.bincount(place, minlength=sums.size).reshape(sums.shape) > 0) & (sums == 0)
+
+    def block(texts: pa.Array) -> pa.Array:
+        points, first = code_points(texts)
+        at, grams = gram_keys(points)
+        found = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+        known = keys[found] == grams
+        found, row = found[known], np.repeat(np.arange(len(texts)), np.diff(first))[at[known]]
+        by_row = lambda values: np.stack([np.bincount(row, v[found], len(texts)) for v in values.T], axis=1)
+        scores = by_row(sums)
+        missing = scores == 0
+        if weightless.any():
+            missing &= by_row(weightless) == 0
+        values = pa.array(scores.astype(np.int64).ravel(), mask=missing.ravel())
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(langs)), values)
+
+    @F.arrow_udf("array<bigint>")
+    def scores(texts: pa.Array) -> pa.Array:
+        return by_blocks(block, texts)
+
+    return scores.asNondeterministic()(T.spaced_letters(text))  # so that a filter does not score every text again
+
+
+def _best(scores: list[Column], langs: list[str]) -> Column:
+    """Struct (neg, lang) of the highest score, the smallest code on ties; NULL without any."""
+    return F.array_min(F.array(*[
+        F.when(w.isNotNull(), F.struct((-w).alias("neg"), F.lit(lang).cast("string").alias("lang")))
+        for w, lang in zip(scores, langs)]))
+
+
+def tag_language(posts: DataFrame, profiles: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
+    """``posts`` of distinct ids with their detected ``lang``, found as ``detect_language`` does, without a join."""
+    weights = gram_weights(profiles)
+    sizes = weights.groupBy("lang").count().orderBy("lang").collect()  # one row a language
+    langs = [r["lang"] for r in sizes]
+    if not langs or None in langs or sum(r["count"] for r in sizes) > MAX_HELD_WEIGHTS:
+        return posts.join(detect_language(posts, profiles, id_col=id_col, text_col=text_col).select(id_col, "lang"), id_col)
+    scored = posts.withColumn("_s", _scores_in_place(F.col(text_col), weights, langs))
+    return scored.withColumn("lang", _best([F.col("_s")[i] for i in range(len(langs))], langs)["lang"]).drop("_s")
+
+
 def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
                     id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(id, lang, score), one row per id of the input; NULL when no gram matches.
 
     ``lower`` lower-cases the text first, as profiles fitted here require; imported
-    profiles keep case. The weights are broadcast as one row per gram with a column per
-    language, so a post's grams are looked up and summed where the post is: input that is
-    partitioned by id needs no shuffle, and only the profiles are read while planning.
+    profiles keep case. A post's grams are looked up and summed where its text is: input that
+    is partitioned by id needs no shuffle, and only the profiles are read while planning.
+    Profiles too large to be held by every task are joined gram by gram instead.
     """
     weights = gram_weights(profiles)
     sizes = weights.groupBy("lang").count().orderBy("lang").collect()  # one row a language
@@ -97,19 +151,19 @@ def detect_language(posts: DataFrame, profiles: DataFrame, lower: bool = False,
     if not langs:
         return posts.select(id_col, F.lit(None).cast("string").alias("lang"),
                             F.lit(None).cast("long").alias("score")).distinct()
-    by_gram = weights.groupBy("gram").agg(
-        *[F.sum(F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.col("w"))).alias(f"w{i}")
-          for i, lang in enumerate(langs)])
-    if sum(r["count"] for r in sizes) <= MAX_BROADCAST_ROWS:
-        by_gram = F.broadcast(by_gram)
     text = F.lower(F.col(text_col)) if lower else F.col(text_col)
-    grams = (posts.select(F.col(id_col), F.explode_outer(T.letter_windows(text)).alias("at"))
-             .select(id_col, F.explode(T.window_grams(F.col("at"))).alias("gram")))
-    scores = (grams.join(by_gram, "gram", "left").groupBy(id_col)
-              .agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(len(langs))]))
-    best = F.array_min(F.array(*[
-        F.when(F.col(f"w{i}").isNotNull(), F.struct((-F.col(f"w{i}")).alias("neg"), F.lit(lang).cast("string").alias("lang")))
-        for i, lang in enumerate(langs)]))
+    if sum(r["count"] for r in sizes) <= MAX_HELD_WEIGHTS and None not in langs:
+        scored = posts.select(F.col(id_col), _scores_in_place(text, weights, langs).alias("_s")).select(
+            id_col, *[F.col("_s")[i].alias(f"w{i}") for i in range(len(langs))])
+    else:
+        by_gram = weights.groupBy("gram").agg(
+            *[F.sum(F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.col("w"))).alias(f"w{i}")
+              for i, lang in enumerate(langs)])
+        grams = (posts.select(F.col(id_col), F.explode_outer(T.letter_windows(text)).alias("at"))
+                 .select(id_col, F.explode(T.window_grams(F.col("at"))).alias("gram")))
+        scored = grams.join(by_gram, "gram", "left")
+    scores = scored.groupBy(id_col).agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(len(langs))])
+    best = _best([F.col(f"w{i}") for i in range(len(langs))], langs)
     return scores.select(id_col, best.alias("_b")).select(
         id_col, F.col("_b.lang").alias("lang"), (-F.col("_b.neg")).alias("score"))
 

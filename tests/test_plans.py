@@ -6,7 +6,7 @@ import pytest
 
 from feedlens.operators.clusters import kmeans_fit
 from feedlens.operators.text import hashed_tf
-from feedlens.plans import clusters
+from feedlens.plans import clusters, language
 
 
 def plan(df) -> str:
@@ -20,6 +20,7 @@ IN_PLACE = [
     clusters.kmeans_cost_job,
     clusters.cluster_exemplars_job,
     clusters.cluster_daily_share_job,
+    language.post_language_fitted_job,
 ]
 
 
