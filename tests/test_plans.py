@@ -20,6 +20,7 @@ IN_PLACE = [
     clusters.kmeans_cost_job,
     clusters.cluster_exemplars_job,
     clusters.cluster_daily_share_job,
+    clusters.cluster_language_map_job,
     language.post_language_fitted_job,
 ]
 
