@@ -9,11 +9,14 @@ keeps a NULL class instead of being dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as T
-from feedlens.operators.common import bounded_broadcast
+from feedlens.operators.common import MAX_BROADCAST_ROWS
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -44,21 +47,40 @@ def lexicon_findings(loaded: DataFrame, lexicon: DataFrame) -> DataFrame:
     return conflicts.unionByName(empty)
 
 
+def _weight_sums(tokens: Column, words: pa.Array, weights: np.ndarray) -> Column:
+    """The summed weights of an array of tokens; tokens that are not among ``words`` weigh 0."""
+
+    @F.arrow_udf("bigint")
+    def sums(rows: pa.Array) -> pa.Array:
+        found = pc.fill_null(pc.index_in(rows.flatten(), value_set=words), len(words)).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        totals = np.concatenate([[0], np.cumsum(weights[found])])
+        return pa.array(np.diff(totals[ends], prepend=0))
+
+    return sums.asNondeterministic()(tokens)  # once, though the rating and its label both read it
+
+
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, pos, sentence, sentiment, label) for sentences (post_id, pos, sentence).
 
-    ``lexicon`` is a loaded lexicon (token, weight). Tokens are exploded once, looked
-    up in the broadcast lexicon and summed per sentence in a single aggregation
-    keyed by (post_id, pos), which reuses a post_id partitioning of the input.
+    ``lexicon`` is a loaded lexicon (token, weight). Each sentence is rated in place, so
+    no row is exploded or aggregated; a lexicon too large to be held by every task is
+    joined token by token instead.
     """
-    lex = bounded_broadcast(lexicon.select("token", F.col("weight").alias("_w")))
     normalized = T.with_nfc(sentences.select("post_id", "pos", "sentence"), "sentence", "_nfc")
-    toks = normalized.select("post_id", "pos", "sentence",
-                             F.explode_outer(T.tokens(F.col("_nfc"))).alias("token"))
-    summed = (toks.join(lex, "token", "left")
-              .groupBy("post_id", "pos")
-              .agg(F.first("sentence").alias("sentence"),
-                   F.coalesce(F.sum("_w"), F.lit(0)).alias("_s")))
+    held = lexicon.select("token", "weight").limit(MAX_BROADCAST_ROWS + 1).toPandas()
+    if len(held) <= MAX_BROADCAST_ROWS:
+        words = pa.array(held["token"], pa.string())
+        weights = np.append(held["weight"].fillna(0).to_numpy(np.int64), 0)
+        summed = normalized.select("post_id", "pos", "sentence",
+                                   _weight_sums(T.tokens(F.col("_nfc")), words, weights).alias("_s"))
+    else:
+        toks = normalized.select("post_id", "pos", "sentence",
+                                 F.explode_outer(T.tokens(F.col("_nfc"))).alias("token"))
+        summed = (toks.join(lexicon.select("token", F.col("weight").alias("_w")), "token", "left")
+                  .groupBy("post_id", "pos")
+                  .agg(F.first("sentence").alias("sentence"),
+                       F.coalesce(F.sum("_w"), F.lit(0)).alias("_s")))
     rating = F.least(F.greatest(F.lit(2) + F.col("_s"), F.lit(0)), F.lit(4)).cast("int")
     return summed.select("post_id", "pos", "sentence", rating.alias("sentiment"),
                          T.sentiment_label(rating).alias("label"))

@@ -6,7 +6,8 @@ import pytest
 
 from feedlens.operators.clusters import kmeans_fit
 from feedlens.operators.text import hashed_tf
-from feedlens.plans import clusters, language
+from feedlens.plans import clusters, language, sentiment
+from feedlens.plans.archive import latest_texts
 
 
 def plan(df) -> str:
@@ -41,3 +42,9 @@ def test_training_ends_with_its_last_pass(spark):
     model = kmeans_fit(posts, k=2)
     assert sorted((r["size"], r["cost"]) for r in model.collect()) == [(1, 0.0), (2, 0.0)]
     assert "Aggregate" not in plan(model) and "Join" not in plan(model)
+
+
+def test_rated_posts_are_aggregated_once(spark, small_dir):
+    posts = latest_texts(spark, small_dir).limit(5).localCheckpoint()
+    rated = sentiment.rate_posts(posts, sentiment.lexicon(spark, small_dir))
+    assert plan(rated).count("Aggregate") == 1
