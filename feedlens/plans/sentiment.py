@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions import text as T
 from feedlens.operators import keywords as K
 from feedlens.operators import sentiment as S
 from feedlens.operators import sentiment_model as M
-from feedlens.operators.language import detect_language, language_filter
+from feedlens.operators.language import tag_language
 from feedlens.operators.text import sentence_split, tokenize
 from feedlens.plans.archive import LATEST_POSTS_SQL, latest_texts
 from feedlens.plans.language import LANGUAGE_DETECT_SQL, LANGUAGE_FILTER_SQL, imported_profiles
@@ -27,9 +28,16 @@ def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def english_posts(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     """Latest post versions detected as ``lang`` with the imported profiles."""
-    versions = latest_texts(spark, data_dir)
-    detected = detect_language(versions, imported_profiles(spark, data_dir))
-    return language_filter(versions, detected, lang)
+    tagged = tag_language(latest_texts(spark, data_dir), imported_profiles(spark, data_dir))
+    return tagged.filter(F.lower(F.trim("lang")) == lang.strip().lower()).drop("lang")
+
+
+def stored_english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``english_posts`` written to the work folder, for jobs that read them several times."""
+    path = f"{new_work_dir(spark, 'english_posts')}/posts"
+    english = english_posts(spark, data_dir).select("post_id", "created_at", "user_id", "text")
+    english.write.parquet(path)
+    return spark.read.schema(english.schema).parquet(path)
 
 
 def rate_posts(posts: DataFrame, lex: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ GROUP BY 1, 2, 3
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked phrase: English matching posts, rated posts, mean class and class groups."""
-    english = english_posts(spark, data_dir)
+    english = stored_english_posts(spark, data_dir)
     matches = K.phrase_matches(english.select("post_id", "text"), phrases(spark, data_dir))
     rated = rate_posts(english.join(matches.select("post_id").distinct(), "post_id", "left_semi"),
                        lexicon(spark, data_dir))
@@ -211,7 +219,7 @@ FROM m JOIN w USING (post_id) GROUP BY phrase_id
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many English token occurrences the lexicon covers."""
-    english = english_posts(spark, data_dir).select("post_id", "text")
+    english = stored_english_posts(spark, data_dir).select("post_id", "text")
     lex = lexicon(spark, data_dir).select("token", F.lit(1).alias("_in"))
     toks = tokenize(sentence_split(english)).join(F.broadcast(lex), "token", "left")
     hit = F.col("_in").isNotNull()
@@ -248,15 +256,16 @@ SELECT (SELECT count(*) FROM e) AS posts,
 def top_tokens_by_language(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent tokens of each detected language.
 
-    Token counts are aggregated per (language, token) with map-side combining, and
+    Each post's tokens are counted under its language in one pass over the posts, without a
+    join. Token counts are aggregated per (language, token) with map-side combining, and
     ``row_number() <= k`` keeps only each language's top rows inside every task
     before the final shuffle.
     """
-    versions = latest_texts(spark, data_dir)
-    detected = detect_language(versions, imported_profiles(spark, data_dir))
-    toks = tokenize(sentence_split(versions.select("post_id", "text")))
-    counts = (toks.join(detected.filter(F.col("lang").isNotNull()), "post_id")
-              .groupBy("lang", "token").agg(F.count(F.lit(1)).alias("occurrences")))
+    tagged = tag_language(latest_texts(spark, data_dir).select("post_id", "text"), imported_profiles(spark, data_dir))
+    sents = (tagged.filter(F.col("lang").isNotNull())
+             .select("lang", F.explode(T.sentences(F.col("text"))).alias("sentence")))
+    toks = T.with_nfc(sents, "sentence", "_nfc").select("lang", F.explode(T.tokens(F.col("_nfc"))).alias("token"))
+    counts = toks.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     order = Window.partitionBy("lang").orderBy(F.col("occurrences").desc(), F.col("token"))
     return (counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("lang", F.col("rank").cast("int"), "token", "occurrences"))
@@ -275,7 +284,7 @@ WHERE rank <= 20
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: English posts, rated posts, mean class and share of negative classes."""
-    english = english_posts(spark, data_dir)
+    english = stored_english_posts(spark, data_dir)
     rated = rate_posts(english.select("post_id", "text"), lexicon(spark, data_dir))
     s = F.col("sentiment")
     per = (english.filter(F.col("user_id").isNotNull()).select("post_id", "user_id")
@@ -335,7 +344,7 @@ def sentiment_backfill(spark: SparkSession, data_dir: str, root: str | None = No
     sorted by day so it holds one open file at a time; a day is never funnelled
     through a single task.
     """
-    english = english_posts(spark, data_dir).select("post_id", "created_at", "user_id", "text")
+    english = stored_english_posts(spark, data_dir)
     sents = sentence_split(english)
     counts = sents.groupBy("post_id").agg(F.count(F.lit(1)).cast("int").alias("sentences"))
     rated = S.weighted_sentiment(S.sentence_sentiment(sents, lexicon(spark, data_dir)))
@@ -409,8 +418,7 @@ def trained_post_sentiment(spark: SparkSession, data_dir: str, root: str | None
         rated = read_table(spark, data_dir, "rated_sentences").distinct().where("sentiment BETWEEN 0 AND 4")
         M.fit_classifier(rated, f"{root}/model", id_col="sentence_id", num_features=1 << 15)
     run = new_work_dir(spark, "rated_posts")
-    english_posts(spark, data_dir).select("post_id", "text").write.parquet(f"{run}/posts")
-    posts = spark.read.parquet(f"{run}/posts")
+    posts = stored_english_posts(spark, data_dir).select("post_id", "text")
     M.model_sentence_sentiment(sentence_split(posts), f"{root}/model").write.parquet(f"{run}/sentences")
     sentences = spark.read.parquet(f"{run}/sentences")
     in_order = F.array_sort(F.collect_list(F.struct("pos", "sentiment")))

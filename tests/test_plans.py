@@ -44,6 +44,10 @@ def test_training_ends_with_its_last_pass(spark):
     assert "Aggregate" not in plan(model) and "Join" not in plan(model)
 
 
+def test_frequent_tokens_need_no_join(spark, small_dir):
+    assert "Join" not in plan(sentiment.top_tokens_by_language(spark, small_dir))
+
+
 def test_rated_posts_are_aggregated_once(spark, small_dir):
     posts = latest_texts(spark, small_dir).limit(5).localCheckpoint()
     rated = sentiment.rate_posts(posts, sentiment.lexicon(spark, small_dir))
