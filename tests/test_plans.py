@@ -48,6 +48,13 @@ def test_frequent_tokens_need_no_join(spark, small_dir):
     assert "Join" not in plan(sentiment.top_tokens_by_language(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [sentiment.keyword_sentiment],
+                         ids=lambda job: job.__name__)
+def test_english_posts_are_detected_once(spark, small_dir, job):
+    """What follows reads the stored English posts, not all posts again."""
+    assert not any(f.endswith("/posts.parquet") for f in job(spark, small_dir).inputFiles())
+
+
 def test_rated_posts_are_aggregated_once(spark, small_dir):
     posts = latest_texts(spark, small_dir).limit(5).localCheckpoint()
     rated = sentiment.rate_posts(posts, sentiment.lexicon(spark, small_dir))
