@@ -48,7 +48,7 @@ def test_frequent_tokens_need_no_join(spark, small_dir):
     assert "Join" not in plan(sentiment.top_tokens_by_language(spark, small_dir))
 
 
-@pytest.mark.parametrize("job", [sentiment.keyword_sentiment, sentiment.lexicon_coverage],
+@pytest.mark.parametrize("job", [sentiment.keyword_sentiment, sentiment.lexicon_coverage, sentiment.author_sentiment],
                          ids=lambda job: job.__name__)
 def test_english_posts_are_detected_once(spark, small_dir, job):
     """What follows reads the stored English posts, not all posts again."""
