@@ -23,6 +23,7 @@ IN_PLACE = [
     clusters.cluster_daily_share_job,
     clusters.cluster_language_map_job,
     language.post_language_fitted_job,
+    sentiment.english_posts,
 ]
 
 
