@@ -108,7 +108,7 @@ def archive_day(posts: DataFrame, day: dt.date, root: str) -> None:
     start = F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc)).cast("timestamp")
     landed = posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + F.expr("INTERVAL 1 DAY")))
     newest = with_payload(latest_versions(landed)).select("post_id", "batch_id", "arrived_at", "like_count", "payload")
-    held = archive.current(run, among=landed).select("post_id", F.struct("batch_id", "arrived_at").alias("held"))
+    held = archive.current(run, among=landed, columns=["batch_id", "arrived_at"]).select("post_id", F.struct("batch_id", "arrived_at").alias("held"))
     changed = (newest.join(held, "post_id", "left")
                .where(F.col("held").isNull() | (F.struct("batch_id", "arrived_at") > F.col("held")))
                .withColumn("added", F.col("held").isNull()).drop("held"))

@@ -37,9 +37,14 @@ class ChangeTable:
         """The rows that a run changed."""
         return store.read_epochs(self.spark, f"{self.root}/changes", self.schema, only=[run])
 
-    def current(self, below: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before run ``below``; with ``among``, only those whose keys it holds."""
+    def current(self, below: int | None = None, among: DataFrame | None = None,
+                columns: list[str] | None = None) -> DataFrame:
+        """The current rows, or those before run ``below``; with ``among``, only those whose keys it holds.
+
+        With ``columns``, only the key, these columns and the run are read and shuffled."""
         rows = self._rows(below)
+        if columns is not None:
+            rows = rows.select(self.key, *columns, "run")
         if among is not None:
             low, high = among.agg(F.min(self.key), F.max(self.key)).first()
             rows = (rows.where(F.col(self.key).between(low, high))

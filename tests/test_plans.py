@@ -8,6 +8,7 @@ from feedlens.operators.clusters import kmeans_fit
 from feedlens.operators.text import hashed_tf
 from feedlens.plans import clusters, language, sentiment
 from feedlens.plans.archive import latest_texts
+from feedlens.sources.changes import ChangeTable
 
 
 def plan(df) -> str:
@@ -60,3 +61,12 @@ def test_rated_posts_are_aggregated_once(spark, small_dir):
     posts = latest_texts(spark, small_dir).limit(5).localCheckpoint()
     rated = sentiment.rate_posts(posts, sentiment.lexicon(spark, small_dir))
     assert plan(rated).count("Aggregate") == 1
+
+
+def test_current_rows_leave_other_columns_unread(spark, work_dir):
+    table = ChangeTable(spark, work_dir, "post_id BIGINT, likes BIGINT, payload STRING")
+    for run, likes in enumerate((5, 7)):
+        table.add(spark.createDataFrame([(1, likes, "long")], "post_id BIGINT, likes BIGINT, payload STRING"), run)
+    current = table.current(columns=["likes"])
+    assert [tuple(r) for r in current.collect()] == [(1, 7, 1)]
+    assert "payload:" not in current._jdf.queryExecution().executedPlan().toString()  # the columns that files are read with
