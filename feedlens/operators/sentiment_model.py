@@ -27,7 +27,8 @@ def _pipeline(num_features: int, max_iter: int = 50, reg: float = 0.01) -> Pipel
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
-                           maxIter=max_iter, regParam=reg),
+                           maxIter=max_iter, regParam=reg,
+                           aggregationDepth=4),  # gradients are added up on the executors; a few reach the driver
     ])
 
 
