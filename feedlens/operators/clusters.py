@@ -22,6 +22,9 @@ from feedlens.operators.text import bucket_counts
 
 SENTINEL_BUCKET = -1
 
+ROUNDING = 0.003  # what rounded squared distances can hide of the difference between two distances
+FEW = 1 / 3       # training looks at vectors near a border only, once they are less than this share
+
 
 def post_vectors(posts: DataFrame, num_features: int = 1000, normalize: bool = False,
                  id_col: str = "post_id", text_col: str = "text") -> DataFrame:
@@ -114,31 +117,79 @@ def _initial_centers(vectors: DataFrame, k: int, seed: int, num_features: int, n
     return centers
 
 
-def _lloyd_pass(vectors: DataFrame, centers: np.ndarray, normalize: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By cluster: how many vectors are nearest to its center, their distances and their sum.
+def _gaps(squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest center of each vector, and how much farther every other center is; infinite for itself."""
+    own = squared.argmin(axis=1)[:, None]
+    distances = np.sqrt(squared)
+    gaps = distances - np.take_along_axis(distances, own, axis=1)
+    np.put_along_axis(gaps, own, np.inf, axis=1)
+    return own[:, 0], gaps
+
+
+def _near_border(own: np.ndarray, gaps: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which vectors may change their cluster if each center moves by its ``reach`` at most."""
+    return (gaps < reach[own][:, None] + reach + ROUNDING).any(axis=1)
+
 
+def _lloyd_pass(vectors: DataFrame, centers: np.ndarray, normalize: bool,
+                reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """By cluster: how many vectors are nearest to its center, their distances, their sum, and how many are near a border.
+
+    Vectors that come with their ``own`` cluster are taken from it, so size and sum are changes then.
     Each task adds up its vectors, so only k * num_features numbers a task are shuffled."""
     k, width = centers.shape
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, cost, sums = np.zeros(k, np.int64), np.zeros(k), np.zeros(k * width)
+        n, cost, sums, near = np.zeros(k, np.int64), np.zeros(k), np.zeros(k * width), np.zeros(k, np.int64)
         for rows in batches:
             row, bucket, x = _entries(rows, normalize)
-            distances = squared_distances(row, bucket, x, rows.num_rows, centers)
-            best = distances.argmin(axis=1)
+            squared = squared_distances(row, bucket, x, rows.num_rows, centers)
+            best, gaps = _gaps(squared)
             n += np.bincount(best, minlength=k)
-            cost += np.bincount(best, distances.min(axis=1), k)
+            cost += np.bincount(best, squared.min(axis=1), k)
+            near += np.bincount(best[_near_border(best, gaps, reach)], minlength=k)
+            if "own" in rows.schema.names:
+                own = rows.column(rows.schema.get_field_index("own")).to_numpy()
+                n -= np.bincount(own, minlength=k)
+                changed = (own != best)[row]
+                row, bucket, x = row[changed], bucket[changed], x[changed]
+                sums -= np.bincount(own[row] * width + bucket, x, k * width)
             sums += np.bincount(best[row] * width + bucket, x, k * width)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(k, dtype=np.int32)), pa.array(n), pa.array(cost),
-                                          pa.array(list(sums.reshape(k, width)))], ["cluster", "n", "cost", "sums"])
+                                          pa.array(list(sums.reshape(k, width))), pa.array(near)],
+                                         ["cluster", "n", "cost", "sums", "near"])
 
     def total(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"cluster": parts["cluster"][:1], "n": parts["n"].sum(), "cost": parts["cost"].sum(),
-                             "sums": [np.sum(np.stack(parts["sums"]), axis=0)]})
+                             "sums": [np.sum(np.stack(parts["sums"]), axis=0)], "near": parts["near"].sum()})
+
+    schema = "cluster int, n long, cost double, sums array<double>, near long"
+    n, cost, sums, near = np.zeros(k, np.int64), np.zeros(k), np.zeros((k, width)), np.zeros(k, np.int64)
+    for r in vectors.mapInArrow(step, schema).groupBy("cluster").applyInPandas(total, schema).collect():  # k rows
+        at = r["cluster"]
+        n[at], cost[at], sums[at], near[at] = r["n"], r["cost"], r["sums"], r["near"]
+    return n, cost, sums, near
+
 
-    schema = "cluster int, n long, cost double, sums array<double>"
-    found = vectors.mapInArrow(step, schema).groupBy("cluster").applyInPandas(total, schema).orderBy("cluster").collect()
-    return tuple(np.array([r[c] for r in found]) for c in ("n", "cost", "sums"))
+def _border_vectors(vectors: DataFrame, centers: np.ndarray, normalize: bool, reach: np.ndarray) -> DataFrame:
+    """The vectors near a border, cached with their ``own`` cluster and the ``gaps`` to other centers."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            row, bucket, x = _entries(rows, normalize)
+            own, gaps = _gaps(squared_distances(row, bucket, x, rows.num_rows, centers))
+            placed = [*rows.columns, pa.array(own, pa.int32()), pa.array(list(gaps), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(placed, [*rows.schema.names, "own", "gaps"]).filter(
+                pa.array(_near_border(own, gaps, reach)))
+
+    placed = vectors.select("*", F.lit(0).alias("own"), F.array(F.lit(0.0)).alias("gaps")).schema
+    return vectors.mapInArrow(place, placed).cache()
+
+
+def _within(moves: np.ndarray) -> Column:
+    """``_near_border`` of stored border vectors, for centers that moved by ``moves``."""
+    own = F.get(F.array(*[F.lit(float(m) + ROUNDING) for m in moves]), F.col("own"))
+    return F.array_min(F.array(*[F.get("gaps", F.lit(j)) - float(m) for j, m in enumerate(moves)])) < own
 
 
 def _farthest(vectors: DataFrame, centers: np.ndarray, normalize: bool) -> np.ndarray | None:
@@ -168,7 +219,12 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
     Vectors are cached once as one row per post (bucket and count arrays). Each
     iteration is a single pass: every task finds the nearest center of its vectors
     with NumPy and emits k partial sums, which Spark adds per cluster. Only the
-    centers, k * num_features doubles, go back to the driver between iterations. A
+    centers, k * num_features doubles, go back to the driver between iterations.
+
+    A vector keeps its cluster while every other center is farther by more than the two
+    have moved. So once few vectors are near a border, passes read only these and correct
+    the sums of the last whole pass: the centers are those that whole passes would give.
+    The last pass is a whole one. A
     cluster that loses its last vector starts again at the vector farthest from all
     centers, so none stays empty while there are enough distinct vectors. Output
     (cluster, center, size, cost) is a fixed point: each center is the mean of the
@@ -177,21 +233,31 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
     counted = posts.filter(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("post_id"), bucket_counts(F.col(text_col), num_features).alias("_c"))
     vectors = counted.select("post_id", F.col("_c.bucket").alias("idx"), F.col("_c.tf").cast("array<int>").alias("tf")).cache()
-    centers = _initial_centers(vectors, k, seed, num_features, normalize)
+    centers, border, reach = _initial_centers(vectors, k, seed, num_features, normalize), None, np.full(k, np.inf)
     while True:
-        sizes, costs, sums = _lloyd_pass(vectors, centers, normalize)
+        if border is None:
+            start, (sizes, costs, sums, near) = centers, _lloyd_pass(vectors, centers, normalize, reach)
+            whole = sizes, sums
+        else:
+            changes = _lloyd_pass(border.where(_within(moves)), centers, normalize, reach)
+            sizes, sums = whole[0] + changes[0], whole[1] + changes[2]
         filled = sizes > 0
         means = centers.copy()
         means[filled] = sums[filled] / sizes[filled][:, None]
         moved = np.abs(means - centers).max(initial=0.0) > 1e-9
-        # One at a time, once the others stand still: each refill lowers the total distance.
-        if not moved and not filled.all():
-            vector = _farthest(vectors, centers, normalize)
-            if vector is not None:
-                means[np.flatnonzero(~filled)[0]], moved = vector, True
-        if not moved:
-            break
-        centers = means
+        if not moved and border is None:
+            # One at a time, once the others stand still: each refill lowers the total distance.
+            vector = None if filled.all() else _farthest(vectors, centers, normalize)
+            if vector is None:
+                break
+            means[np.flatnonzero(~filled)[0]] = vector
+        centers, moves = means, np.linalg.norm(means - start, axis=1)
+        if border is not None and (not moved or (moves > reach).any()):
+            border = border.unpersist() and None
+        elif border is None and near.sum() < FEW * sizes.sum() and (moves <= reach).all():
+            border = _border_vectors(vectors, start, normalize, reach)
+        elif border is None:  # room for some more moves like the last, and for small ones
+            reach = 8 * moves + np.sqrt(costs / np.maximum(sizes, 1)) / 64
     vectors.unpersist()
     return posts.sparkSession.createDataFrame(
         [(c, centers[c].tolist(), int(sizes[c]), float(costs[c])) for c in range(k)],

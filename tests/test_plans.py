@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from feedlens.operators import clusters as operators
 from feedlens.operators.clusters import kmeans_fit
 from feedlens.operators.text import hashed_tf
 from feedlens.plans import clusters, language, sentiment
@@ -46,6 +48,26 @@ def test_training_ends_with_its_last_pass(spark):
     assert "Aggregate" not in plan(model) and "Join" not in plan(model)
 
 
+def test_late_training_passes_read_vectors_near_a_border_only(spark, monkeypatch):
+    """Texts of one letter lie on a line, where the borders between three clusters take many small steps."""
+    passes, whole_pass = [], operators._lloyd_pass
+
+    def counted(vectors, *rest):
+        passes.append(vectors.count())
+        return whole_pass(vectors, *rest)
+
+    monkeypatch.setattr(operators, "_lloyd_pass", counted)
+    posts = spark.createDataFrame([(n, "a" * (n + 2)) for n in range(300)], "post_id BIGINT, text STRING")
+    model = kmeans_fit(posts, k=3).collect()
+    assert passes[0] == passes[-1] == 300 and min(passes) < 100
+    centers = np.array([max(r["center"]) for r in model])
+    x = np.arange(1, 301)
+    nearest = np.abs(x[:, None] - centers).argmin(axis=1)
+    assert [r["size"] for r in model] == np.bincount(nearest).tolist()
+    assert np.allclose(centers, [x[nearest == c].mean() for c in range(3)])
+    assert np.allclose([r["cost"] for r in model], [((x[nearest == c] - centers[c]) ** 2).sum() for c in range(3)])
+
+
 def test_frequent_tokens_need_no_join(spark, small_dir):
     assert "Join" not in plan(sentiment.top_tokens_by_language(spark, small_dir))
 
