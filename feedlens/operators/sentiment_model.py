@@ -2,7 +2,9 @@
 
 Text is tokenized as everywhere else (NFC, lower case, word runs), hashed into a
 sparse term-frequency vector, IDF-weighted and fed to multinomial logistic
-regression -- an MLlib pipeline that trains and predicts distributed. Before the
+regression -- an MLlib pipeline that trains and predicts distributed. Only hash buckets
+that the training texts fill are kept: others would weigh 0, but each gradient would
+hold them. Before the
 final fit, a held-back part of the training split compares the classifier with
 always predicting the most frequent training class, and the better of the two is
 kept, so the model is never worse than that baseline on comparable data.
@@ -10,9 +12,10 @@ kept, so the model is never worse than that baseline on comparable data.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import HashingTF, IDF, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,21 @@ from feedlens.operators.text import text_tokens
 NUM_HASH_FEATURES = 1 << 18
 
 
-def _pipeline(num_features: int, max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+def _hashing(num_features: int) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
+
+
+def _filled_buckets(prepared: DataFrame, num_features: int) -> list[int]:
+    """The hash buckets that hold a token of the training texts; one at least."""
+    counts = IDF(inputCol="tf", outputCol="features").fit(_hashing(num_features).transform(prepared)).docFreq
+    return np.flatnonzero(counts).tolist() or [0]
+
+
+def _pipeline(num_features: int, buckets: list[int], max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=1),
+        _hashing(num_features),
+        VectorSlicer(inputCol="tf", outputCol="filled", indices=buckets),
+        IDF(inputCol="filled", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
                            maxIter=max_iter, regParam=reg,
                            aggregationDepth=4),  # gradients are added up on the executors; a few reach the driver
@@ -52,13 +66,14 @@ def fit_classifier(train: DataFrame, path: str, label_col: str = "sentiment",
     majority = majority_class(train, label_col)
     use_model = False
     if check_part.limit(1).count() > 0 and fit_part.select(label_col).distinct().count() > 1:
-        trial = _pipeline(num_features).fit(fit_part)
+        buckets = _filled_buckets(prepared, num_features)
+        trial = _pipeline(num_features, buckets).fit(fit_part)
         scored = trial.transform(check_part)
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0]
         base = check_part.agg(F.avg((F.col(label_col) == majority).cast("double"))).first()[0]
         use_model = acc is not None and base is not None and acc >= base
     if use_model:
-        model = _pipeline(num_features).fit(prepared)
+        model = _pipeline(num_features, buckets).fit(prepared)
         model.write().overwrite().save(f"{path}/pipeline")
     spark = train.sparkSession
     spark.createDataFrame([(use_model, majority)], "use_model BOOLEAN, majority INT") \
@@ -74,7 +89,7 @@ def predict(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
         model = PipelineModel.load(f"{path}/pipeline")
         scored = model.transform(_prepare(df, text_col))
         out = scored.withColumn("predicted", F.col("prediction").cast("int")).drop(
-            "tokens", "tf", "features", "rawPrediction", "probability", "prediction")
+            "tokens", "tf", "filled", "features", "rawPrediction", "probability", "prediction")
     else:
         out = df.withColumn("predicted", F.lit(int(choice["majority"])))
     return out.withColumn("label", sentiment_label(F.col("predicted")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
+from feedlens.operators import sentiment_model
 from feedlens.operators.clusters import post_vectors
 from feedlens.operators.text import sentence_split
 from feedlens.plans import clusters, sentiment
@@ -43,3 +45,13 @@ def test_trained_clusters_are_a_fixed_point(spark, small_dir, work_dir):
     centers = np.array([vectors[own == c].mean(axis=0) for c in range(10)])
     distances = ((vectors[:, None] - centers) ** 2).sum(axis=2)
     assert (distances[np.arange(len(rows)), own] <= distances.min(axis=1) * (1 + 1e-6) + 1e-6).all()
+
+
+def test_classifier_holds_weights_of_training_words_only(spark, work_dir):
+    """The hash width does not set the size of its gradients; a word that training lacks changes no rating."""
+    rows = [(n, f"{word} day", rating) for n, (word, rating) in enumerate([("good", 4), ("bad", 0)] * 20)]
+    train = spark.createDataFrame(rows, "sample_id BIGINT, text STRING, sentiment INT")
+    assert sentiment_model.fit_classifier(train, work_dir)["use_model"]
+    assert PipelineModel.load(f"{work_dir}/pipeline").stages[-1].numFeatures == 3
+    texts = spark.createDataFrame([("good",), ("bad unheard",), ("good unheard day",)], "text STRING")
+    assert [r["predicted"] for r in sentiment_model.predict(texts, work_dir).collect()] == [4, 0, 4]
