@@ -24,6 +24,9 @@ SENTINEL_BUCKET = -1
 
 ROUNDING = 0.003  # what rounded squared distances can hide of the difference between two distances
 FEW = 1 / 3       # training looks at vectors near a border only, once they are less than this share
+PORTION = 8              # training goes from each portion of the vectors to one so many times larger
+LEAST_PORTION = 1 << 13  # vectors that the first portion holds at least
+SETTLED = 0.1            # standard errors of a center that it may still move by in a pass
 
 
 def post_vectors(posts: DataFrame, num_features: int = 1000, normalize: bool = False,
@@ -117,6 +120,26 @@ def _initial_centers(vectors: DataFrame, k: int, seed: int, num_features: int, n
     return centers
 
 
+def _settled_centers(vectors: DataFrame, centers: np.ndarray, normalize: bool) -> np.ndarray:
+    """Centers moved close to where they will end, by passes over growing portions of the vectors.
+
+    A portion is left once its centers move by less than a fraction of what its size leaves uncertain."""
+    share, count, anywhere = 1, vectors.count(), np.full(len(centers), np.inf)
+    while count // (share * PORTION) >= LEAST_PORTION:
+        share *= PORTION
+    while share > 1:
+        portion = vectors.where(F.xxhash64("post_id", F.lit("portion")) % share == 0).cache()
+        moving = True
+        while moving:
+            sizes, costs, sums, _ = _lloyd_pass(portion, centers, normalize, anywhere)
+            means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
+            moves, centers = np.linalg.norm(means - centers, axis=1), means
+            moving = ((moves > 1e-9) & (moves * sizes > SETTLED * np.sqrt(costs))).any()
+        portion.unpersist()
+        share //= PORTION
+    return centers
+
+
 def _gaps(squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest center of each vector, and how much farther every other center is; infinite for itself."""
     own = squared.argmin(axis=1)[:, None]
@@ -216,7 +239,9 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
                id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """Lloyd's k-means on sparse bigram vectors until no center moves.
 
-    Vectors are cached once as one row per post (bucket and count arrays). Each
+    Vectors are cached once as one row per post (bucket and count arrays). Many of them
+    start from centers that settled on growing portions, so few passes over all are left;
+    these alone decide where training ends. Each
     iteration is a single pass: every task finds the nearest center of its vectors
     with NumPy and emits k partial sums, which Spark adds per cluster. Only the
     centers, k * num_features doubles, go back to the driver between iterations.
@@ -233,7 +258,8 @@ def kmeans_fit(posts: DataFrame, k: int = 10, seed: int = 42, normalize: bool =
     counted = posts.filter(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("post_id"), bucket_counts(F.col(text_col), num_features).alias("_c"))
     vectors = counted.select("post_id", F.col("_c.bucket").alias("idx"), F.col("_c.tf").cast("array<int>").alias("tf")).cache()
-    centers, border, reach = _initial_centers(vectors, k, seed, num_features, normalize), None, np.full(k, np.inf)
+    centers = _settled_centers(vectors, _initial_centers(vectors, k, seed, num_features, normalize), normalize)
+    border, reach = None, np.full(k, np.inf)
     while True:
         if border is None:
             start, (sizes, costs, sums, near) = centers, _lloyd_pass(vectors, centers, normalize, reach)

@@ -68,6 +68,25 @@ def test_late_training_passes_read_vectors_near_a_border_only(spark, monkeypatch
     assert np.allclose([r["cost"] for r in model], [((x[nearest == c] - centers[c]) ** 2).sum() for c in range(3)])
 
 
+def test_early_training_passes_read_portions_only(spark, monkeypatch):
+    passes, whole_pass = [], operators._lloyd_pass
+
+    def counted(vectors, *rest):
+        passes.append(vectors.count())
+        return whole_pass(vectors, *rest)
+
+    monkeypatch.setattr(operators, "_lloyd_pass", counted)
+    monkeypatch.setattr(operators, "LEAST_PORTION", 250, raising=False)
+    x = np.arange(2400) % 300 + 1
+    posts = spark.createDataFrame([(n, "a" * (int(v) + 1)) for n, v in enumerate(x)], "post_id BIGINT, text STRING")
+    model = kmeans_fit(posts, k=3).collect()
+    assert passes[0] < 600 and passes[-1] == 2400 and passes.count(2400) <= 6
+    centers = np.array([max(r["center"]) for r in model])
+    nearest = np.abs(x[:, None] - centers).argmin(axis=1)
+    assert [r["size"] for r in model] == np.bincount(nearest).tolist()
+    assert np.allclose(centers, [x[nearest == c].mean() for c in range(3)])
+
+
 def test_frequent_tokens_need_no_join(spark, small_dir):
     assert "Join" not in plan(sentiment.top_tokens_by_language(spark, small_dir))
 
