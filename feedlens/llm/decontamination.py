@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlens.llm.words import Words, run_hashes, word_blocks
+from feedlens.llm.words import Words, run_hashes, with_texts, word_blocks
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -171,15 +171,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
     for index in item_indexes(benchmark):
-        marked = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+        marked = docs.select(F.struct("*").alias("row"))
 
         def clean(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for w in word_blocks(batches, lower=True):
+            for w in word_blocks(with_texts(batches, text), lower=True):
                 keep = np.ones(w.rows.num_rows, bool)
                 keep[[leak[0] for leak in index.leaks(w)]] = False
                 yield pa.RecordBatch.from_arrays([w.rows.column(0).filter(pa.array(keep))], ["row"])
 
-        docs = marked.mapInArrow(clean, marked.select("row").schema).select("row.*")
+        docs = marked.mapInArrow(clean, marked.schema).select("row.*")
     return docs
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlens.llm.crf import ChainField
-from feedlens.llm.words import slices
+from feedlens.llm.words import slices, with_texts
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -236,17 +236,18 @@ def personal_data(docs: DataFrame, field: ChainField, key: str = "doc_id", text:
 
 def redact(docs: DataFrame, field: ChainField, text: str = "text") -> DataFrame:
     """``docs`` with personal data in the text replaced by its kind; null texts stay null."""
-    marked = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    marked = docs.select(F.struct("*").alias("row"))
+    schema = marked.withColumn("text", F.lit(None).cast("string")).schema
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(with_texts(batches, text), "text"):
             texts = rows.column(1).to_pylist()
             found = all_spans([t or "" for t in texts], field)
             fresh = [t if t is None else redacted(t, spans) for t, (_, spans) in zip(texts, found)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(fresh, pa.string())], ["row", "text"])
 
     columns = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
-    return marked.mapInArrow(clean, marked.schema).select(columns)
+    return marked.mapInArrow(clean, schema).select(columns)
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedlens.llm.words import polynomial_hashes, ranges, slices, text_column
+from feedlens.llm.words import polynomial_hashes, ranges, slices, text_column, with_texts
 
 SPACE = "▁"
 TEXT_BLOCK = 4 << 20
@@ -267,11 +267,11 @@ def decode_ids(ids: pa.ListArray, table: PieceTable) -> pa.Array:
 def with_ids(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of its text in column ``ids``, which replaces one of that name."""
     table = PieceTable(model_file)
-    marked = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    schema = marked.select("row").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    marked = docs.select(F.struct("*").alias("row"))
+    schema = marked.withColumn("ids", F.lit(None).cast("array<int>")).schema
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", TEXT_BLOCK):
+        for rows in slices(with_texts(batches, text), "text", TEXT_BLOCK):
             yield pa.RecordBatch.from_arrays([rows.column(0), encode_texts(rows, "text", table)], ["row", "ids"])
 
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c != ids]

@@ -34,6 +34,17 @@ def test_quality_statistics_equal_plain_ones(spark):
     assert quality_rules.keep_quality(documents(spark, []), quality_rules.fit_quality(documents(spark, []))).count() == 0
 
 
+def test_texts_are_sent_to_python_once(spark):
+    """Steps that keep whole rows read the text from them, not from a second copy."""
+    docs = documents(spark)
+    steps = [quality_rules.keep_quality(docs, quality_rules.fit_quality(docs)),
+             personal_data.redact(docs, personal_data.fit_field()),
+             sentencepiece.with_ids(docs, sentencepiece.default_model())]
+    for step in steps:
+        plan = step._jdf.queryExecution().analyzed().toString()
+        assert re.search(r"AS row#\d+", plan) and not re.search(r"AS row#\d+, text#", plan)
+
+
 def test_trigram_probabilities_sum_to_one(spark):
     import numpy as np
     model = quality_rules.fit_quality(documents(spark)).trigrams
