@@ -73,7 +73,7 @@ def fit_spelling(texts: DataFrame) -> RestaurantModel:
 
     def distinct_words(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
         w = Words(rows, column, lower=True)
-        return _spelled(w, np.unique(w.hashes, return_index=True)[1])
+        return _spelled(w, _numbered(w.hashes)[1])
 
     counts = count_trigrams(texts, read=distinct_words).orderBy("code").toPandas()
     return RestaurantModel(counts["code"].to_numpy(), counts["n"].to_numpy())
@@ -94,10 +94,23 @@ def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
     return np.stack([(mixed(hashes + np.uint64(2 * seed + k + 1)) >> np.uint64(11)) * 2.0**-53 for k in range(2)])
 
 
+def _sorted_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of 64-bit hashes in their order, and the hashes in that order.
+
+    Plain numbers sort several times faster than places do, so each place takes the low bits of its hash."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & low).astype(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():  # some differ in the low bits only
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+    return order, ordered
+
+
 def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct values in order, a place of each, and by place the number of its value."""
-    order = np.argsort(hashes)
-    ordered = hashes[order]
+    order, ordered = _sorted_places(hashes)
     new = np.ones(len(order), bool)
     new[1:] = ordered[1:] != ordered[:-1]
     number = np.empty(len(order), np.int64)

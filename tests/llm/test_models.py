@@ -27,6 +27,13 @@ def test_language_scores(spark):
     assert _spelling(natural, "winter morning garden") > _spelling(natural, shuffled)
 
 
+def test_hashes_that_differ_in_low_bits_only_are_told_apart():
+    hashes = np.array([7 << 40, 5, (7 << 40) - 1, 4, 5, 2**64 - 1, 6, 4], np.uint64)
+    distinct, one, number = language_model._numbered(hashes)
+    assert distinct.tolist() == sorted(set(hashes.tolist()))
+    assert (hashes[one] == distinct).all() and (distinct[number] == hashes).all()
+
+
 def _spelling(model, text):
     from feedlens.llm.perplexity import trigram_codes
     data = np.frombuffer(text.encode(), np.uint8)
