@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from feedlens.llm.perplexity import BITS, ORDER, TrigramModel, sorted_table
+from feedlens.llm.perplexity import BITS, FOLDED, ORDER, TrigramModel, sorted_table
 
 DISCOUNT = 0.7
 STRENGTH = 1.0
@@ -117,6 +117,8 @@ class Level:
 class RestaurantModel(TrigramModel):
     """Averaged predictive probabilities of a sampled hierarchy, looked up like other trigram models."""
 
+    alphabet = FOLDED
+
     def __init__(self, codes: np.ndarray, counts: np.ndarray, seed: int = 1):
         random, levels = np.random.default_rng(seed), {}
         dishes, n = np.asarray(codes, np.int64), np.asarray(counts, np.int64)

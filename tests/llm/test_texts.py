@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from feedlens.llm import licenses, personal_data, quality_rules, sentencepiece, url_filter
 from feedlens.llm.words import word_blocks
-from tests.llm.texts import documents, odd_texts
+from tests.llm.texts import documents, odd_texts, sentence
 
 
 def plain_statistics(text):
@@ -48,8 +48,28 @@ def test_texts_are_sent_to_python_once(spark):
 def test_trigram_probabilities_sum_to_one(spark):
     import numpy as np
     model = quality_rules.fit_quality(documents(spark)).trigrams
-    for context in (0, ord("t") << 7 | ord("h"), ord("q") << 7 | ord("z")):
-        assert model.probabilities((context << 7) | np.arange(128)).sum() == pytest.approx(1, abs=1e-6)
+    for context in (0, ord("t") << 8 | ord("h"), ord("q") << 8 | ord("z")):
+        assert model.probabilities((context << 8) | np.arange(256)).sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_perplexity_tells_letters_beyond_ascii_apart(spark):
+    import numpy as np
+    texts = [sentence(seed, 80).replace("e", "é") for seed in range(30)]
+    model = quality_rules.fit_quality(documents(spark, texts)).trigrams
+    usual, other = (np.frombuffer(text.encode(), np.uint8) for text in (texts[0], texts[0].replace("é", "ñ")))
+    x = [model.mean_log10(data, np.array([0, len(data)]))[0] for data in (usual, other)]
+    assert x[1] > x[0] + 0.1
+
+
+def test_trigrams_are_counted_across_texts(spark):
+    from feedlens.llm import perplexity
+    texts = [text or "" for text in odd_texts()]
+    plain = Counter()
+    for text in texts:
+        symbols = [0, 0, *perplexity.BYTES.symbols[list(text.encode())].tolist()]
+        plain.update(a << 16 | b << 8 | c for a, b, c in zip(symbols, symbols[1:], symbols[2:]))
+    counts = perplexity.count_trigrams(documents(spark, texts), alphabet=perplexity.BYTES)
+    assert {r["code"]: r["n"] for r in counts.collect()} == plain
 
 
 def test_patterns_equal_their_plain_form():
