@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from feedlens.llm.words import polynomial_hashes, ranges, slices, text_column, with_texts
 
 SPACE = "▁"
-TEXT_BLOCK = 4 << 20
+TEXT_BLOCK = 2 << 20
 UNIT_BLOCK = 1 << 17  # characters of distinct units that one suffix array covers
 LONG_UNIT = 512       # longer units are merged one by one
 NONE = np.iinfo(np.int32).max
@@ -221,8 +221,8 @@ def encode_texts(rows: pa.RecordBatch, column: str, table: PieceTable) -> pa.Lis
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(begins)
         _, one, unit = np.unique(polynomial_hashes(_BYTE, data, start), return_index=True, return_inverse=True)
-        ends, raw = np.append(start[1:], len(data)), data.tobytes()
-        texts = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(start[one].tolist(), ends[one].tolist())]
+        unit, ends = unit.astype(np.int32), np.append(start, len(data))[one + 1]
+        texts = [data[a:b].tobytes().decode().replace(" ", SPACE) for a, b in zip(start[one].tolist(), ends.tolist())]
         parts, counts, block, size = [], np.zeros(len(texts), np.int64), [], 0
         firsts = np.zeros(len(texts), np.int64)
         total = 0

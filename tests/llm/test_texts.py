@@ -72,6 +72,20 @@ def test_trigrams_are_counted_across_texts(spark):
     assert {r["code"]: r["n"] for r in counts.collect()} == plain
 
 
+def test_memory_of_encoding_follows_the_text_closely():
+    import tracemalloc
+
+    import pyarrow as pa
+    table, text = sentencepiece.PieceTable(sentencepiece.default_model()), sentence(3, 200_000)
+    rows = pa.record_batch([pa.array([text] * 3)], ["text"])
+    sentencepiece.encode_texts(rows, "text", table)  # tables that stay are built once
+    tracemalloc.start()
+    sentencepiece.encode_texts(rows, "text", table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 17 * 3 * len(text)
+
+
 def test_patterns_equal_their_plain_form():
     import random
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
