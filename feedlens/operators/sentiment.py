@@ -9,6 +9,8 @@ keeps a NULL class instead of being dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -60,6 +62,32 @@ def _weight_sums(tokens: Column, words: pa.Array, weights: np.ndarray) -> Column
     return sums.asNondeterministic()(tokens)  # once, though the rating and its label both read it
 
 
+def lexicon_hits(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """(posts, tokens, hits, posts_with_hit, token): counts to be added up, and the lexicon's tokens that occur.
+
+    Each task gives a row of counts for a batch of posts and a row for each token that it finds first."""
+    words = pa.array(lexicon.select("token").toPandas()["token"], pa.string())
+    normalized = T.with_nfc(posts.select(text_col), text_col, "_nfc")  # composes nothing across sentences
+    tokens = normalized.select(F.flatten(F.transform(T.sentences(F.col("_nfc")), T.tokens)).alias("tokens"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(words), bool)
+        for rows in batches:
+            own = rows.column(0)
+            place = pc.fill_null(pc.index_in(own.flatten(), value_set=words), -1).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            by_post = np.diff(np.concatenate([[0], np.cumsum(place >= 0)])[ends], prepend=0)
+            new = np.unique(place[place >= 0])
+            new = new[~seen[new]]
+            seen[new] = True
+            sums = [rows.num_rows, len(place), by_post.sum(), (by_post > 0).sum()]
+            columns = [pa.array(np.append(n, np.zeros(len(new), np.int64)).astype(np.int64)) for n in sums]
+            yield pa.RecordBatch.from_arrays([*columns, pa.concat_arrays([pa.nulls(1, pa.string()), words.take(pa.array(new))])],
+                                             ["posts", "tokens", "hits", "posts_with_hit", "token"])
+
+    return tokens.mapInArrow(count, "posts long, tokens long, hits long, posts_with_hit long, token string")
+
+
 def sentence_sentiment(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, pos, sentence, sentiment, label) for sentences (post_id, pos, sentence).
 

@@ -218,20 +218,14 @@ FROM m JOIN w USING (post_id) GROUP BY phrase_id
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: how many English token occurrences the lexicon covers."""
-    english = stored_english_posts(spark, data_dir).select("post_id", "text")
-    lex = lexicon(spark, data_dir).select("token", F.lit(1).alias("_in"))
-    toks = tokenize(sentence_split(english)).join(F.broadcast(lex), "token", "left")
-    hit = F.col("_in").isNotNull()
-    per_post = toks.groupBy("post_id").agg(F.count(F.lit(1)).alias("t"),
-                                           F.count(F.when(hit, 1)).alias("h"))
-    totals = (english.select("post_id").join(per_post, "post_id", "left")
-              .agg(F.count(F.lit(1)).alias("posts"),
-                   F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("tokens"),
-                   F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("hits"),
-                   F.count(F.when(F.col("h") > 0, 1)).alias("posts_with_hit")))
-    distinct_hits = toks.filter(hit).agg(F.countDistinct("token").alias("distinct_hit_tokens"))
-    return totals.join(distinct_hits, how="inner").select(
+    """One row: how many English token occurrences the lexicon covers.
+
+    Each post's tokens are looked up where its text is, in one pass over the English posts."""
+    found = S.lexicon_hits(stored_english_posts(spark, data_dir), lexicon(spark, data_dir))
+    totals = found.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+                         for c in ("posts", "tokens", "hits", "posts_with_hit")],
+                       F.countDistinct("token").alias("distinct_hit_tokens"))
+    return totals.select(
         "posts", "tokens", "hits",
         F.when(F.col("tokens") > 0, F.col("hits") / F.col("tokens")).alias("hit_share"),
         "posts_with_hit", "distinct_hit_tokens")

@@ -98,6 +98,10 @@ def test_english_posts_are_detected_once(spark, small_dir, job):
     assert not any(f.endswith("/posts.parquet") for f in job(spark, small_dir).inputFiles())
 
 
+def test_coverage_reads_english_posts_once(spark, small_dir):
+    assert plan(sentiment.lexicon_coverage(spark, small_dir)).count("Relation [") == 1
+
+
 def test_rated_posts_are_aggregated_once(spark, small_dir):
     posts = latest_texts(spark, small_dir).limit(5).localCheckpoint()
     rated = sentiment.rate_posts(posts, sentiment.lexicon(spark, small_dir))
